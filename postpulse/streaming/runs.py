@@ -221,3 +221,16 @@ def topic_replay(spark: SparkSession, tables_dir: str, root: str | None = None,
          .foreachBatch(write).trigger(**TO_END).start())
     _wait(q)
     return spark.read.parquet(log).drop("batch")
+
+
+def model_scored_export(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The streaming deduplicated export scored by the trained model instead of the lexicon.
+
+    The model is trained and saved first, then loaded once for the stream.
+    """
+    from ..plans.model import trained_scorer
+    run = Run(spark, "model_scored_export", root)
+    feed = read_feed_stream(spark, tables_dir)
+    export = J.export_stream(feed, default_rules(spark, tables_dir), trained_scorer(spark, tables_dir))
+    _wait(J.start_csv_export(export, run.path("export"), run.path("checkpoint"), TO_END))
+    return read_export(spark, run.path("export"))
