@@ -75,8 +75,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+FEED_FILES = "feed_messages*.parquet"
+
+
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_messages")
+    """Every landed feed file in the folder (``feed_messages*.parquet``), as one table."""
+    return spark.read.schema(FEED_SCHEMA).parquet(os.path.join(tables_dir, FEED_FILES))
 
 
 def read_feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -86,7 +90,7 @@ def read_feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger
     picked up as new micro-batches.
     """
     reader = (spark.readStream.schema(FEED_SCHEMA)
-              .option("pathGlobFilter", "feed_messages*.parquet"))
+              .option("pathGlobFilter", FEED_FILES))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(tables_dir)

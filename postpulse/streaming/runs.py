@@ -1,6 +1,8 @@
 """Streaming jobs run over a landed feed, each a function of ``(spark, tables_dir)``.
 
-The feed folder is read as a file stream from its start and processed with
+The feed folder is read as a file stream from its start (every Parquet file
+named ``feed_messages*.parquet``; ``files_per_batch`` bounds a micro-batch)
+and processed with
 ``trigger(availableNow=True)``: the job consumes everything that has landed,
 in as many micro-batches as the source gives, and stops. Starting it again
 on the same checkpoint resumes after the last committed batch. Each function
@@ -46,10 +48,11 @@ def _wait(*queries) -> None:
         q.awaitTermination()
 
 
-def stream_parse_core(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_parse_core(spark: SparkSession, tables_dir: str,
+                 root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Typed posts and quarantined records, appended once each; returns the typed table."""
     run = Run(spark, "stream_parse_core", root)
-    feed = read_feed_stream(spark, tables_dir)
+    feed = read_feed_stream(spark, tables_dir, files_per_batch)
     fields = M._core_fields(feed, *M.POSITION, "log_ts")
     fields = fields.withColumn("reason", M.quarantine_reason(fields)).dropDuplicates(M.POSITION)
     typed_dir, bad_dir = run.path("typed_posts"), run.path("quarantine")
@@ -70,9 +73,10 @@ def stream_parse_core(spark: SparkSession, tables_dir: str, root: str | None = N
     return spark.read.parquet(typed_dir).drop("batch")
 
 
-def stream_scored_records(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_scored_records(spark: SparkSession, tables_dir: str,
+                 root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     run = Run(spark, "stream_scored_records", root)
-    feed = read_feed_stream(spark, tables_dir)
+    feed = read_feed_stream(spark, tables_dir, files_per_batch)
     stream = J.scored_record_stream(feed, default_rules(spark, tables_dir), scorer_for(spark, tables_dir))
     _wait(J.start_file_sink(stream, "parquet", run.path("scored"), run.path("checkpoint"), TO_END))
     return spark.read.parquet(run.path("scored"))
@@ -85,15 +89,17 @@ def _counts_run(spark: SparkSession, tables_dir: str, run: Run, counts: DataFram
     return J.latest_from_log(spark.read.parquet(log), ["key_word", "sentiment"])
 
 
-def live_sentiment_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def live_sentiment_counts(spark: SparkSession, tables_dir: str,
+                 root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Running counts per subject and class, changed groups printed each micro-batch."""
     run = Run(spark, "live_sentiment_counts", root)
-    feed = read_feed_stream(spark, tables_dir)
+    feed = read_feed_stream(spark, tables_dir, files_per_batch)
     scored = J.scored_record_stream(feed, default_rules(spark, tables_dir), scorer_for(spark, tables_dir))
     return _counts_run(spark, tables_dir, run, J.running_counts(scored), print_updates=True)
 
 
-def live_counts_to_topic(spark: SparkSession, tables_dir: str, root: str | None = None,
+def live_counts_to_topic(spark: SparkSession, tables_dir: str,
+                 root: str | None = None, files_per_batch: int | None = None,
                          topic=None) -> DataFrame:
     """Running counts published as ``key_word,sentiment,count`` updates to a topic.
 
@@ -103,7 +109,7 @@ def live_counts_to_topic(spark: SparkSession, tables_dir: str, root: str | None
     """
     run = Run(spark, "live_counts_to_topic", root)
     topic = topic or TopicFolder(run.path("sentiment-analysis-result"))
-    feed = read_feed_stream(spark, tables_dir)
+    feed = read_feed_stream(spark, tables_dir, files_per_batch)
     scored = J.scored_record_stream(feed, default_rules(spark, tables_dir), scorer_for(spark, tables_dir))
     counts = J.running_counts(scored).withColumn(
         "value", R.encode_count_update(F.col("key_word"), F.col("sentiment"), F.col("count")))
@@ -115,44 +121,49 @@ def live_counts_to_topic(spark: SparkSession, tables_dir: str, root: str | None
     return latest.select("key_word", "sentiment", "count", "value")
 
 
-def latest_counts_from_updates(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def latest_counts_from_updates(spark: SparkSession, tables_dir: str,
+                 root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Consume the result topic's update log and keep the largest count per group."""
     run = Run(spark, "latest_counts_from_updates", root)
     topic = TopicFolder(run.path("sentiment-analysis-result"))
-    live_counts_to_topic(spark, tables_dir, run.path("producer"), topic)
+    live_counts_to_topic(spark, tables_dir, run.path("producer"), files_per_batch, topic)
     return J.latest_counts(J.parse_count_updates(topic.read(spark)))
 
 
-def stream_counts_with_dedup(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_counts_with_dedup(spark: SparkSession, tables_dir: str,
+                 root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Running counts where each post id counts once (its first record)."""
     run = Run(spark, "stream_counts_with_dedup", root)
-    feed = read_feed_stream(spark, tables_dir)
+    feed = read_feed_stream(spark, tables_dir, files_per_batch)
     first = J.first_core_posts(feed)
     scored = J.scored_stream(first, default_rules(spark, tables_dir), scorer_for(spark, tables_dir), ["id"])
     return _counts_run(spark, tables_dir, run, J.running_counts(scored))
 
 
-def stream_dedup_by_id(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_dedup_by_id(spark: SparkSession, tables_dir: str,
+                 root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     run = Run(spark, "stream_dedup_by_id", root)
-    first = J.first_engagement_posts(read_feed_stream(spark, tables_dir)).drop("log_ts")
+    first = J.first_engagement_posts(read_feed_stream(spark, tables_dir, files_per_batch)).drop("log_ts")
     _wait(J.start_file_sink(first, "parquet", run.path("first_records"), run.path("checkpoint"), TO_END))
     return spark.read.parquet(run.path("first_records"))
 
 
-def deduplicated_scored_export(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def deduplicated_scored_export(spark: SparkSession, tables_dir: str,
+                 root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Append the deduplicated scored export as CSV part files; returns the rows read back."""
     run = Run(spark, "deduplicated_scored_export", root)
-    feed = read_feed_stream(spark, tables_dir)
+    feed = read_feed_stream(spark, tables_dir, files_per_batch)
     export = J.export_stream(feed, default_rules(spark, tables_dir), scorer_for(spark, tables_dir))
     _wait(J.start_csv_export(export, run.path("export"), run.path("checkpoint"), TO_END))
     return read_export(spark, run.path("export"))
 
 
-def stream_polarity_report(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_polarity_report(spark: SparkSession, tables_dir: str,
+                 root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """The whole per-subject report after every micro-batch; returns the last one."""
     run = Run(spark, "stream_polarity_report", root)
     labels = default_labels(spark, tables_dir)
-    feed = read_feed_stream(spark, tables_dir)
+    feed = read_feed_stream(spark, tables_dir, files_per_batch)
     export = J.export_stream(feed, default_rules(spark, tables_dir), scorer_for(spark, tables_dir))
     counts = export.groupBy("key_word", "sentiment").agg(F.count(F.lit(1)).alias("count"))
     reports = run.path("reports")
@@ -169,19 +180,21 @@ def stream_polarity_report(spark: SparkSession, tables_dir: str, root: str | Non
     return all_reports.where(F.col("batch") == last).drop("batch")
 
 
-def approx_stream_distinct_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def approx_stream_distinct_counts(spark: SparkSession, tables_dir: str,
+                 root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     run = Run(spark, "approx_stream_distinct_counts", root)
-    feed = read_feed_stream(spark, tables_dir)
+    feed = read_feed_stream(spark, tables_dir, files_per_batch)
     sketches = J.approx_distinct_stream(feed, default_rules(spark, tables_dir), scorer_for(spark, tables_dir))
     return _counts_run(spark, tables_dir, run, sketches)
 
 
-def filtered_ingest(spark: SparkSession, tables_dir: str, root: str | None = None, topic=None) -> DataFrame:
+def filtered_ingest(spark: SparkSession, tables_dir: str,
+                 root: str | None = None, files_per_batch: int | None = None, topic=None) -> DataFrame:
     """Publish payloads of records that mention a tracked term, unchanged and without key."""
     run = Run(spark, "filtered_ingest", root)
     topic = topic or TopicFolder(run.path("input-topic"))
     terms = M.tracked_terms_list(read_table(spark, tables_dir, "tracked_terms"), M.TERM_LITERAL_LIMIT)
-    kept = J.tracked_feed_stream(read_feed_stream(spark, tables_dir), terms)
+    kept = J.tracked_feed_stream(read_feed_stream(spark, tables_dir, files_per_batch), terms)
     log = run.path("published")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -196,7 +209,8 @@ def filtered_ingest(spark: SparkSession, tables_dir: str, root: str | None = Non
     return spark.read.parquet(log).drop("batch")
 
 
-def topic_replay(spark: SparkSession, tables_dir: str, root: str | None = None, topic=None) -> DataFrame:
+def topic_replay(spark: SparkSession, tables_dir: str,
+                 root: str | None = None, files_per_batch: int | None = None, topic=None) -> DataFrame:
     """Republish every landed record once, in offset order within each source partition.
 
     Each micro-batch is grouped by source partition and sorted by offset
@@ -205,7 +219,7 @@ def topic_replay(spark: SparkSession, tables_dir: str, root: str | None = None,
     """
     run = Run(spark, "topic_replay", root)
     topic = topic or TopicFolder(run.path("replay-topic"))
-    feed = read_feed_stream(spark, tables_dir).select("topic", "part_no", "msg_offset", "value")
+    feed = read_feed_stream(spark, tables_dir, files_per_batch).select("topic", "part_no", "msg_offset", "value")
     records = feed.dropDuplicates(M.POSITION)
     log = run.path("published")
 
@@ -223,14 +237,15 @@ def topic_replay(spark: SparkSession, tables_dir: str, root: str | None = None,
     return spark.read.parquet(log).drop("batch")
 
 
-def model_scored_export(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def model_scored_export(spark: SparkSession, tables_dir: str,
+                 root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """The streaming deduplicated export scored by the trained model instead of the lexicon.
 
     The model is trained and saved first, then loaded once for the stream.
     """
     from ..plans.model import trained_scorer
     run = Run(spark, "model_scored_export", root)
-    feed = read_feed_stream(spark, tables_dir)
+    feed = read_feed_stream(spark, tables_dir, files_per_batch)
     export = J.export_stream(feed, default_rules(spark, tables_dir), trained_scorer(spark, tables_dir))
     _wait(J.start_csv_export(export, run.path("export"), run.path("checkpoint"), TO_END))
     return read_export(spark, run.path("export"))
