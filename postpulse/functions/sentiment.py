@@ -47,26 +47,23 @@ def longest_sentence(sentences: Column) -> Column:
     UTF-16 length, so a text without sentences gives ``(null, 0)``.
     """
     start = F.struct(F.lit(None).cast("string").alias("sentence"), F.lit(0).alias("length"))
-
-    def step(acc: Column, s: Column) -> Column:
-        n = utf16_length(s)
-        return F.when(n > acc["length"], F.struct(s.alias("sentence"), n.alias("length"))).otherwise(acc)
-
-    return F.aggregate(sentences, start, step)
+    measured = F.transform(sentences, lambda s: F.struct(s.alias("sentence"), utf16_length(s).alias("length")))
+    return F.aggregate(measured, start, lambda acc, x: F.when(x["length"] > acc["length"], x).otherwise(acc))
 
 
 def word_tokens(sentence: Column) -> Column:
     return F.regexp_extract_all(F.lower(sentence), F.lit(WORD_TOKEN), 0)
 
 
-def sentence_class_from_maps(sentence: Column, weights: Column, negators: Column) -> Column:
-    """Five-point class of one sentence with a lexicon held in two map columns.
+def sentence_class_from_maps(tokens: Column, weights: Column, negators: Column) -> Column:
+    """Five-point class of one sentence's tokens with a lexicon held in two map columns.
 
-    ``weights`` maps a word to -2..2, ``negators`` maps each negator to true.
-    Each token adds its weight (0 if absent); a token directly after a negator
-    adds the negated weight. The class is 2 + the sum clamped to -2..2.
+    ``tokens`` must be a column (see :func:`word_tokens`), not an expression:
+    it is read once per token to find the predecessor. ``weights`` maps a word
+    to -2..2, ``negators`` maps each negator to true. Each token adds its
+    weight (0 if absent); a token directly after a negator adds the negated
+    weight. The class is 2 + the sum clamped to -2..2.
     """
-    tokens = word_tokens(sentence)
 
     def signed(token: Column, i: Column) -> Column:
         weight = F.coalesce(F.try_element_at(weights, token), F.lit(0))

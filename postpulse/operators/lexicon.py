@@ -59,11 +59,11 @@ class LexiconScorer:
     def from_raw(cls, raw: DataFrame, literal_limit: int = LITERAL_LIMIT) -> "LexiconScorer":
         return cls(effective_lexicon(raw), literal_limit)
 
-    def sentence_class(self, sentence: Column) -> Column:
-        """Class of a sentence column (literal path only)."""
+    def tokens_class(self, tokens: Column) -> Column:
+        """Class of a token-array column (literal path only)."""
         if not self.uses_literals:
             raise ValueError("lexicon too large for literal scoring; use add_class")
-        return sentence_class_from_maps(sentence, self.weights, self.negators)
+        return sentence_class_from_maps(tokens, self.weights, self.negators)
 
     def add_class(self, rows: DataFrame, sentence_col: str, out_col: str, key: list[str]) -> DataFrame:
         """Add ``out_col``: the class of ``sentence_col`` (null sentence gives null).
@@ -72,8 +72,9 @@ class LexiconScorer:
         the sentence (copies of one record may repeat).
         """
         if self.uses_literals:
-            return rows.withColumn(
-                out_col, F.when(F.col(sentence_col).isNotNull(), self.sentence_class(F.col(sentence_col))))
+            tokens = rows.withColumn("_tokens", word_tokens(F.col(sentence_col)))
+            cls = F.when(F.col(sentence_col).isNotNull(), self.tokens_class(F.col("_tokens")))
+            return tokens.withColumn(out_col, cls).drop("_tokens")
         return self._add_class_by_join(rows, sentence_col, out_col, key)
 
     def _add_class_by_join(self, rows: DataFrame, sentence_col: str, out_col: str, key: list[str]) -> DataFrame:

@@ -40,15 +40,30 @@ def dedup_by_position(records: DataFrame) -> DataFrame:
 
 
 def with_document(feed: DataFrame, *keep: str) -> DataFrame:
-    """Add ``text_value`` (payload text) and ``doc`` (VARIANT or null) to the kept columns."""
+    """Add ``text_value`` (payload text), ``doc`` (VARIANT or null) and ``is_object``.
+
+    Each is computed once per record in its own projection; later steps refer
+    to them as columns.
+    """
     text = P.payload_text(F.col("value"))
-    return (feed.select(*keep, text.alias("text_value"))
-            .withColumn("doc", P.parse_document(F.col("text_value"))))
+    parsed = (feed.select(*keep, text.alias("text_value"))
+              .withColumn("doc", P.parse_document(F.col("text_value"))))
+    return parsed.withColumn("is_object", P.is_object(F.col("text_value"), F.col("doc")))
+
+
+def extract(parsed: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
+    """Evaluate typed fields once per record, as one generated row.
+
+    Spark pushes a filter on a projected column below the projection and
+    evaluates the expression twice; fields that come out of a generator are
+    evaluated once, and filters on them stay above it.
+    """
+    record = F.struct(*[col.alias(name) for name, col in fields.items()])
+    return parsed.select(*keep, F.inline(F.array(record)))
 
 
-def record_kind(text_value: Column, doc: Column) -> Column:
+def record_kind(text_value: Column, doc: Column, obj: Column) -> Column:
     """First kind that applies: null, invalid, delete, limit, post, other."""
-    obj = P.is_object(text_value, doc)
     return (F.when(text_value.isNull(), F.lit("null"))
             .when(doc.isNull(), F.lit("invalid"))
             .when(obj & P.has_key(doc, "delete"), F.lit("delete"))
@@ -60,23 +75,22 @@ def record_kind(text_value: Column, doc: Column) -> Column:
 def message_kind_census(feed: DataFrame) -> DataFrame:
     """Count records by kind; rows stored twice at one position count once."""
     kinds = with_document(feed, *POSITION).select(
-        *POSITION, record_kind(F.col("text_value"), F.col("doc")).alias("kind"))
+        *POSITION, record_kind(F.col("text_value"), F.col("doc"), F.col("is_object")).alias("kind"))
     return dedup_by_position(kinds).groupBy("kind").agg(F.count(F.lit(1)).alias("records"))
 
 
 def _core_fields(feed: DataFrame, *keep: str) -> DataFrame:
     parsed = with_document(feed, *keep)
-    doc = F.col("doc")
-    obj = P.is_object(F.col("text_value"), doc)
-    return parsed.select(
-        *keep, "text_value",
-        obj.alias("is_object"),
-        F.when(obj, P.has_key(doc, "delete") | P.has_key(doc, "limit")).alias("is_notice"),
-        F.when(obj, P.string_field(doc, "created_at")).alias("created_at"),
-        F.when(obj, P.integer_field(doc, "id")).alias("id"),
-        F.when(obj, P.text_field(doc, "text")).alias("text"),
-        doc.isNotNull().alias("is_json"),
-    )
+    doc, obj = F.col("doc"), F.col("is_object")
+    return extract(parsed, list(keep), {
+        "text_value": F.col("text_value"),
+        "is_object": obj,
+        "is_notice": F.when(obj, P.has_key(doc, "delete") | P.has_key(doc, "limit")),
+        "created_at": F.when(obj, P.string_field(doc, "created_at")),
+        "id": F.when(obj, P.integer_field(doc, "id")),
+        "text": F.when(obj, P.text_field(doc, "text")),
+        "is_json": doc.isNotNull(),
+    })
 
 
 def parse_core(feed: DataFrame, dedup: bool = True) -> DataFrame:
@@ -129,15 +143,13 @@ def parse_engagement(feed: DataFrame, *extra: str, dedup: bool = True) -> DataFr
     """
     keep = [*POSITION, *[c for c in extra if c not in POSITION]]
     parsed = with_document(feed, *keep)
-    doc = F.col("doc")
-    obj = P.is_object(F.col("text_value"), doc)
-    posts = parsed.select(
-        *keep,
-        F.when(obj, P.text_field(doc, "id_str")).alias("id_str"),
-        F.when(obj, P.text_field(doc, "text")).alias("text"),
-        F.when(obj, P.counter_field(doc, "favorite_count")).alias("favorite_count"),
-        F.when(obj, P.counter_field(doc, "retweet_count")).alias("retweet_count"),
-    ).where(F.col("id_str").isNotNull() & F.col("text").isNotNull())
+    doc, obj = F.col("doc"), F.col("is_object")
+    posts = extract(parsed, keep, {
+        "id_str": F.when(obj, P.text_field(doc, "id_str")),
+        "text": F.when(obj, P.text_field(doc, "text")),
+        "favorite_count": F.when(obj, P.counter_field(doc, "favorite_count")),
+        "retweet_count": F.when(obj, P.counter_field(doc, "retweet_count")),
+    }).where(F.col("id_str").isNotNull() & F.col("text").isNotNull())
     if not dedup:
         return posts
     return dedup_by_position(posts).drop("topic")
@@ -149,14 +161,12 @@ def parse_core_and_engagement(feed: DataFrame, dedup: bool = True) -> DataFrame:
     Columns: ``part_no, msg_offset, id, id_str, text``.
     """
     parsed = with_document(feed, *POSITION)
-    doc = F.col("doc")
-    obj = P.is_object(F.col("text_value"), doc)
-    posts = parsed.select(
-        *POSITION,
-        F.when(obj, P.integer_field(doc, "id")).alias("id"),
-        F.when(obj, P.text_field(doc, "id_str")).alias("id_str"),
-        F.when(obj, P.text_field(doc, "text")).alias("text"),
-    ).where(F.col("id").isNotNull() & F.col("id_str").isNotNull() & F.col("text").isNotNull())
+    doc, obj = F.col("doc"), F.col("is_object")
+    posts = extract(parsed, POSITION, {
+        "id": F.when(obj, P.integer_field(doc, "id")),
+        "id_str": F.when(obj, P.text_field(doc, "id_str")),
+        "text": F.when(obj, P.text_field(doc, "text")),
+    }).where(F.col("id").isNotNull() & F.col("id_str").isNotNull() & F.col("text").isNotNull())
     if dedup:
         posts = dedup_by_position(posts)
     return posts.drop("topic")

@@ -80,7 +80,21 @@ FEED_FILES = "feed_messages*.parquet"
 
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed feed file in the folder (``feed_messages*.parquet``), as one table."""
-    return spark.read.schema(FEED_SCHEMA).parquet(os.path.join(tables_dir, FEED_FILES))
+    return spread_small_scan(spark.read.schema(FEED_SCHEMA).parquet(os.path.join(tables_dir, FEED_FILES)))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing and scoring are CPU-bound per record, so a feed landed as one
+    large row group would otherwise run in one task. A scan of many files
+    (the normal case at scale) already has enough partitions and is left
+    alone, so no shuffle is added there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def read_feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -10,7 +10,9 @@ State is kept where the semantics need it and nowhere else:
 * stored-twice rows are removed with ``dropDuplicates`` on the position;
 * running counts are a streaming aggregate in update mode (at most a few
   dozen groups);
-* "first record per post id" is :func:`postpulse.streaming.state.first_record_per_key`;
+* "first record per post id" is :func:`postpulse.streaming.state.first_records`,
+  a JVM aggregate whose update batches ``foreachBatch`` reduces to the ids
+  first seen in that batch;
 * approximate distinct counts keep one HyperLogLog sketch per group.
 
 Sinks are Spark's file sinks (exactly-once through their commit log) or
@@ -32,7 +34,7 @@ from ..operators import reports as R
 from ..operators.scoring import with_message_sentiment
 from ..operators.subjects import Ruleset, tag_subject
 from ..sources.csv_exports import WRITE_OPTIONS
-from .state import first_record_per_key
+from .state import first_records
 
 POSITION = M.POSITION
 ORDER = M.DELIVERY_ORDER
@@ -62,24 +64,24 @@ def running_counts(scored: DataFrame) -> DataFrame:
 
 
 def first_core_posts(feed: DataFrame) -> DataFrame:
-    """Core posts, each ``id`` once: its first record by (log_ts, part_no, msg_offset)."""
+    """Update-mode aggregate of core posts per ``id`` (see :func:`state.first_records`)."""
     fields = M._core_fields(feed, *POSITION, "log_ts")
     posts = fields.where(F.col("id").isNotNull() & F.col("text").isNotNull()).select(
-        "part_no", "msg_offset", "log_ts", "id", "text")
-    return first_record_per_key(posts, "id", ORDER)
+        "id", "part_no", "msg_offset", "log_ts", "text")
+    return first_records(posts, "id", ORDER)
 
 
 def first_engagement_posts(feed: DataFrame) -> DataFrame:
-    """Engagement posts, each ``id_str`` once: its first record by (log_ts, part_no, msg_offset)."""
+    """Update-mode aggregate of engagement posts per ``id_str`` (see :func:`state.first_records`)."""
     posts = M.parse_engagement(feed, "log_ts", dedup=False).select(
         "id_str", "text", "favorite_count", "retweet_count", "part_no", "msg_offset", "log_ts")
-    return first_record_per_key(posts, "id_str", ORDER)
+    return first_records(posts, "id_str", ORDER)
 
 
-def export_stream(feed: DataFrame, rules: Ruleset, scorer) -> DataFrame:
-    """Deduplicated scored export rows ``key_word, tweet, likes, RTs, sentiment``."""
-    first = first_engagement_posts(feed).withColumn("tweet", clean_csv(F.col("text")))
-    tagged = tag_subject(first, "tweet", rules)
+def export_rows(first: DataFrame, rules: Ruleset, scorer) -> DataFrame:
+    """Scored export rows ``key_word, tweet, likes, RTs, sentiment`` from first engagement records."""
+    cleaned = first.withColumn("tweet", clean_csv(F.col("text")))
+    tagged = tag_subject(cleaned, "tweet", rules)
     scored = with_message_sentiment(tagged, "tweet", scorer, ["id_str"])
     return scored.select("key_word", "tweet", F.col("favorite_count").alias("likes"),
                          F.col("retweet_count").alias("RTs"), "sentiment")
@@ -99,10 +101,10 @@ def tracked_feed_stream(feed: DataFrame, terms: list[str]) -> DataFrame:
     from ..functions import payloads as P
     from ..functions.text import term_tokens
     parsed = M.with_document(feed, *POSITION, "value")
-    doc = F.col("doc")
-    text = F.when(P.is_object(F.col("text_value"), doc), P.text_field(doc, "text"))
+    text = F.when(F.col("is_object"), P.text_field(F.col("doc"), "text"))
+    posts = M.extract(parsed, [*POSITION, "value"], {"text": text})
     wanted = F.array(*[F.lit(t) for t in terms]) if terms else F.array().cast("array<string>")
-    kept = parsed.where(text.isNotNull() & F.arrays_overlap(term_tokens(text), wanted))
+    kept = posts.where(F.col("text").isNotNull() & F.arrays_overlap(term_tokens(F.col("text")), wanted))
     return kept.select(*POSITION, "value").dropDuplicates(POSITION)
 
 

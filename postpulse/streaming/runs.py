@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from ..operators import messages as M
 from ..operators import reports as R
 from ..plans.feed import default_labels, default_rules, scorer_for
-from ..sources.csv_exports import read_export
+from ..sources.csv_exports import read_export, write_export
 from ..sources.tables import read_feed_stream, read_table
 from ..sources.topics import TopicFolder
 from ..storage import run_folder
 from . import jobs as J
+from .state import RunningTotals, new_first_records
 
 TO_END = {"availableNow": True}
 
@@ -130,51 +131,94 @@ def latest_counts_from_updates(spark: SparkSession, tables_dir: str,
     return J.latest_counts(J.parse_count_updates(topic.read(spark)))
 
 
+def _start_first_records(agg: DataFrame, run: Run, handle) -> None:
+    """Run an update-mode first-records aggregate; ``handle(new_rows, batch_id)`` gets new keys only."""
+    key = agg.columns[0]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = new_first_records(batch, key).persist()
+        handle(new, batch_id)
+        new.unpersist()
+
+    q = (agg.writeStream.outputMode("update").option("checkpointLocation", run.path("checkpoint"))
+         .foreachBatch(write).trigger(**TO_END).start())
+    _wait(q)
+
+
 def stream_counts_with_dedup(spark: SparkSession, tables_dir: str,
-                 root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Running counts where each post id counts once (its first record)."""
+                             root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Running counts where each post id counts once (its first record).
+
+    Each micro-batch emits the changed groups with their cumulative counts
+    to an update log; the result is the latest count of every group.
+    """
     run = Run(spark, "stream_counts_with_dedup", root)
-    feed = read_feed_stream(spark, tables_dir, files_per_batch)
-    first = J.first_core_posts(feed)
-    scored = J.scored_stream(first, default_rules(spark, tables_dir), scorer_for(spark, tables_dir), ["id"])
-    return _counts_run(spark, tables_dir, run, J.running_counts(scored))
+    rules, scorer = default_rules(spark, tables_dir), scorer_for(spark, tables_dir)
+    totals = RunningTotals(spark, run.path("totals"), ["key_word", "sentiment"])
+    log = run.path("updates")
+
+    def handle(first: DataFrame, batch_id: int) -> None:
+        scored = J.scored_stream(first, rules, scorer, ["id"])
+        changed = totals.advance(J.running_counts(scored), batch_id)
+        changed.write.mode("overwrite").parquet(J.batch_folder(log, batch_id))
+
+    _start_first_records(J.first_core_posts(read_feed_stream(spark, tables_dir, files_per_batch)), run, handle)
+    return J.latest_from_log(spark.read.parquet(log), ["key_word", "sentiment"])
 
 
 def stream_dedup_by_id(spark: SparkSession, tables_dir: str,
-                 root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+                       root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Append each post id's first record once to a table, across micro-batches and restarts."""
     run = Run(spark, "stream_dedup_by_id", root)
-    first = J.first_engagement_posts(read_feed_stream(spark, tables_dir, files_per_batch)).drop("log_ts")
-    _wait(J.start_file_sink(first, "parquet", run.path("first_records"), run.path("checkpoint"), TO_END))
-    return spark.read.parquet(run.path("first_records"))
+    table = run.path("first_records")
+
+    def handle(first: DataFrame, batch_id: int) -> None:
+        (first.select("id_str", "text", "favorite_count", "retweet_count", "part_no", "msg_offset")
+         .write.mode("overwrite").parquet(J.batch_folder(table, batch_id)))
+
+    _start_first_records(J.first_engagement_posts(read_feed_stream(spark, tables_dir, files_per_batch)), run, handle)
+    return spark.read.parquet(table).drop("batch")
+
+
+def _export_run(spark: SparkSession, tables_dir: str, run: Run, scorer, files_per_batch: int | None) -> DataFrame:
+    rules = default_rules(spark, tables_dir)
+    out = run.path("export")
+
+    def handle(first: DataFrame, batch_id: int) -> None:
+        write_export(J.export_rows(first, rules, scorer), J.batch_folder(out, batch_id), mode="overwrite")
+
+    _start_first_records(J.first_engagement_posts(read_feed_stream(spark, tables_dir, files_per_batch)), run, handle)
+    return read_export(spark, out)
 
 
 def deduplicated_scored_export(spark: SparkSession, tables_dir: str,
-                 root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Append the deduplicated scored export as CSV part files; returns the rows read back."""
+                               root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Append the deduplicated scored export as CSV part files; returns the rows read back.
+
+    Each micro-batch's rows go to ``export/batch=<id>/`` as CSV with a
+    header; a replayed batch replaces its own files.
+    """
     run = Run(spark, "deduplicated_scored_export", root)
-    feed = read_feed_stream(spark, tables_dir, files_per_batch)
-    export = J.export_stream(feed, default_rules(spark, tables_dir), scorer_for(spark, tables_dir))
-    _wait(J.start_csv_export(export, run.path("export"), run.path("checkpoint"), TO_END))
-    return read_export(spark, run.path("export"))
+    return _export_run(spark, tables_dir, run, scorer_for(spark, tables_dir), files_per_batch)
 
 
 def stream_polarity_report(spark: SparkSession, tables_dir: str,
-                 root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+                           root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """The whole per-subject report after every micro-batch; returns the last one."""
     run = Run(spark, "stream_polarity_report", root)
+    rules, scorer = default_rules(spark, tables_dir), scorer_for(spark, tables_dir)
     labels = default_labels(spark, tables_dir)
-    feed = read_feed_stream(spark, tables_dir, files_per_batch)
-    export = J.export_stream(feed, default_rules(spark, tables_dir), scorer_for(spark, tables_dir))
-    counts = export.groupBy("key_word", "sentiment").agg(F.count(F.lit(1)).alias("count"))
+    totals = RunningTotals(spark, run.path("totals"), ["key_word", "sentiment"])
     reports = run.path("reports")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        report = R.polarity_summary(batch, labels, weight=F.col("count"))
+    def handle(first: DataFrame, batch_id: int) -> None:
+        rows = J.export_rows(first, rules, scorer)
+        totals.advance(J.running_counts(rows), batch_id)
+        snapshot = spark.read.parquet(J.batch_folder(totals.folder, batch_id))
+        report = R.polarity_summary(snapshot, labels, weight=F.col("count"))
         report.write.mode("overwrite").parquet(J.batch_folder(reports, batch_id))
 
-    q = (counts.writeStream.outputMode("complete").option("checkpointLocation", run.path("checkpoint"))
-         .foreachBatch(write).trigger(**TO_END).start())
-    _wait(q)
+    _start_first_records(J.first_engagement_posts(read_feed_stream(spark, tables_dir, files_per_batch)), run, handle)
     all_reports = spark.read.parquet(reports)
     last = all_reports.agg(F.max("batch")).first()[0]
     return all_reports.where(F.col("batch") == last).drop("batch")
@@ -238,14 +282,11 @@ def topic_replay(spark: SparkSession, tables_dir: str,
 
 
 def model_scored_export(spark: SparkSession, tables_dir: str,
-                 root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+                        root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """The streaming deduplicated export scored by the trained model instead of the lexicon.
 
     The model is trained and saved first, then loaded once for the stream.
     """
     from ..plans.model import trained_scorer
     run = Run(spark, "model_scored_export", root)
-    feed = read_feed_stream(spark, tables_dir, files_per_batch)
-    export = J.export_stream(feed, default_rules(spark, tables_dir), trained_scorer(spark, tables_dir))
-    _wait(J.start_csv_export(export, run.path("export"), run.path("checkpoint"), TO_END))
-    return read_export(spark, run.path("export"))
+    return _export_run(spark, tables_dir, run, trained_scorer(spark, tables_dir), files_per_batch)

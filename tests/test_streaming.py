@@ -70,10 +70,12 @@ def test_scored_export_stream_equals_backfill(spark, landing, scratch):
     got = runs.deduplicated_scored_export(spark, landing, root=root, files_per_batch=1)
     cols = ["key_word", "tweet", "likes", "RTs", "sentiment"]
     assert as_counter(got, cols) == as_counter(exports.scored_export_backfill(spark, landing), cols)
-    files = [f for f in os.listdir(os.path.join(root, "export")) if f.endswith(".csv")]
+    files = [os.path.join(d, f) for d, _, names in os.walk(os.path.join(root, "export"))
+             for f in names if f.endswith(".csv")]
     assert files
-    with open(os.path.join(root, "export", files[0]), encoding="utf-8") as fh:
-        assert fh.readline().rstrip("\n") == "key_word,tweet,likes,RTs,sentiment"
+    for path in files:
+        with open(path, encoding="utf-8") as fh:
+            assert fh.readline().rstrip("\n") == "key_word,tweet,likes,RTs,sentiment"
 
 
 def test_scored_records_and_parse_streams_have_no_loss_or_repeat(spark, landing, scratch):
