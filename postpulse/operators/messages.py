@@ -39,6 +39,17 @@ def dedup_by_position(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(POSITION)
 
 
+def drop_copies(rows: DataFrame) -> DataFrame:
+    """Remove stored-twice copies from rows derived from records, position columns included.
+
+    Copies at one position are the same record, so every column derived from
+    them is equal too and ``distinct`` keeps exactly one row per position; it
+    runs as a hash aggregate on narrow rows, cheaper than keeping the first of
+    each position.
+    """
+    return rows.distinct()
+
+
 def with_document(feed: DataFrame, *keep: str) -> DataFrame:
     """Add ``text_value`` (payload text), ``doc`` (VARIANT or null) and ``is_object``.
 
@@ -76,7 +87,7 @@ def message_kind_census(feed: DataFrame) -> DataFrame:
     """Count records by kind; rows stored twice at one position count once."""
     kinds = with_document(feed, *POSITION).select(
         *POSITION, record_kind(F.col("text_value"), F.col("doc"), F.col("is_object")).alias("kind"))
-    return dedup_by_position(kinds).groupBy("kind").agg(F.count(F.lit(1)).alias("records"))
+    return drop_copies(kinds).groupBy("kind").agg(F.count(F.lit(1)).alias("records"))
 
 
 def _core_fields(feed: DataFrame, *keep: str) -> DataFrame:
@@ -106,7 +117,7 @@ def parse_core(feed: DataFrame, dedup: bool = True) -> DataFrame:
         *POSITION, "created_at", "id", "text")
     if not dedup:
         return kept
-    return dedup_by_position(kept).drop("topic")
+    return drop_copies(kept).drop("topic")
 
 
 def quarantine_reason(fields: DataFrame) -> Column:
@@ -128,7 +139,7 @@ def quarantine(feed: DataFrame, dedup: bool = True) -> DataFrame:
     bad = fields.select(*POSITION, "log_ts", F.col("text_value").alias("value"),
                         quarantine_reason(fields).alias("reason")).where(F.col("reason").isNotNull())
     if dedup:
-        bad = dedup_by_position(bad)
+        bad = drop_copies(bad)
     return bad.drop("topic")
 
 
@@ -152,7 +163,7 @@ def parse_engagement(feed: DataFrame, *extra: str, dedup: bool = True) -> DataFr
     }).where(F.col("id_str").isNotNull() & F.col("text").isNotNull())
     if not dedup:
         return posts
-    return dedup_by_position(posts).drop("topic")
+    return drop_copies(posts).drop("topic")
 
 
 def parse_core_and_engagement(feed: DataFrame, dedup: bool = True) -> DataFrame:
@@ -168,7 +179,7 @@ def parse_core_and_engagement(feed: DataFrame, dedup: bool = True) -> DataFrame:
         "text": F.when(obj, P.text_field(doc, "text")),
     }).where(F.col("id").isNotNull() & F.col("id_str").isNotNull() & F.col("text").isNotNull())
     if dedup:
-        posts = dedup_by_position(posts)
+        posts = drop_copies(posts)
     return posts.drop("topic")
 
 
@@ -203,7 +214,7 @@ def redelivered_ids(feed: DataFrame) -> DataFrame:
     """
     keep = [*POSITION, "log_ts"]
     posts = parse_engagement(feed, "log_ts", "value", dedup=False)
-    records = dedup_by_position(posts.select(*keep, "id_str"))
+    records = drop_copies(posts.select(*keep, "id_str"))
     repeated = (records.groupBy("id_str")
                 .agg(F.count(F.lit(1)).alias("records"),
                      F.min("log_ts").alias("first_ts"),

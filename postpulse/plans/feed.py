@@ -63,7 +63,7 @@ def scored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = M.parse_core(read_feed(spark, tables_dir), dedup=False).withColumn("text", clean_stream(F.col("text")))
     scored = score_posts(posts, default_rules(spark, tables_dir), scorer_for(spark, tables_dir), M.POSITION)
     narrow = scored.select(*M.POSITION, "id", "key_word", "sentiment")
-    return M.dedup_by_position(narrow).drop("topic")
+    return M.drop_copies(narrow).drop("topic")
 
 
 # ---------------------------------------------------------------- decoding and parsing

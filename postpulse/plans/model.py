@@ -66,7 +66,7 @@ def model_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _model_scored_posts(spark: SparkSession, tables_dir: str, scorer: ModelScorer) -> DataFrame:
     posts = M.parse_core(read_feed(spark, tables_dir), dedup=False).withColumn("text", clean_stream(F.col("text")))
     scored = score_posts(posts, default_rules(spark, tables_dir), scorer, M.POSITION)
-    return M.dedup_by_position(scored.select(*M.POSITION, "id", "key_word", "sentiment")).drop("topic")
+    return M.drop_copies(scored.select(*M.POSITION, "id", "key_word", "sentiment")).drop("topic")
 
 
 def model_message_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,14 +97,20 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def read_feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
+                     spread_partitions: int | None = None) -> DataFrame:
     """The landed feed as a file stream, from its start.
 
     New Parquet files named like the feed table that land in the folder are
-    picked up as new micro-batches.
+    picked up as new micro-batches. A landed file is often one row group, so
+    each micro-batch is spread over ``spread_partitions`` tasks (default: the
+    cluster's cores) before the CPU-heavy parsing; set 0 to keep the file
+    splits as they are.
     """
     reader = (spark.readStream.schema(FEED_SCHEMA)
               .option("pathGlobFilter", FEED_FILES))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    stream = reader.parquet(tables_dir)
+    n = spark.sparkContext.defaultParallelism if spread_partitions is None else spread_partitions
+    return stream.repartition(n) if n else stream
