@@ -122,13 +122,15 @@ def start_update_log(counts: DataFrame, log_dir: str, checkpoint: str, trigger:
     sink does; ``publish(df, batch_id)`` sends them on (for example to a topic).
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # The micro-batch is computed once, into the log; printing and publishing read the few
+        # written rows back instead of running the stateful plan again.
+        path = batch_folder(log_dir, batch_id)
+        batch.write.mode("overwrite").parquet(path)
+        written = batch.sparkSession.read.parquet(path)
         if print_updates:
-            batch.show(truncate=False)
+            written.show(truncate=False)
         if publish is not None:
-            publish(batch, batch_id)
-        batch.write.mode("overwrite").parquet(batch_folder(log_dir, batch_id))
-        batch.unpersist()
+            publish(written, batch_id)
 
     return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(write).trigger(**trigger).start())

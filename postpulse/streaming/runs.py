@@ -214,7 +214,7 @@ def stream_polarity_report(spark: SparkSession, tables_dir: str,
     def handle(first: DataFrame, batch_id: int) -> None:
         rows = J.export_rows(first, rules, scorer)
         totals.advance(J.running_counts(rows), batch_id)
-        snapshot = spark.read.parquet(J.batch_folder(totals.folder, batch_id))
+        snapshot = totals.snapshot(batch_id)
         report = R.polarity_summary(snapshot, labels, weight=F.col("count"))
         report.write.mode("overwrite").parquet(J.batch_folder(reports, batch_id))
 
@@ -259,7 +259,9 @@ def topic_replay(spark: SparkSession, tables_dir: str,
 
     Each micro-batch is grouped by source partition and sorted by offset
     before publishing; one source partition is published by one task, which
-    is what keeps its order.
+    is what keeps its order. A hot source partition cannot be split without
+    breaking that order, so its load per task is bounded by the micro-batch
+    size instead (``files_per_batch`` here, ``maxOffsetsPerTrigger`` on Kafka).
     """
     run = Run(spark, "topic_replay", root)
     topic = topic or TopicFolder(run.path("replay-topic"))
