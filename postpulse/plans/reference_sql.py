@@ -392,6 +392,111 @@ rated AS (
 SELECT rating, sentiment AS predicted, count(*) AS ratings FROM m_scored GROUP BY ALL"""
 
 
+PAYLOAD_DECODE = "SELECT topic, part_no, msg_offset, decode(value) AS value FROM feed_messages"
+
+DEDUP_BY_POSITION = r"""
+SELECT DISTINCT ON (topic, part_no, msg_offset) topic, part_no, msg_offset, log_ts, value FROM feed_messages"""
+
+_ALL_RULESETS = r"""
+ruleset_hits AS (
+  SELECT s.part_no, s.msg_offset, r.ruleset, arg_min(r.label, r.priority) AS label
+  FROM stream_posts s JOIN rules r ON r.term IS NOT NULL AND contains(lower(s.text), r.term)
+  GROUP BY ALL
+),
+ruleset_tags AS (
+  SELECT s.part_no, s.msg_offset, f.ruleset, coalesce(h.label, f.label) AS key_word
+  FROM stream_posts s CROSS JOIN (SELECT DISTINCT ruleset FROM rules) rs
+  LEFT JOIN fallbacks f ON f.ruleset = rs.ruleset
+  LEFT JOIN ruleset_hits h ON h.part_no = s.part_no AND h.msg_offset = s.msg_offset AND h.ruleset = rs.ruleset
+)"""
+
+RULESET_SUBJECT_TAGGING = _with(RECORDS, CORE, STREAM_POSTS, RULES, _ALL_RULESETS) + (
+    "SELECT part_no, msg_offset, ruleset, key_word FROM ruleset_tags")
+
+RULESET_SENTIMENT_COUNTS = _with(RECORDS, CORE, STREAM_POSTS, RULES, LEXICON, _ALL_RULESETS,
+                                 *message_classes("stream_posts", POST)) + r"""
+SELECT t.ruleset, t.key_word, m.sentiment, count(*) AS count
+FROM ruleset_tags t JOIN m_scored m ON m.part_no = t.part_no AND m.msg_offset = t.msg_offset
+GROUP BY ALL"""
+
+SENTENCE_CLASS_COUNTS = _with(RECORDS, CORE, STREAM_POSTS, RULES, LEXICON, _tag_by_position("stream_posts", "tagged"),
+                              sentences("tagged", ["part_no", "msg_offset", "key_word"]),
+                              sentence_classes("sentences", ["part_no", "msg_offset", "pos"])) + r"""
+SELECT key_word, class AS sentiment, count(*) AS sentences FROM sentence_classes GROUP BY ALL"""
+
+_BOTH_PROFILES = r"""
+both_posts AS (
+  SELECT c.part_no, c.msg_offset, e.id_str, c.text FROM core c
+  JOIN engagement e ON e.part_no = c.part_no AND e.msg_offset = c.msg_offset
+),
+stream_side AS (
+  SELECT part_no, msg_offset, id_str, regexp_replace(text, '""" + _LINK + r"""', ' ', 'g') AS text FROM both_posts
+),
+csv_side AS (
+  SELECT part_no, msg_offset, id_str,
+    regexp_replace(
+      regexp_replace(
+        replace(regexp_replace(text, '""" + _LINK + r"""', '', 'g'), '#', ''),
+        '[ \t\n\x{0B}\f\r]+', ' ', 'g'),
+      '[,"\n]', ' ', 'g') AS text
+  FROM both_posts
+)"""
+
+PROFILE_DISAGREEMENTS = _with(RECORDS, CORE, ENGAGEMENT, RULES, LEXICON, _BOTH_PROFILES,
+                              _tag_by_position("stream_side", "s_tagged"), _tag_by_position("csv_side", "c_tagged"),
+                              *message_classes("s_tagged", POST, "s"), *message_classes("c_tagged", POST, "c")) + r"""
+SELECT s.part_no, s.msg_offset, s.id_str, s.key_word AS stream_key_word, c.key_word AS csv_key_word,
+       s.sentiment AS stream_sentiment, c.sentiment AS csv_sentiment
+FROM s_scored s JOIN c_scored c ON c.part_no = s.part_no AND c.msg_offset = s.msg_offset
+WHERE s.key_word <> c.key_word OR s.sentiment <> c.sentiment"""
+
+_FIRST_CORE = r"""
+first_core AS (
+  SELECT part_no, msg_offset, id, text FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY log_ts, part_no, msg_offset) AS rn
+    FROM core_fields WHERE id IS NOT NULL AND text IS NOT NULL
+  ) WHERE rn = 1
+),
+first_stream_posts AS (
+  SELECT part_no, msg_offset, id, regexp_replace(text, '""" + _LINK + r"""', ' ', 'g') AS text FROM first_core
+)"""
+
+STREAM_COUNTS_WITH_DEDUP = _with(RECORDS, CORE, _FIRST_CORE, RULES, LEXICON,
+                                 _tag_by_position("first_stream_posts", "tagged"),
+                                 *message_classes("tagged", POST)) + r"""
+SELECT key_word, sentiment, count(*) AS count FROM m_scored GROUP BY ALL"""
+
+LIVE_COUNTS_TO_TOPIC = _with(*_scored_posts_ctes()) + r"""
+SELECT key_word, sentiment, n AS count, key_word || ',' || sentiment || ',' || n AS value
+FROM (SELECT key_word, sentiment, count(*) AS n FROM m_scored GROUP BY ALL)"""
+
+FILTERED_INGEST = _with(RECORDS) + r"""
+SELECT part_no, msg_offset, value FROM (
+  SELECT part_no, msg_offset, value,
+    CASE WHEN coalesce(json_valid(v), false) AND json_type(v) = 'OBJECT'
+              AND json_type(v, '$.text') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE')
+         THEN json_extract_string(v, '$.text') END AS text
+  FROM records
+) WHERE text IS NOT NULL
+  AND len(list_intersect(regexp_extract_all(lower(text), '[\p{L}\p{N}_]+'),
+                         (SELECT list(DISTINCT lower(trim(term))) FROM tracked_terms))) > 0"""
+
+TOPIC_REPLAY = _with(RECORDS) + "SELECT part_no, msg_offset, value FROM records"
+
+EXPORT_VALIDATION = r"""
+WITH lines AS (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, line FROM export_lines),
+checked AS (
+  SELECT *, CASE
+      WHEN line_no = 1 THEN CASE WHEN line <> 'key_word,tweet,likes,RTs,sentiment' THEN 'bad_header' END
+      WHEN len(string_split(rtrim(line, ','), ',')) < 5 THEN 'short_line'
+      WHEN NOT coalesce(regexp_full_match(string_split(line, ',')[5], '[0-9]+')
+                        AND TRY_CAST(string_split(line, ',')[5] AS BIGINT) BETWEEN 0 AND 4, false)
+        THEN 'bad_class' END AS problem
+  FROM lines
+)
+SELECT file_name, line_no, line, problem FROM checked WHERE problem IS NOT NULL"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL, for the batch jobs whose result is fixed."""
     return {
@@ -422,6 +527,13 @@ def reference_sql() -> dict[str, str]:
         "sentiment_histogram": SENTIMENT_HISTOGRAM,
         "polarity_report": POLARITY_REPORT,
         "lexicon_confusion": LEXICON_CONFUSION,
+        "payload_decode": PAYLOAD_DECODE,
+        "dedup_by_position": DEDUP_BY_POSITION,
+        "ruleset_subject_tagging": RULESET_SUBJECT_TAGGING,
+        "ruleset_sentiment_counts": RULESET_SENTIMENT_COUNTS,
+        "sentence_class_counts": SENTENCE_CLASS_COUNTS,
+        "profile_disagreements": PROFILE_DISAGREEMENTS,
+        "export_validation": EXPORT_VALIDATION,
         # Streaming jobs whose final result equals a batch job's.
         "live_sentiment_counts": SENTIMENT_COUNTS,
         "stream_parse_core": PARSE_CORE_TWEETS,
@@ -430,4 +542,8 @@ def reference_sql() -> dict[str, str]:
         "deduplicated_scored_export": SCORED_EXPORT_BACKFILL,
         "stream_polarity_report": FEED_POLARITY_REPORT,
         "latest_counts_from_updates": SENTIMENT_COUNTS,
+        "stream_counts_with_dedup": STREAM_COUNTS_WITH_DEDUP,
+        "live_counts_to_topic": LIVE_COUNTS_TO_TOPIC,
+        "filtered_ingest": FILTERED_INGEST,
+        "topic_replay": TOPIC_REPLAY,
     }
