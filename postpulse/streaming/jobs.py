@@ -42,8 +42,22 @@ ORDER = M.DELIVERY_ORDER
 
 # ---------------------------------------------------------------- stream transforms
 
-def core_post_stream(feed: DataFrame, dedup_positions: bool = True) -> DataFrame:
-    """Typed core posts ``part_no, msg_offset, created_at, id, text`` (plus ``topic``)."""
+def core_post_stream(feed: DataFrame, dedup_positions: bool = True, position_horizon: str | None = None) -> DataFrame:
+    """Typed core posts ``topic, part_no, msg_offset, created_at, id, text``.
+
+    Stored-twice copies are removed with a state of every position seen,
+    which grows with the feed. ``position_horizon`` (such as ``"2 hours"``)
+    bounds that state instead: copies share their log time, so they are
+    caught as long as they land within the horizon of the stream's event
+    time; records later than the horizon are dropped by the watermark, so
+    use it only where the source delivers in log-time order.
+    """
+    if position_horizon:
+        fields = M._core_fields(feed, *POSITION, "log_ts")
+        posts = fields.where(F.col("id").isNotNull() & F.col("text").isNotNull()).select(
+            *POSITION, "log_ts", "created_at", "id", "text")
+        return (posts.withWatermark("log_ts", position_horizon)
+                .dropDuplicatesWithinWatermark(POSITION).drop("log_ts"))
     posts = M.parse_core(feed, dedup=False)
     return posts.dropDuplicates(POSITION) if dedup_positions else posts
 
@@ -54,8 +68,8 @@ def scored_stream(posts: DataFrame, rules: Ruleset, scorer, key: list[str]) -> D
     return with_message_sentiment(tag_subject(cleaned, "text", rules), "text", scorer, key)
 
 
-def scored_record_stream(feed: DataFrame, rules: Ruleset, scorer) -> DataFrame:
-    scored = scored_stream(core_post_stream(feed), rules, scorer, POSITION)
+def scored_record_stream(feed: DataFrame, rules: Ruleset, scorer, position_horizon: str | None = None) -> DataFrame:
+    scored = scored_stream(core_post_stream(feed, position_horizon=position_horizon), rules, scorer, POSITION)
     return scored.select("part_no", "msg_offset", "id", "key_word", "sentiment")
 
 

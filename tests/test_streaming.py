@@ -111,3 +111,18 @@ def test_stream_report_and_filters(spark, landing, scratch):
     assert ingested.count() == 7
     replayed = runs.topic_replay(spark, landing, files_per_batch=1)
     assert replayed.count() == 9
+
+
+def test_bounded_position_state_gives_the_same_counts(spark, landing, scratch):
+    from postpulse.plans.feed import default_rules, scorer_for
+    from postpulse.sources.tables import read_feed_stream
+    from postpulse.streaming import jobs as J
+    land_third_file(landing)
+    stream = read_feed_stream(spark, landing, 1)
+    counts = J.running_counts(J.scored_record_stream(stream, default_rules(spark, landing),
+                                                     scorer_for(spark, landing), position_horizon="1 hour"))
+    log = os.path.join(scratch, "log")
+    J.start_update_log(counts, log, os.path.join(scratch, "ck"), {"availableNow": True}).awaitTermination()
+    got = J.latest_from_log(spark.read.parquet(log), ["key_word", "sentiment"])
+    want = feed.sentiment_counts(spark, landing)
+    assert as_counter(got, ["key_word", "sentiment", "count"]) == as_counter(want, ["key_word", "sentiment", "count"])
