@@ -25,7 +25,7 @@ LABEL_COL = "_model_label"
 PREDICTION_COL = "_model_prediction"
 
 
-def sentiment_pipeline(num_features: int = 1 << 18, reg_param: float = 0.02, max_iter: int = 200) -> Pipeline:
+def sentiment_pipeline(num_features: int = 1 << 16, reg_param: float = 0.02, max_iter: int = 50) -> Pipeline:
     tokens = RegexTokenizer(inputCol=INPUT_COL, outputCol="_m_words", pattern=WORD_TOKEN, gaps=False,
                             toLowercase=True)
     pairs = NGram(n=2, inputCol="_m_words", outputCol="_m_pairs")

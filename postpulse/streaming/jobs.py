@@ -33,7 +33,6 @@ from ..operators import messages as M
 from ..operators import reports as R
 from ..operators.scoring import with_message_sentiment
 from ..operators.subjects import Ruleset, tag_subject
-from ..sources.csv_exports import WRITE_OPTIONS
 from .state import first_records
 
 POSITION = M.POSITION
@@ -150,11 +149,13 @@ def start_update_log(counts: DataFrame, log_dir: str, checkpoint: str, trigger:
             .foreachBatch(write).trigger(**trigger).start())
 
 
-def start_console(counts: DataFrame, checkpoint: str | None = None) -> StreamingQuery:
+def start_console(counts: DataFrame, checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Print changed groups with their cumulative counts each micro-batch, untruncated."""
     w = counts.writeStream.outputMode("update").format("console").option("truncate", "false")
     if checkpoint:
         w = w.option("checkpointLocation", checkpoint)
+    if trigger:
+        w = w.trigger(**trigger)
     return w.start()
 
 
@@ -168,11 +169,6 @@ def start_file_sink(stream: DataFrame, fmt: str, path: str, checkpoint: str, tri
     return w.trigger(**trigger).start()
 
 
-def start_csv_export(export: DataFrame, path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Append CSV part files with a header, no quoting and no trimming."""
-    return start_file_sink(export, "csv", path, checkpoint, trigger, WRITE_OPTIONS)
-
-
 def latest_from_log(log: DataFrame, keys: list[str]) -> DataFrame:
     """The last update of each group in an update log (the row of the highest batch)."""
     cols = [c for c in log.columns if c not in keys and c != "batch"]

@@ -116,3 +116,15 @@ def test_flagship_plan_stays_in_the_jvm(spark, tables):
     plan = feed.sentiment_counts(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "PushedFilters" in plan or "FileScan" in plan
+
+
+def test_model_export_differs_from_lexicon_export_only_in_class(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    cols = ["key_word", "tweet", "likes", "RTs"]
+    learned = model.model_export_rows(spark, tables)
+    lexicon = exports.deduplicated_export_rows(spark, tables)
+    assert Counter(tuple(r) for r in learned.select(*cols).collect()) == Counter(
+        tuple(r) for r in lexicon.select(*cols).collect())
+    per_tweet = learned.groupBy("tweet").agg(F.countDistinct("sentiment").alias("n"), F.min("sentiment"),
+                                             F.max("sentiment").alias("hi"))
+    assert per_tweet.where((F.col("n") > 1) | (F.col("hi") > 4) | (F.col("min(sentiment)") < 0)).count() == 0

@@ -126,3 +126,30 @@ def test_bounded_position_state_gives_the_same_counts(spark, landing, scratch):
     got = J.latest_from_log(spark.read.parquet(log), ["key_word", "sentiment"])
     want = feed.sentiment_counts(spark, landing)
     assert as_counter(got, ["key_word", "sentiment", "count"]) == as_counter(want, ["key_word", "sentiment", "count"])
+
+
+def test_console_sink_runs_every_micro_batch(spark, landing, scratch):
+    from postpulse.plans.feed import default_rules, scorer_for
+    from postpulse.sources.tables import read_feed_stream
+    from postpulse.streaming import jobs as J
+    counts = J.running_counts(J.scored_record_stream(read_feed_stream(spark, landing, 1),
+                                                     default_rules(spark, landing), scorer_for(spark, landing)))
+    q = J.start_console(counts, os.path.join(scratch, "ck"), {"availableNow": True})
+    q.awaitTermination()
+    progress = q.recentProgress
+    assert len(progress) == 2
+    assert sum(p["numInputRows"] for p in progress) == 6
+    assert "Console" in progress[-1]["sink"]["description"]
+
+
+def test_kafka_options():
+    from postpulse.sources.topics import kafka_sink_options, kafka_source_options
+    src = kafka_source_options("broker:9092", "social-posts", max_records_per_trigger=100, min_partitions=48)
+    assert src == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "social-posts",
+                   "startingOffsets": "earliest", "maxOffsetsPerTrigger": "100", "minPartitions": "48"}
+    sink = kafka_sink_options("broker:9092", "sentiment-analysis-result")
+    assert sink["topic"] == "sentiment-analysis-result"
+    assert sink["kafka.enable.idempotence"] == "true" and sink["kafka.acks"] == "all"
+    assert sink["kafka.max.in.flight.requests.per.connection"] == "5"
+    assert sink["kafka.compression.type"] == "snappy" and sink["kafka.linger.ms"] == "20"
+    assert sink["kafka.batch.size"] == "32768"
