@@ -29,6 +29,14 @@ class ReportSubjects:
     def labels(self) -> list[str]:
         return [self.label, self.fallback]
 
+    @classmethod
+    def from_ruleset(cls, rules) -> "ReportSubjects":
+        """The report's folding for exports tagged by a one-rule ruleset (such as ``default``)."""
+        if len(rules.rules) != 1 or rules.fallback is None:
+            raise ValueError("the report folds exactly one subject and a fallback")
+        term, label = rules.rules[0]
+        return cls(key=label.lower(), label=label, fallback=rules.fallback)
+
     def fold(self, raw_key: Column) -> Column:
         """Case-insensitive equality with the key, without trimming."""
         return F.when(F.lower(raw_key) == F.lit(self.key), F.lit(self.label)).otherwise(F.lit(self.fallback))

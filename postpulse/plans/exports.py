@@ -15,7 +15,7 @@ from ..functions.text import clean_csv
 from ..operators import exports as E
 from ..operators import messages as M
 from ..operators import reports as R
-from ..sources.csv_exports import read_export, write_export
+from ..sources.csv_exports import read_export, read_export_lines, write_export
 from ..sources.tables import read_feed, read_table
 from ..storage import run_folder, write_table
 from .feed import default_labels, default_rules, score_posts, scored_posts, scorer_for
@@ -46,9 +46,16 @@ def scored_export_backfill(spark: SparkSession, tables_dir: str, output: str | N
 
 
 def feed_polarity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """End to end: write the deduplicated export as CSV, read it back, report per subject."""
-    rows = scored_export_backfill(spark, tables_dir)
-    return R.polarity_summary(rows, default_labels(spark, tables_dir))
+    """End to end: write the deduplicated export as CSV, then report on the written lines.
+
+    The files are read back line by line and go through the same parser as
+    :func:`polarity_report` (header skipped, subject folded, class checked).
+    """
+    path = run_folder(spark, "scored_export")
+    write_export(deduplicated_export_rows(spark, tables_dir), path, mode="overwrite")
+    subjects = E.ReportSubjects.from_ruleset(default_rules(spark, tables_dir))
+    rows = E.scan_scored_lines(read_export_lines(spark, path), subjects)
+    return R.polarity_summary(rows, subjects.labels)
 
 
 def engagement_by_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,10 +29,14 @@ PRODUCER_SETTINGS = {
 
 
 def kafka_source_options(servers: str, topic: str, max_records_per_trigger: int | None = None,
-                         starting_offsets: str = "earliest", min_partitions: int | None = None) -> dict[str, str]:
+                         starting_offsets: str = "earliest", min_partitions: int | None = None,
+                         group_id_prefix: str | None = None) -> dict[str, str]:
     """Source options: from the earliest offset, at most N records per micro-batch if given,
-    and topic partitions split into at least ``min_partitions`` tasks (no shuffle)."""
+    topic partitions split into at least ``min_partitions`` tasks (no shuffle), and a
+    consumer-group name prefix. Offsets are kept in the query's checkpoint, not the group."""
     opts = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting_offsets}
+    if group_id_prefix:
+        opts["groupIdPrefix"] = group_id_prefix
     if max_records_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_records_per_trigger)
     if min_partitions:
@@ -51,11 +55,12 @@ def normalise_kafka_columns(df: DataFrame) -> DataFrame:
 
 
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
-                      max_records_per_trigger: int | None = None, min_partitions: int | None = None) -> DataFrame:
+                      max_records_per_trigger: int | None = None, min_partitions: int | None = None,
+                      group_id_prefix: str | None = None) -> DataFrame:
     """A topic as a stream from the earliest offset, at most N records per micro-batch if given."""
     raw = (spark.readStream.format("kafka")
            .options(**kafka_source_options(servers, topic, max_records_per_trigger,
-                                           min_partitions=min_partitions)).load())
+                                           min_partitions=min_partitions, group_id_prefix=group_id_prefix)).load())
     return normalise_kafka_columns(raw)
 
 

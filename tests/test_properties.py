@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from postpulse.operators import reports as R
 from postpulse.plans import exports, feed, model
-from postpulse.sources.csv_exports import read_export, write_export
+from postpulse.operators.exports import scan_scored_lines
+from postpulse.sources.csv_exports import read_export, read_export_lines, write_export
 from postpulse.streaming import runs
 
 
@@ -52,6 +53,12 @@ def test_csv_round_trip_keeps_rows_and_report(spark, tables, scratch):
     a = R.polarity_summary(rows, labels).collect()
     b = R.polarity_summary(back, labels).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    lines = read_export_lines(spark, path)
+    assert lines.where(F.col("line_no") == 1).select("line").distinct().collect()[0][0] == (
+        "key_word,tweet,likes,RTs,sentiment")
+    assert lines.where(F.col("line_no") > 1).count() == rows.count()
+    c = R.polarity_summary(scan_scored_lines(lines), labels).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, c))
     rows.unpersist()
 
 

@@ -144,9 +144,11 @@ def test_console_sink_runs_every_micro_batch(spark, landing, scratch):
 
 def test_kafka_options():
     from postpulse.sources.topics import kafka_sink_options, kafka_source_options
-    src = kafka_source_options("broker:9092", "social-posts", max_records_per_trigger=100, min_partitions=48)
+    src = kafka_source_options("broker:9092", "social-posts", max_records_per_trigger=100, min_partitions=48,
+                               group_id_prefix="sentiment-export")
     assert src == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "social-posts",
-                   "startingOffsets": "earliest", "maxOffsetsPerTrigger": "100", "minPartitions": "48"}
+                   "startingOffsets": "earliest", "maxOffsetsPerTrigger": "100", "minPartitions": "48",
+                   "groupIdPrefix": "sentiment-export"}
     sink = kafka_sink_options("broker:9092", "sentiment-analysis-result")
     assert sink["topic"] == "sentiment-analysis-result"
     assert sink["kafka.enable.idempotence"] == "true" and sink["kafka.acks"] == "all"
