@@ -99,3 +99,12 @@ def counter_field(doc: Column, name: str) -> Column:
         F.when(is_integer_type(kind), F.try_variant_get(doc, f"$.{name}", "int"))
         .when((kind == "STRING") & F.regexp_like(as_string, F.lit(DECIMAL_DIGITS)), as_string.try_cast("int"))
     )
+
+
+# Post times are written like 'Tue Sep 01 00:01:04 +0000 2026'; the weekday is skipped.
+POST_TIME_FORMAT = "MMM dd HH:mm:ss Z yyyy"
+
+
+def post_time(created_at: Column) -> Column:
+    """The post's creation time as a timestamp; null when missing or not in the feed's format."""
+    return F.try_to_timestamp(F.substring(created_at, 5, 64), F.lit(POST_TIME_FORMAT))

@@ -177,6 +177,22 @@ def sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.count_by_subject_and_class(scored_posts(spark, tables_dir))
 
 
+def hourly_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per hour of post time, subject and class (stream profile, redeliveries counted again).
+
+    The hour comes from the post's own ``created_at``, not from when it was
+    logged, so posts that arrive hours late still count in the hour they were
+    written; a post without a readable time counts under a null hour.
+    """
+    from ..functions.payloads import post_time
+    posts = M.parse_core(read_feed(spark, tables_dir), dedup=False).withColumn("text", clean_stream(F.col("text")))
+    scored = score_posts(posts, default_rules(spark, tables_dir), scorer_for(spark, tables_dir), M.POSITION)
+    hours = scored.select(*M.POSITION, F.date_trunc("hour", post_time(F.col("created_at"))).alias("hour"),
+                          "key_word", "sentiment")
+    return (M.drop_copies(hours).groupBy("hour", "key_word", "sentiment")
+            .agg(F.count(F.lit(1)).alias("count")))
+
+
 def sentence_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagged = tag_subject(stream_cleaned(spark, tables_dir), "text", default_rules(spark, tables_dir))
     scored = _scored_sentences(spark, tables_dir, [*POST_KEY, "key_word"], tagged)

@@ -497,6 +497,15 @@ checked AS (
 SELECT file_name, line_no, line, problem FROM checked WHERE problem IS NOT NULL"""
 
 
+HOURLY_SENTIMENT_COUNTS = _with(RECORDS, CORE, r"""
+stream_posts AS (
+  SELECT part_no, msg_offset, id, regexp_replace(text, '""" + _LINK + r"""', ' ', 'g') AS text,
+    date_trunc('hour', try_strptime(substr(created_at, 5), '%b %d %H:%M:%S %z %Y')) AS hour
+  FROM core
+)""", RULES, LEXICON, _tag_by_position("stream_posts", "tagged"), *message_classes("tagged", POST)) + r"""
+SELECT CAST(hour AS TIMESTAMP) AS hour, key_word, sentiment, count(*) AS count FROM m_scored GROUP BY ALL"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL, for the batch jobs whose result is fixed."""
     return {
@@ -534,6 +543,7 @@ def reference_sql() -> dict[str, str]:
         "sentence_class_counts": SENTENCE_CLASS_COUNTS,
         "profile_disagreements": PROFILE_DISAGREEMENTS,
         "export_validation": EXPORT_VALIDATION,
+        "hourly_sentiment_counts": HOURLY_SENTIMENT_COUNTS,
         # Streaming jobs whose final result equals a batch job's.
         "live_sentiment_counts": SENTIMENT_COUNTS,
         "stream_parse_core": PARSE_CORE_TWEETS,

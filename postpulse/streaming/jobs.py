@@ -72,6 +72,30 @@ def scored_record_stream(feed: DataFrame, rules: Ruleset, scorer, position_horiz
     return scored.select("part_no", "msg_offset", "id", "key_word", "sentiment")
 
 
+def hourly_counts_stream(feed: DataFrame, rules: Ruleset, scorer, lateness: str = "48 hours") -> DataFrame:
+    """Posts per hour of post time, subject and class.
+
+    In update mode each micro-batch emits the changed hours with their
+    cumulative counts; in append mode an hour is emitted once the post-time
+    watermark passes its end. Either way posts older than the watermark
+    (``lateness`` behind the newest post time seen) are not counted, and state
+    holds only open hours and the copies seen within the watermark. Choose
+    ``lateness`` at least as large as the feed's worst delay; the exact batch
+    form is :func:`postpulse.plans.feed.hourly_sentiment_counts`.
+    """
+    from ..functions.payloads import post_time
+    fields = M._core_fields(feed, *POSITION)
+    posts = (fields.where(F.col("id").isNotNull() & F.col("text").isNotNull())
+             .select(*POSITION, post_time(F.col("created_at")).alias("post_ts"), "id", "text")
+             .where(F.col("post_ts").isNotNull())
+             .withWatermark("post_ts", lateness)
+             .dropDuplicatesWithinWatermark(POSITION))
+    scored = scored_stream(posts, rules, scorer, POSITION)
+    return (scored.groupBy(F.window("post_ts", "1 hour").alias("w"), "key_word", "sentiment")
+            .agg(F.count(F.lit(1)).alias("count"))
+            .select(F.col("w.start").alias("hour"), "key_word", "sentiment", "count"))
+
+
 def running_counts(scored: DataFrame) -> DataFrame:
     return R.count_by_subject_and_class(scored)
 

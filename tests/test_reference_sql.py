@@ -44,6 +44,7 @@ JOBS = {
     "sentence_class_counts": feed.sentence_class_counts,
     "profile_disagreements": feed.profile_disagreements,
     "export_validation": exports.export_validation,
+    "hourly_sentiment_counts": feed.hourly_sentiment_counts,
 }
 STREAM_JOBS = {
     "live_sentiment_counts": runs.live_sentiment_counts,

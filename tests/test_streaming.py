@@ -155,3 +155,28 @@ def test_kafka_options():
     assert sink["kafka.max.in.flight.requests.per.connection"] == "5"
     assert sink["kafka.compression.type"] == "snappy" and sink["kafka.linger.ms"] == "20"
     assert sink["kafka.batch.size"] == "32768"
+
+
+def test_hourly_stream_equals_batch_when_lateness_covers_the_delay(spark, data_dir, scratch):
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+    from postpulse.plans.feed import default_rules, hourly_sentiment_counts, scorer_for
+    from postpulse.sources.tables import read_feed_stream
+    from postpulse.streaming import jobs as J
+    src = os.path.join(data_dir, "sf0.001")
+    folder = os.path.join(scratch, "landing")
+    for name in ("subject_rules", "lexicon_terms"):
+        copy_table(src, folder, name)
+    table = pq.read_table(os.path.join(src, "feed_messages.parquet"))
+    table = table.take(pc.sort_indices(table, sort_keys=[("log_ts", "ascending")]))
+    third = table.num_rows // 3
+    for i, (lo, hi) in enumerate([(0, third), (third, 2 * third), (2 * third, table.num_rows)]):
+        pq.write_table(table.slice(lo, hi - lo), os.path.join(folder, f"feed_messages_{i}.parquet"))
+    counts = J.hourly_counts_stream(read_feed_stream(spark, folder, 1), default_rules(spark, folder),
+                                    scorer_for(spark, folder), lateness="49 hours")
+    log = os.path.join(scratch, "log")
+    J.start_update_log(counts, log, os.path.join(scratch, "ck"), {"availableNow": True}).awaitTermination()
+    got = J.latest_from_log(spark.read.parquet(log), ["hour", "key_word", "sentiment"])
+    want = hourly_sentiment_counts(spark, folder).where("hour IS NOT NULL")
+    cols = ["hour", "key_word", "sentiment", "count"]
+    assert as_counter(got, cols) == as_counter(want, cols)
