@@ -49,15 +49,18 @@ def sentiment_model_training(spark: SparkSession, tables_dir: str, model_dir: st
     return spark.range(1).select(F.lit(path).alias("model_path"), F.lit(trained).cast("bigint").alias("examples"))
 
 
-def trained_scorer(spark: SparkSession, tables_dir: str) -> ModelScorer:
-    """Train, save, and load the model for scoring, as a scoring job does."""
-    path = sentiment_model_training(spark, tables_dir).first()["model_path"]
+def trained_scorer(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> ModelScorer:
+    """Load the model saved in ``model_dir``; without one, train and save it first.
+
+    Scoring jobs that share a saved model train it once and load it once each.
+    """
+    path = model_dir or sentiment_model_training(spark, tables_dir).first()["model_path"]
     return ModelScorer.load(path)
 
 
-def model_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+def model_confusion(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Held-out ratings against model classes: counts of each (rating, predicted) pair."""
-    scorer = trained_scorer(spark, tables_dir)
+    scorer = trained_scorer(spark, tables_dir, model_dir)
     held = rating_examples(spark, tables_dir).where(is_held_out(F.col("rating_id")))
     scored = with_message_sentiment(held, "text", scorer, ["rating_id"], "predicted")
     return scored.groupBy("rating", "predicted").agg(F.count(F.lit(1)).alias("ratings"))
@@ -69,16 +72,17 @@ def _model_scored_posts(spark: SparkSession, tables_dir: str, scorer: ModelScore
     return M.drop_copies(scored.select(*M.POSITION, "id", "key_word", "sentiment")).drop("topic")
 
 
-def model_message_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored = _model_scored_posts(spark, tables_dir, trained_scorer(spark, tables_dir))
+def model_message_sentiment(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    scored = _model_scored_posts(spark, tables_dir, trained_scorer(spark, tables_dir, model_dir))
     return scored.select("part_no", "msg_offset", "id", "sentiment")
 
 
-def model_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.count_by_subject_and_class(_model_scored_posts(spark, tables_dir, trained_scorer(spark, tables_dir)))
+def model_sentiment_counts(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    scorer = trained_scorer(spark, tables_dir, model_dir)
+    return R.count_by_subject_and_class(_model_scored_posts(spark, tables_dir, scorer))
 
 
-def model_export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def model_export_rows(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """The deduplicated export rows with model classes (batch form)."""
     first = M.dedup_by_id(read_feed(spark, tables_dir))
-    return export_rows_from(first, default_rules(spark, tables_dir), trained_scorer(spark, tables_dir))
+    return export_rows_from(first, default_rules(spark, tables_dir), trained_scorer(spark, tables_dir, model_dir))

@@ -284,11 +284,13 @@ def topic_replay(spark: SparkSession, tables_dir: str,
 
 
 def model_scored_export(spark: SparkSession, tables_dir: str,
-                        root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+                        root: str | None = None, files_per_batch: int | None = None,
+                        model_dir: str | None = None) -> DataFrame:
     """The streaming deduplicated export scored by the trained model instead of the lexicon.
 
-    The model is trained and saved first, then loaded once for the stream.
+    The model saved in ``model_dir`` is loaded once for the stream; without
+    one it is trained and saved first.
     """
     from ..plans.model import trained_scorer
     run = Run(spark, "model_scored_export", root)
-    return _export_run(spark, tables_dir, run, trained_scorer(spark, tables_dir), files_per_batch)
+    return _export_run(spark, tables_dir, run, trained_scorer(spark, tables_dir, model_dir), files_per_batch)

@@ -112,11 +112,16 @@ def test_model_holdout_beats_majority_share(spark, tables):
     assert diagonal / total > max(per_rating.values()) / total
 
 
-def test_model_counts_keep_label_totals(spark, data_dir):
+def test_model_counts_keep_label_totals(spark, data_dir, scratch):
     tables = os.path.join(data_dir, "sf0.001")
+    saved = os.path.join(scratch, "model")
+    assert model.sentiment_model_training(spark, tables, saved).first()["model_path"] == saved
     lexicon = feed.sentiment_counts(spark, tables).groupBy("key_word").agg(F.sum("count").alias("n")).collect()
-    learned = model.model_sentiment_counts(spark, tables).groupBy("key_word").agg(F.sum("count").alias("n")).collect()
-    assert sorted(map(tuple, lexicon)) == sorted(map(tuple, learned))
+    learned = model.model_sentiment_counts(spark, tables, saved).groupBy("key_word").agg(F.sum("count").alias("n"))
+    assert sorted(map(tuple, lexicon)) == sorted(map(tuple, learned.collect()))
+    per_post = model.model_message_sentiment(spark, tables, saved)
+    assert per_post.count() == feed.parse_core_tweets(spark, tables).count()
+    assert per_post.where(~F.col("sentiment").between(0, 4)).count() == 0
 
 
 def test_flagship_plan_stays_in_the_jvm(spark, tables):
