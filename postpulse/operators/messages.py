@@ -90,7 +90,12 @@ def message_kind_census(feed: DataFrame) -> DataFrame:
     return drop_copies(kinds).groupBy("kind").agg(F.count(F.lit(1)).alias("records"))
 
 
-def _core_fields(feed: DataFrame, *keep: str) -> DataFrame:
+def core_fields(feed: DataFrame, *keep: str) -> DataFrame:
+    """Every record with the core-post fields and the facts the quarantine reasons need.
+
+    Columns: ``keep``, ``text_value``, ``is_object``, ``is_notice``,
+    ``created_at``, ``id``, ``text``, ``is_json``.
+    """
     parsed = with_document(feed, *keep)
     doc, obj = F.col("doc"), F.col("is_object")
     return extract(parsed, list(keep), {
@@ -112,7 +117,7 @@ def parse_core(feed: DataFrame, dedup: bool = True) -> DataFrame:
     ignored. With ``dedup=False`` stored-twice rows are kept and so is the
     ``topic`` column, so a caller can remove copies later on narrower rows.
     """
-    fields = _core_fields(feed, *POSITION)
+    fields = core_fields(feed, *POSITION)
     kept = fields.where(F.col("id").isNotNull() & F.col("text").isNotNull()).select(
         *POSITION, "created_at", "id", "text")
     if not dedup:
@@ -135,7 +140,7 @@ def quarantine(feed: DataFrame, dedup: bool = True) -> DataFrame:
     Columns: ``part_no, msg_offset, log_ts, value`` (payload text) and ``reason``.
     Together with :func:`parse_core` it covers every record exactly once.
     """
-    fields = _core_fields(feed, *POSITION, "log_ts")
+    fields = core_fields(feed, *POSITION, "log_ts")
     bad = fields.select(*POSITION, "log_ts", F.col("text_value").alias("value"),
                         quarantine_reason(fields).alias("reason")).where(F.col("reason").isNotNull())
     if dedup:

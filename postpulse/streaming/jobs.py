@@ -52,7 +52,7 @@ def core_post_stream(feed: DataFrame, dedup_positions: bool = True, position_hor
     use it only where the source delivers in log-time order.
     """
     if position_horizon:
-        fields = M._core_fields(feed, *POSITION, "log_ts")
+        fields = M.core_fields(feed, *POSITION, "log_ts")
         posts = fields.where(F.col("id").isNotNull() & F.col("text").isNotNull()).select(
             *POSITION, "log_ts", "created_at", "id", "text")
         return (posts.withWatermark("log_ts", position_horizon)
@@ -84,7 +84,7 @@ def hourly_counts_stream(feed: DataFrame, rules: Ruleset, scorer, lateness: str
     form is :func:`postpulse.plans.feed.hourly_sentiment_counts`.
     """
     from ..functions.payloads import post_time
-    fields = M._core_fields(feed, *POSITION)
+    fields = M.core_fields(feed, *POSITION)
     posts = (fields.where(F.col("id").isNotNull() & F.col("text").isNotNull())
              .select(*POSITION, post_time(F.col("created_at")).alias("post_ts"), "id", "text")
              .where(F.col("post_ts").isNotNull())
@@ -102,7 +102,7 @@ def running_counts(scored: DataFrame) -> DataFrame:
 
 def first_core_posts(feed: DataFrame) -> DataFrame:
     """Update-mode aggregate of core posts per ``id`` (see :func:`state.first_records`)."""
-    fields = M._core_fields(feed, *POSITION, "log_ts")
+    fields = M.core_fields(feed, *POSITION, "log_ts")
     posts = fields.where(F.col("id").isNotNull() & F.col("text").isNotNull()).select(
         "id", "part_no", "msg_offset", "log_ts", "text")
     return first_records(posts, "id", ORDER)

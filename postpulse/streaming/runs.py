@@ -54,7 +54,7 @@ def stream_parse_core(spark: SparkSession, tables_dir: str,
     """Typed posts and quarantined records, appended once each; returns the typed table."""
     run = Run(spark, "stream_parse_core", root)
     feed = read_feed_stream(spark, tables_dir, files_per_batch)
-    fields = M._core_fields(feed, *M.POSITION, "log_ts")
+    fields = M.core_fields(feed, *M.POSITION, "log_ts")
     fields = fields.withColumn("reason", M.quarantine_reason(fields)).dropDuplicates(M.POSITION)
     typed_dir, bad_dir = run.path("typed_posts"), run.path("quarantine")
 

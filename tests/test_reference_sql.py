@@ -83,5 +83,6 @@ def test_batch_job_matches_sql_on_odd_rows(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", sorted(STREAM_JOBS))
-def test_stream_job_final_result_matches_sql(spark, data_dir, name):
-    _check(spark, os.path.join(data_dir, "sf0.001"), name, STREAM_JOBS[name])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stream_job_final_result_matches_sql(spark, data_dir, name, folder):
+    _check(spark, os.path.join(data_dir, folder), name, STREAM_JOBS[name])
