@@ -25,7 +25,7 @@ JOBS = {
         "sentence_split", "sentence_scores", "longest_sentence", "message_sentiment", "scored_records",
         "sentiment_counts", "sentence_class_counts", "ruleset_sentiment_counts", "empty_after_cleaning",
         "profile_disagreements", "count_update_encoding", "polarity_from_counts", "lexicon_confusion",
-        "hourly_sentiment_counts"]},
+        "hourly_sentiment_counts", "top_senders_by_subject"]},
     "tag_subject": feed.tag_subject_job,
     "effective_lexicon": feed.effective_lexicon_job,
     **{name: getattr(exports, name) for name in [

@@ -105,3 +105,20 @@ def approx_like_quantiles(export_rows: DataFrame, accuracy: int = 10_000) -> Dat
     return (with_likes.groupBy("key_word").agg(F.count(F.lit(1)).alias("posts"), q.alias("_q"))
             .select("key_word", "posts", F.col("_q")[0].cast("int").alias("likes_p50"),
                     F.col("_q")[1].cast("int").alias("likes_p90")))
+
+
+def top_per_group(counts: DataFrame, group: str, item: str, value: str, k: int, buckets: int = 64) -> DataFrame:
+    """Exact top ``k`` items per group by ``value`` (ties by item), with ``rank`` 1..k.
+
+    Items are first spread over ``buckets`` by a hash of the item and ranked
+    within (group, bucket); the global top k of a group is among the bucket
+    winners, so the final ranking sees at most ``buckets * k`` rows per group
+    and no group's whole item list is ever sorted in one task.
+    """
+    from pyspark.sql import Window
+    order = [F.col(value).desc(), F.col(item).asc()]
+    salted = counts.withColumn("_bucket", F.pmod(F.xxhash64(F.col(item)), F.lit(buckets)))
+    local = (salted.withColumn("_r", F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(*order)))
+             .where(F.col("_r") <= k).drop("_r", "_bucket"))
+    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    return ranked.where(F.col("rank") <= k)

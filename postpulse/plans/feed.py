@@ -193,6 +193,36 @@ def hourly_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
+def top_senders_by_subject(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` accounts that sent the most posts per subject, with their share of the subject.
+
+    Shows how far single accounts (such as a bot) move the counts. Posts are
+    those of ``sentiment_counts`` (redeliveries count again); posts without a
+    readable account id are left out. Counting per (subject, account) is
+    pre-aggregated map-side, so one account with a large share of all rows
+    costs no more than any other, and the ranking is a salted two-stage top k.
+    """
+    from ..functions import payloads as P
+    feed = read_feed(spark, tables_dir)
+    parsed = M.with_document(feed, *M.POSITION)
+    doc, obj = F.col("doc"), F.col("is_object")
+    posts = M.extract(parsed, M.POSITION, {
+        "id": F.when(obj, P.integer_field(doc, "id")),
+        "text": F.when(obj, P.text_field(doc, "text")),
+        "user_id": F.when(obj, P.integer_field(doc, "user.id")),
+    }).where(F.col("id").isNotNull() & F.col("text").isNotNull())
+    tagged = tag_subject(posts.withColumn("text", clean_stream(F.col("text"))), "text",
+                         default_rules(spark, tables_dir))
+    records = M.drop_copies(tagged.select(*M.POSITION, "key_word", "user_id"))
+    per_user = (records.where(F.col("user_id").isNotNull())
+                .groupBy("key_word", "user_id").agg(F.count(F.lit(1)).alias("posts")))
+    totals = records.groupBy("key_word").agg(F.count(F.lit(1)).alias("_total"))
+    top = R.top_per_group(per_user, "key_word", "user_id", "posts", k)
+    return (top.join(totals, "key_word")
+            .select("key_word", F.col("rank").cast("int").alias("rank"), "user_id", "posts",
+                    (F.col("posts") / F.col("_total")).alias("share")))
+
+
 def sentence_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagged = tag_subject(stream_cleaned(spark, tables_dir), "text", default_rules(spark, tables_dir))
     scored = _scored_sentences(spark, tables_dir, [*POST_KEY, "key_word"], tagged)

@@ -506,6 +506,24 @@ stream_posts AS (
 SELECT CAST(hour AS TIMESTAMP) AS hour, key_word, sentiment, count(*) AS count FROM m_scored GROUP BY ALL"""
 
 
+TOP_SENDERS_BY_SUBJECT = _with(RECORDS, CORE, r"""
+senders AS (
+  SELECT c.part_no, c.msg_offset, regexp_replace(c.text, '""" + _LINK + r"""', ' ', 'g') AS text,
+    CASE WHEN json_type(r.v, '$.user.id') IN ('UBIGINT', 'BIGINT')
+         THEN TRY_CAST(json_extract_string(r.v, '$.user.id') AS BIGINT) END AS user_id
+  FROM core c JOIN records r ON r.part_no = c.part_no AND r.msg_offset = c.msg_offset
+)""", RULES, _tag_by_position("senders", "tagged")) + r"""
+, counts AS (SELECT key_word, user_id, count(*) AS posts FROM tagged GROUP BY ALL),
+totals AS (SELECT key_word, sum(posts) AS total FROM counts GROUP BY key_word),
+ranked AS (
+  SELECT key_word, user_id, posts,
+         row_number() OVER (PARTITION BY key_word ORDER BY posts DESC, user_id) AS rank
+  FROM counts WHERE user_id IS NOT NULL
+)
+SELECT r.key_word, CAST(r.rank AS INTEGER) AS rank, r.user_id, r.posts, r.posts / t.total AS share
+FROM ranked r JOIN totals t ON t.key_word = r.key_word WHERE r.rank <= 10"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL, for the batch jobs whose result is fixed."""
     return {
@@ -544,6 +562,7 @@ def reference_sql() -> dict[str, str]:
         "profile_disagreements": PROFILE_DISAGREEMENTS,
         "export_validation": EXPORT_VALIDATION,
         "hourly_sentiment_counts": HOURLY_SENTIMENT_COUNTS,
+        "top_senders_by_subject": TOP_SENDERS_BY_SUBJECT,
         # Streaming jobs whose final result equals a batch job's.
         "live_sentiment_counts": SENTIMENT_COUNTS,
         "stream_parse_core": PARSE_CORE_TWEETS,

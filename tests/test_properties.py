@@ -140,3 +140,17 @@ def test_model_export_differs_from_lexicon_export_only_in_class(spark, data_dir)
     per_tweet = learned.groupBy("tweet").agg(F.countDistinct("sentiment").alias("n"), F.min("sentiment"),
                                              F.max("sentiment").alias("hi"))
     assert per_tweet.where((F.col("n") > 1) | (F.col("hi") > 4) | (F.col("min(sentiment)") < 0)).count() == 0
+
+
+def test_top_per_group_is_exact_under_a_hot_item(spark):
+    # One item holds a third of all rows in group "a"; many small items share the rest.
+    rows = [("a", "hot", 3000)] + [("a", f"u{i}", 1 + i % 7) for i in range(3000)] + \
+           [("b", f"u{i}", 10 - i % 10) for i in range(500)]
+    counts = spark.createDataFrame(rows, "g string, item string, n bigint")
+    got = [tuple(r) for r in R.top_per_group(counts, "g", "item", "n", 5, buckets=16)
+           .orderBy("g", "rank").select("g", "rank", "item", "n").collect()]
+    want = []
+    for g in ("a", "b"):
+        mine = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:5]
+        want += [(g, i + 1, r[1], r[2]) for i, r in enumerate(mine)]
+    assert got == want

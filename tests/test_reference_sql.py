@@ -45,6 +45,7 @@ JOBS = {
     "profile_disagreements": feed.profile_disagreements,
     "export_validation": exports.export_validation,
     "hourly_sentiment_counts": feed.hourly_sentiment_counts,
+    "top_senders_by_subject": feed.top_senders_by_subject,
 }
 STREAM_JOBS = {
     "live_sentiment_counts": runs.live_sentiment_counts,
