@@ -45,6 +45,11 @@ def write_feed(folder: str, rows, name: str = "feed_messages.parquet") -> str:
     table = pa.table([list(cols[0]), list(cols[1]), list(cols[2]), ts, list(cols[4])], schema=_ARROW_FEED)
     path = os.path.join(folder, name)
     pq.write_table(table, path)
+    # A file source takes new files in modification-time order; land each file a second after the last.
+    landed = [os.path.getmtime(os.path.join(folder, f)) for f in os.listdir(folder)
+              if f.startswith("feed_messages") and f != name]
+    stamp = max(landed, default=os.path.getmtime(path) - 1) + 1
+    os.utime(path, (stamp, stamp))
     return path
 
 
