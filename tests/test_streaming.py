@@ -171,7 +171,9 @@ def test_hourly_stream_equals_batch_when_lateness_covers_the_delay(spark, data_d
     table = table.take(pc.sort_indices(table, sort_keys=[("log_ts", "ascending")]))
     third = table.num_rows // 3
     for i, (lo, hi) in enumerate([(0, third), (third, 2 * third), (2 * third, table.num_rows)]):
-        pq.write_table(table.slice(lo, hi - lo), os.path.join(folder, f"feed_messages_{i}.parquet"))
+        path = os.path.join(folder, f"feed_messages_{i}.parquet")
+        pq.write_table(table.slice(lo, hi - lo), path)
+        os.utime(path, (1_800_000_000 + i, 1_800_000_000 + i))
     counts = J.hourly_counts_stream(read_feed_stream(spark, folder, 1), default_rules(spark, folder),
                                     scorer_for(spark, folder), lateness="49 hours")
     log = os.path.join(scratch, "log")
