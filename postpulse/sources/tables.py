@@ -102,7 +102,9 @@ def read_feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger
     """The landed feed as a file stream, from its start.
 
     New Parquet files named like the feed table that land in the folder are
-    picked up as new micro-batches. A landed file is often one row group, so
+    picked up as new micro-batches, in the order of their modification times;
+    jobs that keep the first record of an id rely on files landing in log-time
+    order, as a landing process writes them. A landed file is often one row group, so
     each micro-batch is spread over ``spread_partitions`` tasks (default: the
     cluster's cores) before the CPU-heavy parsing; set 0 to keep the file
     splits as they are.
