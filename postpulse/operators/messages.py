@@ -213,22 +213,20 @@ def dedup_by_id(feed: DataFrame) -> DataFrame:
 def redelivered_ids(feed: DataFrame) -> DataFrame:
     """Post ids found in two or more records, with record and payload-variant counts.
 
-    Two phases keep the big shuffle narrow: ids, positions and times are
-    counted first; only the records of repeated ids (a few percent) then carry
-    their payload bytes into the exact count of distinct payloads.
+    Payloads are compared by their SHA-256 digest, which stands for the bytes
+    (equal digests mean equal payloads for all practical purposes), so the one
+    shuffle carries 32 bytes per record instead of the payload itself.
     """
     keep = [*POSITION, "log_ts"]
     posts = parse_engagement(feed, "log_ts", "value", dedup=False)
-    records = drop_copies(posts.select(*keep, "id_str"))
-    repeated = (records.groupBy("id_str")
-                .agg(F.count(F.lit(1)).alias("records"),
-                     F.min("log_ts").alias("first_ts"),
-                     F.max("log_ts").alias("last_ts"))
-                .where(F.col("records") >= 2))
-    payloads = (posts.select("id_str", "value").join(repeated.select("id_str"), "id_str", "left_semi")
-                .groupBy("id_str").agg(F.count_distinct("value").alias("variants")))
-    return (repeated.join(payloads, "id_str")
-            .select("id_str", "records", "variants", "first_ts", "last_ts"))
+    records = drop_copies(posts.select(*keep, "id_str", F.sha2(F.col("value"), 256).alias("digest")))
+    per_id = records.groupBy("id_str").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("digest").alias("variants"),
+        F.min("log_ts").alias("first_ts"),
+        F.max("log_ts").alias("last_ts"),
+    )
+    return per_id.where(F.col("records") >= 2).select("id_str", "records", "variants", "first_ts", "last_ts")
 
 
 def tracked_terms_list(terms: DataFrame, limit: int) -> list[str]:

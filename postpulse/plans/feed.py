@@ -289,10 +289,12 @@ def polarity_from_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lexicon_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lexicon classes against human ratings: counts of each (rating, predicted) pair."""
-    ratings = valid_ratings(read_table(spark, tables_dir, "rated_posts"))
-    cleaned = ratings.withColumn("text", clean_stream(F.col("post_text")))
+    rated = read_table(spark, tables_dir, "rated_posts").where(F.col("rating").between(0, 4))
+    cleaned = rated.select("rating_id", "rating", clean_stream(F.col("post_text")).alias("text"))
     scored = with_message_sentiment(cleaned, "text", scorer_for(spark, tables_dir), ["rating_id"], "predicted")
-    return scored.groupBy("rating", "predicted").agg(F.count(F.lit(1)).alias("ratings"))
+    # Rows equal in rating_id are copies: drop them after scoring, on three narrow columns.
+    one_per_rating = scored.select("rating_id", "rating", "predicted").distinct()
+    return one_per_rating.groupBy("rating", "predicted").agg(F.count(F.lit(1)).alias("ratings"))
 
 
 def valid_ratings(rated: DataFrame) -> DataFrame:
