@@ -42,9 +42,20 @@ def core_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.parse_core(read_feed(spark, tables_dir))
 
 
-def stream_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Core posts with ``text`` cleaned by the stream profile."""
-    return core_posts(spark, tables_dir).withColumn("text", clean_stream(F.col("text")))
+def stream_cleaned(spark: SparkSession, tables_dir: str, dedup: bool = True) -> DataFrame:
+    """Core posts with ``text`` cleaned by the stream profile.
+
+    With ``dedup=False`` stored-twice copies and ``topic`` are kept, so a job
+    whose output is narrow can remove copies on that output instead of on
+    post texts (see :func:`narrow`).
+    """
+    posts = M.parse_core(read_feed(spark, tables_dir), dedup=dedup)
+    return posts.withColumn("text", clean_stream(F.col("text")))
+
+
+def narrow(rows: DataFrame, *cols: str) -> DataFrame:
+    """Remove stored-twice copies on the position and a few output columns, then drop ``topic``."""
+    return M.drop_copies(rows.select(*M.POSITION, *cols)).drop("topic")
 
 
 def score_posts(posts: DataFrame, rules, scorer, key: list[str], text_col: str = "text") -> DataFrame:
@@ -124,14 +135,14 @@ def clean_csv_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tag_subject_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tagged = tag_subject(stream_cleaned(spark, tables_dir), "text", default_rules(spark, tables_dir))
-    return tagged.select("part_no", "msg_offset", "id", "key_word")
+    tagged = tag_subject(stream_cleaned(spark, tables_dir, dedup=False), "text", default_rules(spark, tables_dir))
+    return narrow(tagged, "id", "key_word")
 
 
 def ruleset_subject_tagging(spark: SparkSession, tables_dir: str) -> DataFrame:
     sets = load_rulesets(read_table(spark, tables_dir, "subject_rules"))
-    tagged = tag_all_rulesets(stream_cleaned(spark, tables_dir), "text", sets)
-    return tagged.select("part_no", "msg_offset", "ruleset", "key_word")
+    tagged = tag_all_rulesets(stream_cleaned(spark, tables_dir, dedup=False), "text", sets)
+    return narrow(tagged, "ruleset", "key_word")
 
 
 # ---------------------------------------------------------------- sentences and sentiment
@@ -156,14 +167,14 @@ def sentence_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def longest_sentence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    best = with_longest_sentence(stream_cleaned(spark, tables_dir), "text")
-    return best.select("part_no", "msg_offset", "id", "sentence", "length")
+    best = with_longest_sentence(stream_cleaned(spark, tables_dir, dedup=False), "text")
+    return narrow(best, "id", "sentence", "length")
 
 
 def message_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored = with_message_sentiment(stream_cleaned(spark, tables_dir), "text", scorer_for(spark, tables_dir),
-                                    POST_KEY)
-    return scored.select("part_no", "msg_offset", "id", "sentiment")
+    scored = with_message_sentiment(stream_cleaned(spark, tables_dir, dedup=False), "text",
+                                    scorer_for(spark, tables_dir), M.POSITION)
+    return narrow(scored, "id", "sentiment")
 
 
 def scored_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,24 +235,27 @@ def top_senders_by_subject(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 
 def sentence_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tagged = tag_subject(stream_cleaned(spark, tables_dir), "text", default_rules(spark, tables_dir))
-    scored = _scored_sentences(spark, tables_dir, [*POST_KEY, "key_word"], tagged)
-    return scored.groupBy("key_word", "sentiment").agg(F.count(F.lit(1)).alias("sentences"))
+    tagged = tag_subject(stream_cleaned(spark, tables_dir, dedup=False), "text", default_rules(spark, tables_dir))
+    rows = sentence_rows(tagged, "text", [*M.POSITION, "key_word"])
+    scored = scorer_for(spark, tables_dir).add_class(rows, "sentence", "sentiment", [*M.POSITION, "pos"])
+    one_each = narrow(scored, "pos", "key_word", "sentiment")
+    return one_each.groupBy("key_word", "sentiment").agg(F.count(F.lit(1)).alias("sentences"))
 
 
 def ruleset_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts under every ruleset in one pass: each post is scored once, then fanned out per ruleset."""
     sets = load_rulesets(read_table(spark, tables_dir, "subject_rules"))
-    scored = with_message_sentiment(stream_cleaned(spark, tables_dir), "text", scorer_for(spark, tables_dir),
-                                    POST_KEY)
-    tagged = tag_all_rulesets(scored, "text", sets)
+    scored = with_message_sentiment(stream_cleaned(spark, tables_dir, dedup=False), "text",
+                                    scorer_for(spark, tables_dir), M.POSITION)
+    tagged = narrow(tag_all_rulesets(scored, "text", sets), "ruleset", "key_word", "sentiment")
     return R.count_by_subject_and_class(tagged, "ruleset").select("ruleset", "key_word", "sentiment", "count")
 
 
 def empty_after_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tagged = tag_subject(stream_cleaned(spark, tables_dir), "text", default_rules(spark, tables_dir))
-    empty = F.size(split_sentences(F.col("text"))) == 0
-    return tagged.groupBy("key_word").agg(F.count(F.lit(1)).alias("posts"), F.count_if(empty).alias("empty_posts"))
+    tagged = tag_subject(stream_cleaned(spark, tables_dir, dedup=False), "text", default_rules(spark, tables_dir))
+    flagged = narrow(tagged.withColumn("empty", F.size(split_sentences(F.col("text"))) == 0), "key_word", "empty")
+    return flagged.groupBy("key_word").agg(F.count(F.lit(1)).alias("posts"),
+                                           F.count_if(F.col("empty")).alias("empty_posts"))
 
 
 def profile_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
