@@ -174,7 +174,8 @@ def parse_engagement(feed: DataFrame, *extra: str, dedup: bool = True) -> DataFr
 def parse_core_and_engagement(feed: DataFrame, dedup: bool = True) -> DataFrame:
     """Records that are both a core post and an engagement post, parsed once.
 
-    Columns: ``part_no, msg_offset, id, id_str, text``.
+    Columns: ``part_no, msg_offset, id, id_str, text`` (and ``topic`` with
+    ``dedup=False``, which keeps stored-twice copies).
     """
     parsed = with_document(feed, *POSITION)
     doc, obj = F.col("doc"), F.col("is_object")
@@ -183,9 +184,9 @@ def parse_core_and_engagement(feed: DataFrame, dedup: bool = True) -> DataFrame:
         "id_str": F.when(obj, P.text_field(doc, "id_str")),
         "text": F.when(obj, P.text_field(doc, "text")),
     }).where(F.col("id").isNotNull() & F.col("id_str").isNotNull() & F.col("text").isNotNull())
-    if dedup:
-        posts = drop_copies(posts)
-    return posts.drop("topic")
+    if not dedup:
+        return posts
+    return drop_copies(posts).drop("topic")
 
 
 def first_per_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:

@@ -118,9 +118,9 @@ def redelivered_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tracked_term_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    posts = core_posts(spark, tables_dir)
+    posts = M.parse_core(read_feed(spark, tables_dir), dedup=False)
     terms = read_table(spark, tables_dir, "tracked_terms")
-    return M.mentions_tracked_term(posts, "text", terms, POST_KEY).select("part_no", "msg_offset", "id")
+    return narrow(M.mentions_tracked_term(posts, "text", terms, M.POSITION), "id")
 
 
 # ---------------------------------------------------------------- cleaning and tagging
@@ -268,15 +268,14 @@ def profile_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = read_feed(spark, tables_dir)
     rules = default_rules(spark, tables_dir)
     scorer = scorer_for(spark, tables_dir)
-    both = M.parse_core_and_engagement(feed)
+    both = M.parse_core_and_engagement(feed, dedup=False)
     stream_side = both.withColumn("s_text", clean_stream(F.col("text"))).withColumn("c_text", clean_csv(F.col("text")))
-    s = score_posts(stream_side, rules, scorer, POST_KEY, "s_text").withColumnsRenamed(
+    s = score_posts(stream_side, rules, scorer, M.POSITION, "s_text").withColumnsRenamed(
         {"key_word": "stream_key_word", "sentiment": "stream_sentiment"})
-    c = score_posts(s, rules, scorer, POST_KEY, "c_text").withColumnsRenamed(
+    c = score_posts(s, rules, scorer, M.POSITION, "c_text").withColumnsRenamed(
         {"key_word": "csv_key_word", "sentiment": "csv_sentiment"})
     differ = (F.col("stream_key_word") != F.col("csv_key_word")) | (F.col("stream_sentiment") != F.col("csv_sentiment"))
-    return c.where(differ).select("part_no", "msg_offset", "id_str", "stream_key_word", "csv_key_word",
-                                  "stream_sentiment", "csv_sentiment")
+    return narrow(c.where(differ), "id_str", "stream_key_word", "csv_key_word", "stream_sentiment", "csv_sentiment")
 
 
 # ---------------------------------------------------------------- counts and reports
