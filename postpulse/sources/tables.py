@@ -109,10 +109,14 @@ def read_feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger
     cluster's cores) before the CPU-heavy parsing; set 0 to keep the file
     splits as they are.
     """
-    reader = (spark.readStream.schema(FEED_SCHEMA)
-              .option("pathGlobFilter", FEED_FILES))
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(tables_dir)
+    folder = table_path(tables_dir, "feed_messages")
+    if os.path.isdir(folder):
+        # The feed was written by Spark as a folder of part files: stream that folder.
+        stream = reader.parquet(folder)
+    else:
+        stream = reader.option("pathGlobFilter", FEED_FILES).parquet(tables_dir)
     n = spark.sparkContext.defaultParallelism if spread_partitions is None else spread_partitions
     return stream.repartition(n) if n else stream

@@ -182,3 +182,14 @@ def test_hourly_stream_equals_batch_when_lateness_covers_the_delay(spark, data_d
     want = hourly_sentiment_counts(spark, folder).where("hour IS NOT NULL")
     cols = ["hour", "key_word", "sentiment", "count"]
     assert as_counter(got, cols) == as_counter(want, cols)
+
+
+def test_feed_written_as_a_folder_streams_too(spark, data_dir, scratch):
+    folder = os.path.join(scratch, "tables")
+    for name in ("subject_rules", "lexicon_terms"):
+        copy_table(os.path.join(data_dir, "sf0.001"), folder, name)
+    feed_df = spark.read.parquet(os.path.join(data_dir, "sf0.001", "feed_messages.parquet"))
+    feed_df.repartition(3).write.parquet(os.path.join(folder, "feed_messages.parquet"))
+    got = runs.live_sentiment_counts(spark, folder)
+    want = feed.sentiment_counts(spark, folder)
+    assert as_counter(got, ["key_word", "sentiment", "count"]) == as_counter(want, ["key_word", "sentiment", "count"])
