@@ -245,7 +245,7 @@ SELECT kind, count(*) AS records FROM (
 ) GROUP BY kind"""
 
 QUARANTINE_BAD_MESSAGES = _with(RECORDS, CORE) + r"""
-SELECT part_no, msg_offset, log_ts, v AS value, CASE
+SELECT part_no, msg_offset, CAST(log_ts AS TIMESTAMP) AS log_ts, v AS value, CASE
     WHEN v IS NULL THEN 'null_value'
     WHEN NOT is_json THEN 'invalid_json'
     WHEN NOT is_object THEN 'not_object'
@@ -259,7 +259,7 @@ DEDUP_BY_ID = _with(RECORDS, ENGAGEMENT, CSV_POSTS) + (
 
 REDELIVERED_IDS = _with(RECORDS, ENGAGEMENT) + r"""
 SELECT id_str, count(*) AS records, count(DISTINCT value) AS variants,
-       min(log_ts) AS first_ts, max(log_ts) AS last_ts
+       CAST(min(log_ts) AS TIMESTAMP) AS first_ts, CAST(max(log_ts) AS TIMESTAMP) AS last_ts
 FROM engagement GROUP BY id_str HAVING count(*) >= 2"""
 
 TRACKED_TERM_FILTER = _with(RECORDS, CORE) + r"""
@@ -395,7 +395,8 @@ SELECT rating, sentiment AS predicted, count(*) AS ratings FROM m_scored GROUP B
 PAYLOAD_DECODE = "SELECT topic, part_no, msg_offset, decode(value) AS value FROM feed_messages"
 
 DEDUP_BY_POSITION = r"""
-SELECT DISTINCT ON (topic, part_no, msg_offset) topic, part_no, msg_offset, log_ts, value FROM feed_messages"""
+SELECT DISTINCT ON (topic, part_no, msg_offset) topic, part_no, msg_offset, CAST(log_ts AS TIMESTAMP) AS log_ts, value
+FROM feed_messages"""
 
 _ALL_RULESETS = r"""
 ruleset_hits AS (
