@@ -200,3 +200,22 @@ def test_count_update_encoding(spark):
     df = spark.createDataFrame([("Quorvel", 1, 5)], "key_word string, sentiment int, count bigint")
     enc = df.select(R.encode_count_update(F.col("key_word"), F.col("sentiment"), F.col("count")))
     assert enc.first()[0] == "Quorvel,1,5"
+
+
+def test_large_rulesets_take_the_automaton_path_with_the_same_labels(spark, data_dir):
+    import os
+    from postpulse.plans.feed import stream_cleaned
+    posts = stream_cleaned(spark, os.path.join(data_dir, "sf0.001"))
+    for name, rules in load_rulesets(rules_df(spark)).items():
+        both = posts.select(rules.label(F.col("text")).alias("case"),
+                            rules.label(F.col("text"), case_limit=0).alias("automaton"))
+        assert both.where(~F.col("case").eqNullSafe(F.col("automaton"))).count() == 0, name
+    # Many rules, a term that is a prefix of another, a repeated term and a blank term (made up for the test).
+    many = [("big", i + 1, f"zz{i:05d}", f"L{i}") for i in range(500)] + [
+        ("big", 600, "quor", "Prefix"), ("big", 601, "quorvel", "Full"), ("big", 602, "quor", "Later"),
+        ("big", 700, None, "None")]
+    rules = load_rulesets(spark.createDataFrame(many, "ruleset string, priority int, term string, label string"))["big"]
+    texts = spark.createDataFrame([("QUORVEL wins",), ("zz00042 and zz00007",), ("nothing",), (None,)], "text string")
+    got = [r[0] for r in texts.select(rules.label(F.col("text"), case_limit=0)).collect()]
+    want = [r[0] for r in texts.select(rules.label(F.col("text"))).collect()]
+    assert got == want == ["Prefix", "L7", "None", "None"]
