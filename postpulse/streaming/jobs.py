@@ -38,6 +38,9 @@ from .state import first_records
 POSITION = M.POSITION
 ORDER = M.DELIVERY_ORDER
 
+# Changed count groups printed per micro-batch: groups are labels x 5 classes, far fewer than this.
+PRINT_ROWS = 10_000
+
 
 # ---------------------------------------------------------------- stream transforms
 
@@ -165,7 +168,7 @@ def start_update_log(counts: DataFrame, log_dir: str, checkpoint: str, trigger:
         batch.write.mode("overwrite").parquet(path)
         written = batch.sparkSession.read.parquet(path)
         if print_updates:
-            written.show(truncate=False)
+            written.show(PRINT_ROWS, truncate=False)
         if publish is not None:
             publish(written, batch_id)
 
@@ -175,7 +178,8 @@ def start_update_log(counts: DataFrame, log_dir: str, checkpoint: str, trigger:
 
 def start_console(counts: DataFrame, checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Print changed groups with their cumulative counts each micro-batch, untruncated."""
-    w = counts.writeStream.outputMode("update").format("console").option("truncate", "false")
+    w = (counts.writeStream.outputMode("update").format("console").option("truncate", "false")
+         .option("numRows", PRINT_ROWS))
     if checkpoint:
         w = w.option("checkpointLocation", checkpoint)
     if trigger:
