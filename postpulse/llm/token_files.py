@@ -22,12 +22,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from postpulse.llm.tokens import default_tokenizer, read_model, word_memory
+from postpulse.llm.tokens import default_tokenizer, list_edges, read_model, word_memory
 from postpulse.llm.words import filled, pack, slices, unpack
 from postpulse.storage import run_folder
 
@@ -126,7 +125,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
             ends = np.cumsum(counts)
             ids = np.insert(ids, ends, end_id)
             doc = batch.column("doc_id")
-            sheet = pack(doc=filled(doc), known=doc.is_valid(), count=counts + 1)
+            sheet = pack(doc=filled(doc), known=filled(doc.is_valid().cast(pa.int8())), count=counts + 1)
             row = [part, number, len(ids), sheet, pack(id=ids.astype(np.int32))]
             yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["part", "number", "n_ids", "sheet", "ids"])
 
@@ -169,40 +168,47 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     starts.select("part", "number", (F.col("before") + F.col("within")).alias("start")).write.parquet(f"{path}/starts")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of ``doc_id``, ``start`` (the number of ids of all documents before) and ``ids``, decoded block by block."""
-    blocks = spark.read.parquet(f"{path}/blocks").join(F.broadcast(spark.read.parquet(f"{path}/starts")), ["part", "number"])
-    coder = spark.sparkContext.broadcast(load_coder(spark, path) if not spark.read.parquet(f"{path}/symbols").isEmpty() else None)
+def decoded_blocks(batches: Iterator[pa.RecordBatch], coder: Coder) -> Iterator[pa.RecordBatch]:
+    """Batches of ``doc_id``, ``start`` and ``ids``, one for each block."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            states = np.frombuffer(row["states"], np.uint64).reshape(-1, LANES)
+            ids = coder.decode(np.frombuffer(row["code"], np.uint32), states, np.frombuffer(row["places"], np.int64), row["n_ids"]).astype(np.int32)
+            if zlib.crc32(ids.astype("<u4").tobytes()) != row["crc"]:
+                raise ValueError(f"block {row['part']}/{row['number']} is damaged")
+            sheet = unpack(row["sheet"])
+            edges = np.concatenate([[0], np.cumsum(sheet["count"])])
+            lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids))
+            doc = pa.array(sheet["doc"], mask=sheet["known"] == 0)
+            yield pa.RecordBatch.from_arrays([doc, pa.array(row["start"] + edges[:-1]), lists], ["doc_id", "start", "ids"])
 
-    def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids = coder.value.decode(
-                    np.frombuffer(row["code"], np.uint32), np.frombuffer(row["states"], np.uint64).reshape(-1, LANES), np.frombuffer(row["places"], np.int64), row["n_ids"]
-                ).astype(np.int32)
-                if zlib.crc32(ids.astype("<u4").tobytes()) != row["crc"]:
-                    raise ValueError(f"block {row['part']}/{row['number']} is damaged")
-                sheet = unpack(row["sheet"])
-                edges = np.concatenate([[0], np.cumsum(sheet["count"])])
-                lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids))
-                doc = pc.if_else(sheet["known"], pa.array(sheet["doc"]), None)
-                yield pa.RecordBatch.from_arrays([doc, pa.array(row["start"] + edges[:-1]), lists], ["doc_id", "start", "ids"])
 
-    return blocks.mapInArrow(to_ids, "doc_id long, start long, ids array<int>")
+def open_token_files(spark: SparkSession, path: str) -> tuple[DataFrame, Broadcast]:
+    """The blocks of a folder with their starts, and the coder."""
+    blocks = spark.read.parquet(f"{path}/blocks").join(spark.read.parquet(f"{path}/starts"), ["part", "number"])
+    empty = spark.read.parquet(f"{path}/symbols").isEmpty()
+    return blocks, spark.sparkContext.broadcast(None if empty else load_coder(spark, path))
 
 
-@F.arrow_udf(LongType())
-def ids_crc32(lists: pa.Array) -> pa.Array:
-    """The unsigned CRC-32 of ids as little-endian unsigned 32-bit integers."""
-    ids = filled(lists.flatten()).astype("<u4")
-    edges = np.concatenate([[0], np.cumsum(filled(pc.list_value_length(lists)))])
-    return pa.array([zlib.crc32(ids[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.int64())
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of ``doc_id``, ``start`` (the number of ids of all documents before) and ``ids``, decoded block by block."""
+    blocks, coder = open_token_files(spark, path)
+    return blocks.mapInArrow(lambda batches: decoded_blocks(batches, coder.value), "doc_id long, start long, ids array<int>")
 
 
 def token_file_report(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Write all texts as token files, read them back, and report each document's place, length and checksum."""
+    """Write all texts as token files, read them back, and report each document's place, length and checksum.
+
+    ``ids_crc32`` is the unsigned CRC-32 of the ids as little-endian unsigned 32-bit integers.
+    """
     path = run_folder(docs.sparkSession, "token-files")
     write_token_files(docs, path, tokenizer)
-    return read_token_files(docs.sparkSession, path).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), ids_crc32("ids").alias("ids_crc32")
-    )
+    blocks, coder = open_token_files(docs.sparkSession, path)
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in decoded_blocks(batches, coder.value):
+            edges, ids = list_edges(batch.column("ids")), batch.column("ids").flatten().to_numpy().astype("<u4")
+            sums = [zlib.crc32(ids[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("start"), pa.array(np.diff(edges)), pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+    return blocks.mapInArrow(report, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -29,7 +29,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from postpulse.llm.words import BYTE_KEYS, SPACE, filled, mix, pack, run_hashes, slices, text_bytes, unpack
 
@@ -60,6 +59,12 @@ def read_model(path: str) -> str:
         return file.read()
 
 
+def surely_letter(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether the character before each end is certainly not white space of any kind."""
+    last, second, third = (data[np.maximum(ends - k, 0)] for k in (1, 2, 3))
+    return ~SPACE[last] & ~((last >= 128) & ((second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3))))
+
+
 def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The pieces that can be encoded alone, in order, and how many each text has.
 
@@ -70,9 +75,7 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, offsets = text_bytes(texts)
     if not len(data):
         return pa.array([], pa.binary()), np.zeros(len(texts), np.int64)
-    back = [np.concatenate([np.full(k, 32, np.uint8), data[:-k]])[: len(data)] for k in (1, 2, 3)]
-    wide_space = (back[0] >= 128) & ((back[1] == 0xC2) | ((back[2] >= 0xE1) & (back[2] <= 0xE3)))
-    cut = SPACE[data] & ~SPACE[back[0]] & ~wide_space
+    cut = SPACE[data] & np.append(False, surely_letter(data, np.arange(1, len(data))))
     cut[offsets[:-1][offsets[:-1] < len(data)]] = True
     starts = np.flatnonzero(cut)
     edges = np.append(starts, len(data))
@@ -81,28 +84,44 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def encode_each(model: str, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """How many ids each word has, and all ids in order."""
-    tokenizer, lengths, ids = load_tokenizer(model), [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
-    for start in range(0, len(words), 20_000):
-        found = [x.ids for x in tokenizer.encode_batch(words.slice(start, 20_000).cast(pa.large_string()).to_pylist(), add_special_tokens=False)]
-        lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
-        ids.append(np.fromiter((i for x in found for i in x), np.int32, int(lengths[-1].sum())))
-    return np.concatenate(lengths), np.concatenate(ids)
+    """How many ids each word has, and all ids in order.
 
-
-def take_runs(lengths: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    The library takes longer for many short texts than for few longer ones, so
+    words that start with white space and end without are encoded in rows of
+    about a thousand bytes and told apart by the lengths of the ids' pieces.
+    """
+    data, offsets = text_bytes(words)
+    if not len(words):
+        return np.zeros(0, np.int64), np.zeros(0, np.int32)
+    starts, ends = offsets[:-1], offsets[1:]
+    joins = SPACE[data[starts]] & surely_letter(data, ends)
+    alone = ~(joins & np.append(True, joins[:-1]))
+    row = ends // 1000 + np.cumsum(alone) * (len(data) // 1000 + 2)
+    edges = np.append(starts[np.append(True, row[1:] != row[:-1])], len(data))
+    content, tokenizer, ids = data.tobytes(), load_tokenizer(model), [np.zeros(0, np.int32)]
+    for k in range(0, len(edges) - 1, 1000):
+        cuts = edges[k : k + 1001].tolist()
+        for found in tokenizer.encode_batch_fast([content[a:b].decode() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], add_special_tokens=False):
+            ids.append(np.array(found.ids, np.int32))
+    ids = np.concatenate(ids)
+    reached = np.cumsum(piece_lengths(model)[ids])
+    return np.bincount(np.searchsorted(ends, reached), minlength=len(words)), ids
+
+
+def take_runs(lengths: np.ndarray, values: np.ndarray, wanted: np.ndarray, at_once: int = 1 << 19) -> tuple[np.ndarray, np.ndarray]:
     """Runs of ``values`` in the order of ``wanted``: their lengths, and their values one after the other."""
-    starts = np.cumsum(lengths) - lengths
-    out = lengths[wanted]
-    place = np.arange(int(out.sum())) - np.repeat(np.cumsum(out) - out, out)
-    return out, values[np.repeat(starts[wanted], out) + place]
+    starts, out, taken = np.cumsum(lengths) - lengths, lengths[wanted], [values[:0]]
+    for k in range(0, len(wanted), at_once):
+        n = out[k : k + at_once]
+        taken.append(values[np.arange(int(n.sum())) + np.repeat(starts[wanted[k : k + at_once]] - (np.cumsum(n) - n), n)])
+    return out, np.concatenate(taken)
 
 
 class WordMemory:
     """Encodes texts within a task; a word is encoded once as long as it is remembered."""
 
     #: Above this many words only those of the texts at hand are kept.
-    LIMIT = 2_000_000
+    LIMIT = 1_000_000
 
     def __init__(self, model: str) -> None:
         self.model = model
@@ -159,13 +178,13 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
             letters, edges = text_bytes(words)
             group = mix(run_hashes(letters, edges[:-1], BYTE_KEYS)) % np.uint64(groups) if len(words) else np.zeros(0)
             block = part << 32 | number
-            sheet = pack(doc=filled(batch.column("doc_id")), known=batch.column("doc_id").is_valid(), count=counts)
+            sheet = pack(doc=filled(batch.column("doc_id")), known=filled(batch.column("doc_id").is_valid().cast(pa.int8())), count=counts)
             rows = [(-1 - block, block, sheet, pack(code=rank[codes]))]
             by_group = np.argsort(group, kind="stable")
             edges = np.searchsorted(group[by_group], np.arange(groups + 1))
             for k in np.flatnonzero(np.diff(edges)):
                 at = np.sort(by_group[edges[k] : edges[k + 1]]).astype(np.int32)
-                rows.append((int(k), block, pack(at=at), pack(word=words.take(pa.array(at)))))
+                rows.append((int(k), block, pack(gap=np.diff(at, prepend=np.int32(0))), pack(word=words.take(pa.array(at)))))
             for row in rows:
                 yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["meets", "block", "head", "body"])
 
@@ -181,7 +200,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
             n, values = take_runs(lengths, ids, codes[start : start + len(body)])
             out.append((n, values))
             start += len(body)
-        heads = [pack(at=unpack(x)["at"], n=n.astype(np.int32)) for x, (n, _) in zip(table.column("head").to_pylist(), out, strict=True)]
+        heads = [pack(gap=unpack(x)["gap"], n=n.astype(np.int32)) for x, (n, _) in zip(table.column("head").to_pylist(), out, strict=True)]
         return pa.table({"block": table.column("block"), "head": pa.array(heads, pa.binary()), "body": pa.array([pack(id=v) for _, v in out], pa.binary())})
 
     def to_ids(table: pa.Table) -> pa.Table:
@@ -191,7 +210,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
             if "count" in head:
                 sheet, codes = head, body["code"]
             else:
-                parts.append((head["at"], head["n"], body["id"]))
+                parts.append((np.cumsum(head["gap"]), head["n"], body["id"]))
         lengths, ids = np.zeros(0, np.int64), np.zeros(0, np.int32)
         if parts:
             at = np.concatenate([x[0] for x in parts])
@@ -202,7 +221,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         n, values = take_runs(lengths, ids, codes)
         ends = np.concatenate([[0], np.cumsum(n)])[np.concatenate([[0], np.cumsum(sheet["count"])])]
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
-        doc = pc.if_else(sheet["known"], pa.array(sheet["doc"]), None)
+        doc = pa.array(sheet["doc"], mask=sheet["known"] == 0)
         return pa.table({"doc_id": doc, "ids": lists})
 
     blocks = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(to_numbers, "meets long, block long, head binary, body binary")
@@ -226,6 +245,32 @@ def piece_table(model: str) -> pa.Array:
     return pa.array(table, pa.large_binary())
 
 
+@lru_cache(maxsize=2)
+def piece_lengths(model: str) -> np.ndarray:
+    return pc.binary_length(piece_table(model)).to_numpy()
+
+
+def decoded_batches(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
+    """Add the text ``decoded`` to batches of ``doc_id`` and ``ids``."""
+    pieces = piece_table(model)
+    for batch in batches:
+        lists = batch.column("ids")
+        ids, edges = lists.flatten(), list_edges(lists)
+        ids = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(pieces))), ids, None)
+        letters, offsets = text_bytes(pieces.take(ids))
+        texts = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(offsets[edges]), pa.py_buffer(letters)])
+        try:
+            texts = texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            texts = pa.array([x.decode("utf-8", "replace") for x in texts.to_pylist()], pa.string())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, texts], ["doc_id", "ids", "decoded"])
+
+
+def list_edges(lists: pa.Array) -> np.ndarray:
+    """Where each list starts among all values, and the end."""
+    return np.concatenate([[0], np.cumsum(filled(pc.list_value_length(lists)))])
+
+
 def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Add ``decoded`` to rows of ``doc_id`` and ``ids``: the text that the ids stand for.
 
@@ -236,36 +281,23 @@ def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """
     model = encoded.sparkSession.sparkContext.broadcast(read_model(tokenizer or default_tokenizer()))
 
-    def to_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = piece_table(model.value)
-        for batch in batches:
-            lists = batch.column("ids")
-            ids, edges = lists.flatten(), np.concatenate([[0], np.cumsum(filled(pc.list_value_length(lists)))])
-            ids = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(pieces))), ids, None)
-            letters, offsets = text_bytes(pieces.take(ids))
-            texts = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(offsets[edges]), pa.py_buffer(letters)])
-            try:
-                texts = texts.cast(pa.string())
-            except pa.ArrowInvalid:
-                texts = pa.array([x.decode("utf-8", "replace") for x in texts.to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, texts], ["doc_id", "ids", "decoded"])
+    return encoded.select("doc_id", "ids").mapInArrow(lambda batches: decoded_batches(batches, model.value), "doc_id long, ids array<int>, decoded string")
 
-    return encoded.select("doc_id", "ids").mapInArrow(to_text, "doc_id long, ids array<int>, decoded string")
 
+def token_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Encode and decode every text and report the number of ids and SHA-256 digests.
 
-@F.arrow_udf(StringType())
-def ids_sha256(lists: pa.Array) -> pa.Array:
-    """The SHA-256 of ids as little-endian unsigned 32-bit integers, in lower-case hex."""
-    ids = filled(lists.flatten()).astype("<u4")
-    edges = np.concatenate([[0], np.cumsum(filled(pc.list_value_length(lists)))])
-    return pa.array([hashlib.sha256(ids[a:b]).hexdigest() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.string())
+    ``ids_sha256`` is that of the ids as little-endian unsigned 32-bit integers,
+    ``decoded_sha256`` that of the decoded text in UTF-8, both in lower-case hex.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(read_model(tokenizer or default_tokenizer()))
 
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        small = (batch.slice(k, 500) for batch in batches for k in range(0, batch.num_rows, 500))
+        for batch in decoded_batches(small, model.value):
+            edges, ids = list_edges(batch.column("ids")), filled(batch.column("ids").flatten()).astype("<u4")
+            shas = [hashlib.sha256(ids[a:b]).hexdigest() for a, b in zip(edges[:-1], edges[1:], strict=True)]
+            texts = [hashlib.sha256(x.encode()).hexdigest() for x in batch.column("decoded").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(edges)), pa.array(shas), pa.array(texts)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-def token_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Encode and decode every text and report ``n_tokens`` and digests of its ids and of the decoded text."""
-    return decode(encode(docs, tokenizer), tokenizer).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    return encode(docs, tokenizer).mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -7,6 +7,7 @@ a whole column at once, without a loop over texts.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -113,35 +114,38 @@ def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
 
 
 def pack(**columns: np.ndarray | pa.Array) -> bytes:
-    """Equally long columns as compressed bytes; 64-bit and 32-bit numbers are stored byte plane by byte plane."""
-    arrays, names = [], []
+    """Named columns as compressed bytes: numbers byte plane by byte plane, binary values as lengths and content."""
+    parts = []
     for name, column in columns.items():
-        if isinstance(column, np.ndarray) and column.dtype.itemsize > 1:
-            planes = np.ascontiguousarray(column.view(np.uint8).reshape(-1, column.dtype.itemsize).T)
-            for k, plane in enumerate(planes):
-                arrays.append(pa.array(plane))
-                names.append(f"{name}.{column.dtype.str[1:]}.{k}")
+        if isinstance(column, pa.Array):
+            content, offsets = text_bytes(column)
+            parts += [(name, "lengths", len(column), planes(np.diff(offsets).astype(np.uint32))), (name, "content", len(content), squeeze(content))]
         else:
-            arrays.append(pa.array(column))
-            names.append(name)
-    batch = pa.RecordBatch.from_arrays(arrays, names)
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)) as out:
-        out.write_batch(batch)
-    return sink.getvalue().to_pybytes()
+            parts.append((name, column.dtype.str, len(column), planes(column)))
+    return pickle.dumps(parts)
 
 
 def unpack(packed: bytes) -> dict[str, np.ndarray | pa.Array]:
     """The columns given to ``pack``."""
-    batch = pa.ipc.open_stream(packed).read_next_batch()
     columns: dict[str, np.ndarray | pa.Array] = {}
-    planes: dict[tuple[str, str], list[np.ndarray]] = {}
-    for name, column in zip(batch.schema.names, batch.columns, strict=True):
-        parts = name.split(".")
-        if len(parts) == 3:
-            planes.setdefault((parts[0], parts[1]), []).append(column.to_numpy())
+    for name, kind, size, data in pickle.loads(packed):
+        if kind == "content":
+            offsets = np.concatenate([[0], np.cumsum(columns[name], dtype=np.int64)])
+            columns[name] = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(expand(data, size))])
         else:
-            columns[name] = column
-    for (name, kind), found in planes.items():
-        columns[name] = np.ascontiguousarray(np.stack(found, 1)).view(np.dtype(kind)).ravel()
+            dtype = np.dtype(np.uint32 if kind == "lengths" else kind)
+            columns[name] = np.ascontiguousarray(np.stack([np.frombuffer(expand(x, size), np.uint8) for x in data], 1)).view(dtype).ravel()
     return columns
+
+
+def planes(column: np.ndarray) -> list[bytes]:
+    """The first bytes of all numbers, then the second bytes, and so on, each compressed."""
+    return [squeeze(np.ascontiguousarray(x)) for x in np.ascontiguousarray(column).view(np.uint8).reshape(len(column), column.dtype.itemsize).T]
+
+
+def squeeze(content: np.ndarray) -> bytes:
+    return pa.compress(pa.py_buffer(content), "zstd", asbytes=True) if len(content) else b""
+
+
+def expand(data: bytes, size: int) -> bytes:
+    return pa.decompress(data, size, "zstd", asbytes=True) if size else b""
