@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from postpulse.llm.words import pack, slices, unpack
+from postpulse.llm.words import give_back_memory, pack, slices, unpack
 
 #: Bytes of text whose keys are compared before the shuffle.
 BLOCK_BYTES = 16 << 20
@@ -91,6 +91,7 @@ def find_repeats(docs: DataFrame, make: Callable[[pa.RecordBatch], tuple[np.ndar
         sheet = next(unpack(x) for x in table.column("sheet").to_pylist() if x is not None)
         bodies = [unpack(x) for x in table.column("body").to_pylist()]
         ids, place = (np.concatenate([x[name] for x in bodies]) for name in ("doc", "place"))
+        give_back_memory()
         order = np.lexsort((place, ids))
         ids, place = ids[order], place[order]
         fresh = np.append(True, (ids[1:] != ids[:-1]) | (place[1:] != place[:-1]))[: len(ids)]

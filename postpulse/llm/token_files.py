@@ -27,15 +27,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.tokens import default_tokenizer, list_edges, read_model, word_memory
-from postpulse.llm.words import filled, pack, slices, unpack
+from postpulse.llm.words import filled, give_back_memory, pack, slices, unpack
 from postpulse.storage import run_folder
 
 LANES = 1024
 STRIDE = 256
 LOW = np.uint64(1 << 31)
 WORD = np.uint64(32)
-#: Bytes of text whose ids make a block.
-BLOCK_BYTES = 5 << 19
+#: Ids in a block, and bytes of text that are encoded at once.
+BLOCK_IDS = 1 << 20
+TEXT_BYTES = 16 << 20
 
 
 def scale_counts(counts: np.ndarray) -> tuple[np.ndarray, int]:
@@ -120,14 +121,21 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
         from pyspark import TaskContext
 
         part, memory = TaskContext.get().partitionId(), word_memory(model.value)
-        for number, batch in enumerate(slices(batches, "text", BLOCK_BYTES)):
+        number = 0
+        for batch in slices(batches, "text", TEXT_BYTES):
             counts, ids = memory.encode(batch.column("text"))
-            ends = np.cumsum(counts)
-            ids = np.insert(ids, ends, end_id)
-            doc = batch.column("doc_id")
-            sheet = pack(doc=filled(doc), known=filled(doc.is_valid().cast(pa.int8())), count=counts + 1)
-            row = [part, number, len(ids), sheet, pack(id=ids.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["part", "number", "n_ids", "sheet", "ids"])
+            ids = np.insert(ids, np.cumsum(counts), end_id).astype(np.int32)
+            counts += 1
+            ends, column = np.concatenate([[0], np.cumsum(counts)]), batch.column("doc_id")
+            doc, known, start = filled(column), filled(column.is_valid().cast(pa.int8())), 0
+            while start < len(doc):
+                stop = max(start + 1, int(np.searchsorted(ends, ends[start] + BLOCK_IDS, "right")) - 1)
+                sheet = pack(doc=doc[start:stop], known=known[start:stop], count=counts[start:stop])
+                block = ids[ends[start] : ends[stop]]
+                row = [part, number, len(block), sheet, pack(id=block)]
+                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["part", "number", "n_ids", "sheet", "ids"])
+                start, number = stop, number + 1
+            give_back_memory()
 
     def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)

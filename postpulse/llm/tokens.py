@@ -30,10 +30,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.words import BYTE_KEYS, SPACE, filled, mix, pack, run_hashes, slices, text_bytes, unpack
+from postpulse.llm.words import BYTE_KEYS, SPACE, filled, give_back_memory, mix, pack, run_hashes, slices, text_bytes, unpack
 
 #: Bytes of text that share one word list.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 32 << 20
 
 
 def default_tokenizer() -> str:
@@ -134,14 +134,16 @@ class WordMemory:
         coded = pieces.dictionary_encode()
         at = pc.index_in(coded.dictionary, value_set=self.words)
         new = coded.dictionary.filter(at.is_null())
-        if len(self.words) + len(new) > self.LIMIT:
+        forgot = len(self.words) + len(new) > self.LIMIT
+        if forgot:
             known = at.drop_null().to_numpy()
             self.lengths, self.ids = take_runs(self.lengths, self.ids, known)
             self.words = self.words.take(pa.array(known))
         lengths, ids = encode_each(self.model, new)
+        at = pc.index_in(coded.dictionary, value_set=self.words).to_numpy(zero_copy_only=False) if forgot else at.to_numpy(zero_copy_only=False)
+        at = np.where(np.isnan(at), len(self.words) + np.cumsum(np.isnan(at)) - 1, at).astype(np.int64)
         self.words = pa.concat_arrays([self.words, new.cast(pa.large_binary())])
         self.lengths, self.ids = np.concatenate([self.lengths, lengths]), np.concatenate([self.ids, ids])
-        at = pc.index_in(coded.dictionary, value_set=self.words).to_numpy()
         n, values = take_runs(self.lengths, self.ids, at[coded.indices.to_numpy()])
         ends = np.concatenate([[0], np.cumsum(n)])[np.concatenate([[0], np.cumsum(counts)])]
         return np.diff(ends), values
@@ -200,6 +202,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
             n, values = take_runs(lengths, ids, codes[start : start + len(body)])
             out.append((n, values))
             start += len(body)
+        give_back_memory()
         heads = [pack(gap=unpack(x)["gap"], n=n.astype(np.int32)) for x, (n, _) in zip(table.column("head").to_pylist(), out, strict=True)]
         return pa.table({"block": table.column("block"), "head": pa.array(heads, pa.binary()), "body": pa.array([pack(id=v) for _, v in out], pa.binary())})
 
@@ -220,6 +223,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
             lengths, ids = take_runs(np.concatenate([x[1] for x in parts]).astype(np.int64), np.concatenate([x[2] for x in parts]), place)
         n, values = take_runs(lengths, ids, codes)
         ends = np.concatenate([[0], np.cumsum(n)])[np.concatenate([[0], np.cumsum(sheet["count"])])]
+        give_back_memory()
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
         doc = pa.array(sheet["doc"], mask=sheet["known"] == 0)
         return pa.table({"doc_id": doc, "ids": lists})

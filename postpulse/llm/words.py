@@ -7,6 +7,8 @@ a whole column at once, without a loop over texts.
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 import pickle
 from collections.abc import Iterator
 
@@ -119,7 +121,7 @@ def pack(**columns: np.ndarray | pa.Array) -> bytes:
     for name, column in columns.items():
         if isinstance(column, pa.Array):
             content, offsets = text_bytes(column)
-            parts += [(name, "lengths", len(column), planes(np.diff(offsets).astype(np.uint32))), (name, "content", len(content), squeeze(content))]
+            parts += [(name, "lengths", len(column), planes(np.diff(offsets).astype(np.uint32))), (name, "content", len(content), squeeze(content, 9))]
         else:
             parts.append((name, column.dtype.str, len(column), planes(column)))
     return pickle.dumps(parts)
@@ -143,9 +145,16 @@ def planes(column: np.ndarray) -> list[bytes]:
     return [squeeze(np.ascontiguousarray(x)) for x in np.ascontiguousarray(column).view(np.uint8).reshape(len(column), column.dtype.itemsize).T]
 
 
-def squeeze(content: np.ndarray) -> bytes:
-    return pa.compress(pa.py_buffer(content), "zstd", asbytes=True) if len(content) else b""
+def squeeze(content: np.ndarray, level: int = 1) -> bytes:
+    return pa.Codec("zstd", compression_level=level).compress(pa.py_buffer(content), asbytes=True) if len(content) else b""
 
 
 def expand(data: bytes, size: int) -> bytes:
     return pa.decompress(data, size, "zstd", asbytes=True) if size else b""
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system; Python workers wait for their next task beside other processes."""
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(OSError, AttributeError):  # a C library without malloc_trim
+        ctypes.CDLL(None).malloc_trim(0)
