@@ -20,7 +20,7 @@ INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 # JSON white space allowed around a document: space, tab, LF, CR.
 _LEADING_OBJECT = r"^[ \t\n\r]*\{"
 
-DECIMAL_DIGITS = r"^[0-9]+$"
+DECIMAL_DIGITS = r"^[0-9]+\z"
 
 
 def payload_text(value: Column) -> Column:
@@ -39,8 +39,13 @@ def is_single_document(text: Column) -> Column:
 
 
 def parse_document(text: Column) -> Column:
-    """VARIANT of the text when it is exactly one JSON document, else null."""
-    return F.when(is_single_document(text), F.try_parse_json(text))
+    """VARIANT of the text when it is exactly one JSON document, else null.
+
+    The text is parsed as a member of an object: there a closing bracket too
+    many is an error, which the array of :func:`is_single_document` would take as its own end.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
+    return F.when(is_single_document(text), F.variant_get(wrapped, "$.d", "variant"))
 
 
 def is_object(text: Column, doc: Column) -> Column:
@@ -107,4 +112,4 @@ POST_TIME_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 def post_time(created_at: Column) -> Column:
     """The post's creation time as a timestamp; null when missing or not in the feed's format."""
-    return F.try_to_timestamp(F.substring(created_at, 5, 64), F.lit(POST_TIME_FORMAT))
+    return F.try_to_timestamp(F.substring(created_at, 5, 2**31 - 1), F.lit(POST_TIME_FORMAT))

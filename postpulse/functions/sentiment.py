@@ -55,20 +55,23 @@ def word_tokens(sentence: Column) -> Column:
     return F.regexp_extract_all(F.lower(sentence), F.lit(WORD_TOKEN), 0)
 
 
-def sentence_class_from_maps(tokens: Column, weights: Column, negators: Column) -> Column:
-    """Five-point class of one sentence's tokens with a lexicon held in two map columns.
+def sentence_class(tokens: Column, words: dict[int, list[str]], negators: list[str]) -> Column:
+    """Five-point class of one sentence's tokens.
 
     ``tokens`` must be a column (see :func:`word_tokens`), not an expression:
-    it is read once per token to find the predecessor. ``weights`` maps a word
-    to -2..2, ``negators`` maps each negator to true. Each token adds its
-    weight (0 if absent); a token directly after a negator adds the negated
-    weight. The class is 2 + the sum clamped to -2..2.
+    it is read once per token to find the predecessor. ``words`` has the words
+    of each weight, which are looked up in one hash set per weight. Each token
+    adds its weight (0 if absent); a token directly after a negator adds the
+    negated weight. The class is 2 + the sum clamped to -2..2.
     """
 
     def signed(token: Column, i: Column) -> Column:
-        weight = F.coalesce(F.try_element_at(weights, token), F.lit(0))
-        previous = F.when(i > 0, F.try_element_at(tokens, i))
-        negated = F.coalesce(F.try_element_at(negators, previous), F.lit(False))
+        weight = F.lit(0)
+        for value, members in sorted(words.items()):
+            weight = F.when(token.isin(members), F.lit(value)).otherwise(weight)
+        if not negators:
+            return weight
+        negated = F.coalesce((i > 0) & F.try_element_at(tokens, i).isin(negators), F.lit(False))
         return F.when(negated, -weight).otherwise(weight)
 
     total = F.aggregate(F.transform(tokens, signed), F.lit(0), lambda acc, x: acc + x)

@@ -53,13 +53,13 @@ def _fields(line: Column) -> Column:
 
 def field_count(line: Column) -> Column:
     """Number of comma-separated fields, trailing empty fields not counted."""
-    return F.size(_fields(F.regexp_replace(line, ",+$", "")))
+    return F.size(_fields(F.regexp_replace(line, r",+\z", "")))
 
 
 def class_field(line: Column) -> Column:
     """Field 5 as an int when it is 0..4 in plain decimal digits, else null."""
     raw = F.try_element_at(_fields(line), F.lit(5))
-    value = F.when(F.regexp_like(raw, F.lit(r"^[0-9]+$")), raw.try_cast("int"))
+    value = F.when(F.regexp_like(raw, F.lit(r"^[0-9]+\z")), raw.try_cast("int"))
     return F.when(value.between(0, 4), value)
 
 

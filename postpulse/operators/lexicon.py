@@ -4,27 +4,19 @@ The raw table has case variants, padded terms, revisions and the same word in
 several languages. :func:`effective_lexicon` resolves it to one weight per
 normalised word and one row per negator.
 
-Scoring has two physical paths chosen by the lexicon's size:
-
-* Up to ``literal_limit`` entries (the normal case, a few hundred words), the
-  lexicon is collected once - bounded by the limit - and becomes two map
-  literals inside the scoring expression. Every sentence is then scored by
-  built-in array functions in the task that holds it: no join, no shuffle.
-* A larger lexicon is joined instead: tokens are exploded with their
-  predecessor, joined to the word and negator tables (Spark broadcasts or
-  shuffles them as their size demands) and summed back per sentence.
-
-Both paths give the same classes.
+The resolved lexicon is collected once and becomes hash-set tests inside the
+scoring expression, whatever its size: every sentence is scored by built-in
+array functions in the task that holds it, in batch and in streams alike.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections import defaultdict
 
-from ..functions.sentiment import clamp_class, sentence_class_from_maps, word_tokens
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-LITERAL_LIMIT = 512
+from ..functions.sentiment import sentence_class, word_tokens
 
 
 def effective_lexicon(raw: DataFrame) -> DataFrame:
@@ -45,59 +37,21 @@ def effective_lexicon(raw: DataFrame) -> DataFrame:
 class LexiconScorer:
     """Scores sentences on the five-point scale from an effective lexicon."""
 
-    def __init__(self, lexicon: DataFrame, literal_limit: int = LITERAL_LIMIT):
-        self.lexicon = lexicon
-        rows = lexicon.select("term", "kind", "weight").limit(literal_limit + 1).collect()
-        self.uses_literals = len(rows) <= literal_limit
-        if self.uses_literals:
-            words = sorted((r["term"], int(r["weight"])) for r in rows if r["kind"] == "word")
-            negators = sorted({r["term"] for r in rows if r["kind"] == "negator"})
-            self.weights = _string_map([t for t, _ in words], [w for _, w in words], "int")
-            self.negators = _string_map(negators, [True] * len(negators), "boolean")
+    def __init__(self, lexicon: DataFrame):
+        self.words: dict[int, list[str]] = defaultdict(list)
+        self.negators: list[str] = []
+        for row in lexicon.select("term", "kind", "weight").collect():
+            if row["kind"] == "negator":
+                self.negators.append(row["term"])
+            elif row["kind"] == "word" and row["weight"]:
+                self.words[int(row["weight"])].append(row["term"])
 
     @classmethod
-    def from_raw(cls, raw: DataFrame, literal_limit: int = LITERAL_LIMIT) -> "LexiconScorer":
-        return cls(effective_lexicon(raw), literal_limit)
-
-    def tokens_class(self, tokens: Column) -> Column:
-        """Class of a token-array column (literal path only)."""
-        if not self.uses_literals:
-            raise ValueError("lexicon too large for literal scoring; use add_class")
-        return sentence_class_from_maps(tokens, self.weights, self.negators)
+    def from_raw(cls, raw: DataFrame) -> "LexiconScorer":
+        return cls(effective_lexicon(raw))
 
     def add_class(self, rows: DataFrame, sentence_col: str, out_col: str, key: list[str]) -> DataFrame:
-        """Add ``out_col``: the class of ``sentence_col`` (null sentence gives null).
-
-        ``key`` is only used by the join path: rows that share a key must share
-        the sentence (copies of one record may repeat).
-        """
-        if self.uses_literals:
-            tokens = rows.withColumn("_tokens", word_tokens(F.col(sentence_col)))
-            cls = F.when(F.col(sentence_col).isNotNull(), self.tokens_class(F.col("_tokens")))
-            return tokens.withColumn(out_col, cls).drop("_tokens")
-        return self._add_class_by_join(rows, sentence_col, out_col, key)
-
-    def _add_class_by_join(self, rows: DataFrame, sentence_col: str, out_col: str, key: list[str]) -> DataFrame:
-        tokens = word_tokens(F.col(sentence_col))
-        previous = F.concat(F.array(F.lit(None).cast("string")), F.slice(tokens, 1, F.greatest(F.size(tokens) - 1, F.lit(0))))
-        distinct = rows.where(F.col(sentence_col).isNotNull()).select(*key, sentence_col).dropDuplicates(key)
-        pairs = distinct.select(
-            *key, F.explode(F.arrays_zip(tokens.alias("token"), previous.alias("previous"))).alias("_t"))
-        pairs = pairs.select(*key, "_t.token", "_t.previous")
-        words = self.lexicon.where(F.col("kind") == "word").select(F.col("term").alias("token"), "weight")
-        negs = (self.lexicon.where(F.col("kind") == "negator")
-                .select(F.col("term").alias("previous"), F.lit(True).alias("negated")))
-        signed = (pairs.join(words, "token", "left").join(negs, "previous", "left")
-                  .select(*key, F.when(F.col("negated"), -F.col("weight"))
-                          .otherwise(F.coalesce(F.col("weight"), F.lit(0))).alias("w")))
-        sums = signed.groupBy(*key).agg(F.sum(F.coalesce("w", F.lit(0))).alias("_sum"))
-        joined = rows.join(sums, key, "left")
-        cls = F.when(F.col(sentence_col).isNotNull(), clamp_class(F.coalesce(F.col("_sum"), F.lit(0))))
-        return joined.withColumn(out_col, cls).drop("_sum")
-
-
-def _string_map(keys: list[str], values: list, value_type: str) -> Column:
-    if not keys:
-        return F.create_map().cast(f"map<string,{value_type}>")
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                             F.array(*[F.lit(v) for v in values]).cast(f"array<{value_type}>"))
+        """Add ``out_col``: the class of ``sentence_col`` (null sentence gives null). ``key`` is not needed here."""
+        tokens = rows.withColumn("_tokens", word_tokens(F.col(sentence_col)))
+        found = sentence_class(F.col("_tokens"), self.words, self.negators)
+        return tokens.withColumn(out_col, F.when(F.col(sentence_col).isNotNull(), found)).drop("_tokens")

@@ -126,7 +126,9 @@ def parse_core(feed: DataFrame, dedup: bool = True) -> DataFrame:
 
 
 def quarantine_reason(fields: DataFrame) -> Column:
-    return (F.when(F.col("text_value").isNull(), F.lit("null_value"))
+    is_post = F.col("id").isNotNull() & F.col("text").isNotNull()
+    return (F.when(is_post, F.lit(None).cast("string"))
+            .when(F.col("text_value").isNull(), F.lit("null_value"))
             .when(~F.col("is_json"), F.lit("invalid_json"))
             .when(~F.col("is_object"), F.lit("not_object"))
             .when(F.col("is_notice"), F.lit("notice"))
@@ -230,39 +232,19 @@ def redelivered_ids(feed: DataFrame) -> DataFrame:
     return per_id.where(F.col("records") >= 2).select("id_str", "records", "variants", "first_ts", "last_ts")
 
 
-def tracked_terms_list(terms: DataFrame, limit: int) -> list[str]:
-    """Trimmed, lower-cased tracked terms, collected only when there are at most ``limit``."""
-    rows = (terms.select(normalise_term(F.col("term")).alias("term")).where(F.col("term") != "")
-            .distinct().limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise OverflowError(f"more than {limit} tracked terms")
+def tracked_terms_list(terms: DataFrame) -> list[str]:
+    """Trimmed, lower-cased tracked terms: configuration that someone keeps by hand."""
+    rows = terms.select(normalise_term(F.col("term")).alias("term")).where(F.col("term") != "").distinct().collect()
     return sorted(r["term"] for r in rows)
 
 
-TERM_LITERAL_LIMIT = 10_000
+def mentions_any(text: Column, terms: list[str]) -> Column:
+    """Whether a text has a token equal to one of the terms, looked up in a hash set."""
+    if not terms:
+        return F.lit(False)
+    return F.coalesce(F.exists(term_tokens(text), lambda token: token.isin(terms)), F.lit(False))
 
 
-def mentions_tracked_term(posts: DataFrame, text_col: str, terms: DataFrame, key: list[str],
-                          literal_limit: int = TERM_LITERAL_LIMIT) -> DataFrame:
-    """Rows whose lower-cased text has a token equal to a tracked term.
-
-    A term list of at most ``literal_limit`` entries becomes an array literal
-    and the test is a per-row array overlap (no join, no shuffle). A longer
-    list takes the join path: tokens are exploded and semi-joined with the
-    term table, which Spark can broadcast or shuffle as its size demands.
-    """
-    try:
-        term_list = tracked_terms_list(terms, literal_limit)
-    except OverflowError:
-        return _mentions_by_join(posts, text_col, terms, key)
-    if not term_list:
-        return posts.where(F.lit(False))
-    wanted = F.array(*[F.lit(t) for t in term_list])
-    return posts.where(F.arrays_overlap(term_tokens(F.col(text_col)), wanted))
-
-
-def _mentions_by_join(posts: DataFrame, text_col: str, terms: DataFrame, key: list[str]) -> DataFrame:
-    tokens = posts.select(*key, F.explode(F.array_distinct(term_tokens(F.col(text_col)))).alias("_token"))
-    norm = terms.select(normalise_term(F.col("term")).alias("_token")).distinct()
-    hits = tokens.join(norm, "_token", "left_semi").select(*key).distinct()
-    return posts.join(hits, key, "left_semi")
+def mentions_tracked_term(posts: DataFrame, text_col: str, terms: DataFrame) -> DataFrame:
+    """Rows whose lower-cased text has a token equal to a tracked term."""
+    return posts.where(mentions_any(F.col(text_col), tracked_terms_list(terms)))

@@ -4,29 +4,19 @@ A ruleset is an ordered list of ``(term, label)`` rules plus a fallback label
 (the rule with a null term). The first rule, by ascending priority, whose
 trimmed lower-cased term occurs in the lower-cased text gives the label.
 
-Rules are configuration, collected once and checked against ``RULE_LIMIT``.
-A ruleset of up to ``CASE_LIMIT`` rules (the normal case: a handful) is
-compiled into one ``CASE WHEN``, a per-row JVM expression with no join and
-no shuffle. A larger ruleset is sent once to each executor as a broadcast
-variable and matched with an Aho-Corasick automaton inside an Arrow-batched
-pandas UDF, which finds every rule term in one pass over the text instead of
-one ``contains`` per rule. Substring rules cannot be expressed as an equi-join,
-so there is no join path.
+Rules are configuration, collected once. A ruleset is compiled into one
+``CASE WHEN``, a per-row JVM expression with no join and no shuffle.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from ..functions.text import first_matching_label
 
-RULE_LIMIT = 1_000_000
-CASE_LIMIT = 200
 DEFAULT_RULESET = "default"
 
 
@@ -36,22 +26,18 @@ class Ruleset:
     rules: tuple[tuple[str, str], ...]
     fallback: str | None
 
-    def label(self, text: Column, case_limit: int = CASE_LIMIT) -> Column:
-        """The label column for a text column; large rulesets use the automaton path."""
-        if len(self.rules) <= case_limit:
-            return first_matching_label(text, list(self.rules), self.fallback)
-        return automaton_label(text, self)
+    def label(self, text: Column) -> Column:
+        """The label column for a text column."""
+        return first_matching_label(text, list(self.rules), self.fallback)
 
 
-def load_rulesets(rules: DataFrame, limit: int = RULE_LIMIT) -> dict[str, Ruleset]:
-    """Compile the rules table into rulesets; fails beyond ``limit`` rules.
+def load_rulesets(rules: DataFrame) -> dict[str, Ruleset]:
+    """Compile the rules table into rulesets.
 
     Rules with equal ruleset and priority are copies; one is kept.
     """
     rows = (rules.select("ruleset", "priority", "term", "label")
-            .dropDuplicates(["ruleset", "priority"]).limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise OverflowError(f"more than {limit} subject rules")
+            .dropDuplicates(["ruleset", "priority"]).collect())
     by_name: dict[str, list] = {}
     for r in rows:
         by_name.setdefault(r["ruleset"], []).append(r)
@@ -84,48 +70,3 @@ def tag_all_rulesets(rows: DataFrame, text_col: str, rulesets: dict[str, Ruleset
     labels = F.array(*[F.struct(F.lit(name).alias("ruleset"), rs.label(F.col(text_col)).alias("key_word"))
                        for name, rs in sorted(rulesets.items())])
     return rows.withColumn("_tag", F.explode(labels)).select("*", "_tag.*").drop("_tag")
-
-
-def automaton_label(text: Column, rules: Ruleset) -> Column:
-    """Label of the first rule (by priority) whose term occurs in the lower-cased text.
-
-    The ruleset travels once per executor as a broadcast variable; each Python
-    worker builds the automaton once and reuses it for every Arrow batch.
-    """
-    spark = SparkSession.getActiveSession()
-    shared = spark.sparkContext.broadcast((list(rules.rules), rules.fallback))
-    cache: dict = {}
-
-    def build():
-        import ahocorasick
-        ordered, fallback = shared.value
-        automaton = ahocorasick.Automaton()
-        empty_match = None
-        for priority, (term, label) in enumerate(ordered):
-            if term == "":
-                empty_match = priority if empty_match is None else empty_match
-                continue
-            best = automaton.get(term, None)
-            if best is None or priority < best[0]:
-                automaton.add_word(term, (priority, label))
-        automaton.make_automaton()
-        return automaton, ordered, fallback, empty_match
-
-    @pandas_udf("string")
-    def first_label(texts: pd.Series) -> pd.Series:
-        if "a" not in cache:
-            cache["a"] = build()
-        automaton, ordered, fallback, empty_match = cache["a"]
-
-        def one(t):
-            if t is None:
-                return fallback if empty_match is None else ordered[empty_match][1]
-            best = empty_match
-            for _, (priority, _label) in automaton.iter(t):
-                if best is None or priority < best:
-                    best = priority
-            return fallback if best is None else ordered[best][1]
-
-        return texts.map(one)
-
-    return first_label(F.lower(text))

@@ -120,7 +120,7 @@ def redelivered_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tracked_term_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = M.parse_core(read_feed(spark, tables_dir), dedup=False)
     terms = read_table(spark, tables_dir, "tracked_terms")
-    return narrow(M.mentions_tracked_term(posts, "text", terms, M.POSITION), "id")
+    return narrow(M.mentions_tracked_term(posts, "text", terms), "id")
 
 
 # ---------------------------------------------------------------- cleaning and tagging

@@ -77,6 +77,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 FEED_FILES = "feed_messages*.parquet"
 
+# Landed files in a micro-batch unless a job says otherwise.
+FILES_PER_BATCH = 256
+
 
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed feed file in the folder (``feed_messages*.parquet``), as one table."""
@@ -97,26 +100,14 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def read_feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
-                     spread_partitions: int | None = None) -> DataFrame:
+def read_feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landed feed as a file stream, from its start.
 
-    New Parquet files named like the feed table that land in the folder are
-    picked up as new micro-batches, in the order of their modification times;
-    jobs that keep the first record of an id rely on files landing in log-time
-    order, as a landing process writes them. A landed file is often one row group, so
-    each micro-batch is spread over ``spread_partitions`` tasks (default: the
-    cluster's cores) before the CPU-heavy parsing; set 0 to keep the file
-    splits as they are.
+    Reads what :func:`read_feed` reads: single files and folders of part files
+    named like the feed table. New ones are picked up as new micro-batches of at
+    most ``max_files_per_trigger`` files, in the order of their modification
+    times; jobs that keep the first record of an id rely on files landing in
+    log-time order, as a landing process writes them.
     """
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder = table_path(tables_dir, "feed_messages")
-    if os.path.isdir(folder):
-        # The feed was written by Spark as a folder of part files: stream that folder.
-        stream = reader.parquet(folder)
-    else:
-        stream = reader.option("pathGlobFilter", FEED_FILES).parquet(tables_dir)
-    n = spark.sparkContext.defaultParallelism if spread_partitions is None else spread_partitions
-    return stream.repartition(n) if n else stream
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
+    return reader.parquet(os.path.join(tables_dir, FEED_FILES))

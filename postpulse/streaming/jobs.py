@@ -38,8 +38,8 @@ from .state import first_records
 POSITION = M.POSITION
 ORDER = M.DELIVERY_ORDER
 
-# Changed count groups printed per micro-batch: groups are labels x 5 classes, far fewer than this.
-PRINT_ROWS = 10_000
+# The console sink takes a row count; this one prints every changed group.
+ALL_ROWS = 2**31 - 2
 
 
 # ---------------------------------------------------------------- stream transforms
@@ -139,12 +139,10 @@ def approx_distinct_stream(feed: DataFrame, rules: Ruleset, scorer, relative_err
 def tracked_feed_stream(feed: DataFrame, terms: list[str]) -> DataFrame:
     """Records whose post text has a token equal to a tracked term; payload unchanged."""
     from ..functions import payloads as P
-    from ..functions.text import term_tokens
     parsed = M.with_document(feed, *POSITION, "value")
     text = F.when(F.col("is_object"), P.text_field(F.col("doc"), "text"))
     posts = M.extract(parsed, [*POSITION, "value"], {"text": text})
-    wanted = F.array(*[F.lit(t) for t in terms]) if terms else F.array().cast("array<string>")
-    kept = posts.where(F.col("text").isNotNull() & F.arrays_overlap(term_tokens(F.col("text")), wanted))
+    kept = posts.where(M.mentions_any(F.col("text"), terms))
     return kept.select(*POSITION, "value").dropDuplicates(POSITION)
 
 
@@ -168,7 +166,7 @@ def start_update_log(counts: DataFrame, log_dir: str, checkpoint: str, trigger:
         batch.write.mode("overwrite").parquet(path)
         written = batch.sparkSession.read.parquet(path)
         if print_updates:
-            written.show(PRINT_ROWS, truncate=False)
+            written.show(max(1, written.count()), truncate=False)
         if publish is not None:
             publish(written, batch_id)
 
@@ -179,7 +177,7 @@ def start_update_log(counts: DataFrame, log_dir: str, checkpoint: str, trigger:
 def start_console(counts: DataFrame, checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Print changed groups with their cumulative counts each micro-batch, untruncated."""
     w = (counts.writeStream.outputMode("update").format("console").option("truncate", "false")
-         .option("numRows", PRINT_ROWS))
+         .option("numRows", ALL_ROWS))
     if checkpoint:
         w = w.option("checkpointLocation", checkpoint)
     if trigger:

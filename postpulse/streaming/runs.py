@@ -237,7 +237,7 @@ def filtered_ingest(spark: SparkSession, tables_dir: str,
     """Publish payloads of records that mention a tracked term, unchanged and without key."""
     run = Run(spark, "filtered_ingest", root)
     topic = topic or TopicFolder(run.path("input-topic"))
-    terms = M.tracked_terms_list(read_table(spark, tables_dir, "tracked_terms"), M.TERM_LITERAL_LIMIT)
+    terms = M.tracked_terms_list(read_table(spark, tables_dir, "tracked_terms"))
     kept = J.tracked_feed_stream(read_feed_stream(spark, tables_dir, files_per_batch), terms)
     log = run.path("published")
 

@@ -10,7 +10,10 @@ from postpulse.operators import reports as R
 from postpulse.operators.lexicon import LexiconScorer
 from postpulse.operators.scoring import with_longest_sentence, with_message_sentiment
 from postpulse.operators.subjects import load_rulesets
-from tests.helpers import T0, feed_rows
+from postpulse.plans.trends import landed_offset_ranges, subject_sentiment_trend
+from postpulse.sources.csv_exports import read_export, write_export
+from postpulse.sources.tables import read_feed, read_feed_stream
+from tests.helpers import T0, feed_rows, post, write_feed
 
 # A small lexicon made up for the tests.
 TEST_WORDS = [("excellent", 2), ("wonderful", 2), ("good", 1), ("great", 1),
@@ -124,10 +127,8 @@ SENTIMENT = [
 ]
 
 
-@pytest.mark.parametrize("literal_limit", [512, 0])
-def test_message_sentiment_both_lexicon_paths(spark, literal_limit):
-    scorer = LexiconScorer.from_raw(lexicon_df(spark), literal_limit=literal_limit)
-    assert scorer.uses_literals == (literal_limit > 0)
+def test_message_sentiment(spark):
+    scorer = LexiconScorer.from_raw(lexicon_df(spark))
     df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(SENTIMENT)], "i int, text string")
     got = {r["i"]: r["sentiment"] for r in with_message_sentiment(df, "text", scorer, ["i"]).collect()}
     assert got == {i: c for i, (_, c) in enumerate(SENTIMENT)}
@@ -191,8 +192,10 @@ def test_tracked_terms_match_whole_tokens(spark):
     texts = ["#QUORVEL wins", "Quorvel's plan", "see http://x.co/tessaly", "a Quorvelville", "Quor#vel",
              "Téssaly", "nobody"]
     posts = spark.createDataFrame([(i, 0, t) for i, t in enumerate(texts)], "part_no int, msg_offset bigint, text string")
-    for limit in (10_000, 0):
-        kept = M.mentions_tracked_term(posts, "text", terms, ["part_no", "msg_offset"], literal_limit=limit)
+    # Thousands of further terms (made up for the test) change nothing.
+    many = terms.unionByName(spark.range(20_000).select(F.concat(F.lit("zz"), "id").alias("term"), F.lit(T0).alias("added_at")))
+    for listed in (terms, many):
+        kept = M.mentions_tracked_term(posts, "text", listed)
         assert sorted(r["part_no"] for r in kept.collect()) == [0, 1, 2]
 
 
@@ -202,20 +205,52 @@ def test_count_update_encoding(spark):
     assert enc.first()[0] == "Quorvel,1,5"
 
 
-def test_large_rulesets_take_the_automaton_path_with_the_same_labels(spark, data_dir):
-    import os
-    from postpulse.plans.feed import stream_cleaned
-    posts = stream_cleaned(spark, os.path.join(data_dir, "sf0.001"))
-    for name, rules in load_rulesets(rules_df(spark)).items():
-        both = posts.select(rules.label(F.col("text")).alias("case"),
-                            rules.label(F.col("text"), case_limit=0).alias("automaton"))
-        assert both.where(~F.col("case").eqNullSafe(F.col("automaton"))).count() == 0, name
+def test_many_rules(spark):
     # Many rules, a term that is a prefix of another, a repeated term and a blank term (made up for the test).
     many = [("big", i + 1, f"zz{i:05d}", f"L{i}") for i in range(500)] + [
         ("big", 600, "quor", "Prefix"), ("big", 601, "quorvel", "Full"), ("big", 602, "quor", "Later"),
         ("big", 700, None, "None")]
     rules = load_rulesets(spark.createDataFrame(many, "ruleset string, priority int, term string, label string"))["big"]
     texts = spark.createDataFrame([("QUORVEL wins",), ("zz00042 and zz00007",), ("nothing",), (None,)], "text string")
-    got = [r[0] for r in texts.select(rules.label(F.col("text"), case_limit=0)).collect()]
-    want = [r[0] for r in texts.select(rules.label(F.col("text"))).collect()]
-    assert got == want == ["Prefix", "L7", "None", "None"]
+    got = [r[0] for r in texts.select(rules.label(F.col("text"))).collect()]
+    assert got == ["Prefix", "L7", "None", "None"]
+
+
+def test_broken_documents_and_kept_notices(spark, scratch):
+    # Payloads made up for the test.
+    payloads = ['{"id":2,"text":"a"}] junk', '{"id":1,"text":"a","limit":5}', '{"id":3,"text":"b"} x', "null", '{"id":4,"text":"c"}']
+    write_feed(scratch, feed_rows(payloads))
+    landed = read_feed(spark, scratch)
+    assert sorted(r["id"] for r in M.parse_core(landed).collect()) == [1, 4]
+    bad = {r["msg_offset"]: r["reason"] for r in M.quarantine(landed).collect()}
+    assert bad == {0: "invalid_json", 2: "invalid_json", 3: "not_object"}
+
+
+def test_export_keeps_any_cleaned_text(spark, scratch):
+    # Control characters made up for the test.
+    texts = ["\x00start", "\x01", "", " outer ", "back\\slash", "plain"]
+    rows = spark.createDataFrame([("Quorvel", t, 1, None, 2) for t in texts], "key_word string, tweet string, likes int, RTs int, sentiment int")
+    write_export(rows, scratch + "/export", mode="overwrite")
+    assert sorted(r["tweet"] for r in read_export(spark, scratch + "/export").collect()) == sorted(texts)
+
+
+def test_stream_reads_folders_files_and_uris_alike(spark, scratch):
+    rows = feed_rows([post(i, "Quorvel") for i in range(6)])
+    write_feed(scratch, rows[:3])
+    write_feed(scratch + "/feed_messages_2.parquet", rows[3:], "part-0.parquet")
+    for folder in (scratch, "file://" + scratch):
+        stream = read_feed_stream(spark, folder)
+        name = "landed_" + str(len(folder))
+        stream.writeStream.format("memory").queryName(name).trigger(availableNow=True).start().awaitTermination()
+        assert spark.table(name).count() == read_feed(spark, folder).count() == 6
+
+
+def test_offset_ranges_and_trend(spark, scratch, data_dir):
+    rows = feed_rows([post(i, "x") for i in range(5)]) + feed_rows([None, post(9, "y")], start_offset=8)
+    write_feed(scratch, rows + rows[:1])
+    got = [tuple(r)[2:6] for r in landed_offset_ranges(spark, scratch).orderBy("first_offset").collect()]
+    assert got == [(0, 4, 5, None), (8, 9, 2, 3)]
+    trend = subject_sentiment_trend(spark, data_dir + "/sf0.001").collect()
+    ids = M.parse_core(read_feed(spark, data_dir + "/sf0.001")).select("id").distinct().count()
+    assert sum(r["posts"] for r in trend) == ids
+    assert all(0 <= r["negative_share"] + r["positive_share"] <= 1 for r in trend)

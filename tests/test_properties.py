@@ -54,9 +54,7 @@ def test_csv_round_trip_keeps_rows_and_report(spark, tables, scratch):
     b = R.polarity_summary(back, labels).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
     lines = read_export_lines(spark, path)
-    assert lines.where(F.col("line_no") == 1).select("line").distinct().collect()[0][0] == (
-        "key_word,tweet,likes,RTs,sentiment")
-    assert lines.where(F.col("line_no") > 1).count() == rows.count()
+    assert lines.count() == rows.count()
     c = R.polarity_summary(scan_scored_lines(lines), labels).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, c))
     rows.unpersist()
