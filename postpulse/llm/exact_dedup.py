@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 from postpulse.storage import run_folder, write_table
 
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+PARTITIONS = "spark.sql.streaming.internal.stateStore.partitions"
+#: Fingerprints for each partition of the state, which costs some megabytes of its own.
+STATE_ROWS = 500_000
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -40,17 +43,18 @@ def text_digest(text: Column) -> Column:
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streaming queries started inside keep their state in RocksDB."""
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+def state_on_disk(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Streaming queries started inside keep their state in RocksDB, in partitions that suit ``rows``."""
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = {PROVIDER: ROCKSDB, PARTITIONS: str(min(most, max(spark.sparkContext.defaultParallelism, -(-rows // STATE_ROWS))))}
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(PROVIDER)
-        else:
-            spark.conf.set(PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def track_copies(fingerprints: DataFrame) -> DataFrame:
@@ -63,13 +67,14 @@ def run_tracking(spark: SparkSession, landed: str, root: str, files_per_batch: i
 
     Called again with the same folders, it goes on with files that are new.
     """
-    stream = spark.readStream.schema(spark.read.parquet(landed).schema).option("maxFilesPerTrigger", files_per_batch).parquet(landed)
+    table = spark.read.parquet(landed)
+    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(landed)
     updates = f"{root}/updates"
 
     def save(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{updates}/batch={number}")
 
-    with state_on_disk(spark):
+    with state_on_disk(spark, table.count()):
         track_copies(stream).writeStream.outputMode("update").option("checkpointLocation", f"{root}/state").trigger(availableNow=True).foreachBatch(save).start().awaitTermination()
     # Both values only grow, so the last update of a digest is the largest.
     return spark.read.parquet(updates).groupBy("digest").agg(F.max("keep").alias("keep"), F.max("group_size").alias("group_size"))
@@ -117,7 +122,7 @@ def copy_report(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, one for each text."""
-    stay = find_copies(docs).where("kept").select(F.col("doc_id").alias("stays"), F.col("digest").alias("stays_digest"))
-    marked = docs.withColumn("own_digest", text_digest(F.col("text")))
-    joined = marked.join(stay, F.col("doc_id").eqNullSafe(F.col("stays")) & (F.col("own_digest") == F.col("stays_digest")))
-    return joined.dropDuplicates(["doc_id", "own_digest"]).select(*docs.columns)
+    stay = find_copies(docs).where("kept").select(F.col("doc_id").alias("_stays"), F.col("digest").alias("_stays_digest"))
+    marked = docs.withColumn("_own_digest", text_digest(F.col("text")))
+    joined = marked.join(stay, F.col("doc_id").eqNullSafe(F.col("_stays")) & (F.col("_own_digest") == F.col("_stays_digest")))
+    return joined.dropDuplicates(["doc_id", "_own_digest"]).select(*docs.columns)

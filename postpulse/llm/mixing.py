@@ -18,6 +18,8 @@ is a source of its own.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,6 +59,32 @@ def allot_targets(sources: DataFrame, max_repeats: float) -> DataFrame:
     )
 
 
+def take_in_order(ranked: DataFrame, per_source: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Mark the documents ``inside`` that come before a source's ``to_fill`` words are used up; ``gap`` is what they leave.
+
+    Words are summed up to each bin of the ranking value; only the bin that
+    reaches the target is filled document by document.
+    """
+    same = F.col("source").eqNullSafe(F.col("of"))
+    up_to = Window.partitionBy("source").orderBy("bin")
+    bins = (
+        ranked.groupBy("source", "bin").agg(F.sum("size").alias("in_bin"), F.first("to_fill").alias("to_fill"))
+        .withColumn("before", F.sum("in_bin").over(up_to) - F.col("in_bin"))
+    )
+    last_bin = bins.where("before <= to_fill").groupBy(F.col("source").alias("of")).agg(F.max("bin").alias("last_bin"), F.max("before").alias("before"))
+    by_rank = Window.partitionBy("source").orderBy("rank", "doc_id")
+    filled = (
+        ranked.join(per_source(last_bin), same).where("bin = last_bin")
+        .withColumn("reached", F.col("before") + F.sum("size").over(by_rank))
+        .where("reached <= to_fill")
+        .groupBy("source").agg(F.max(F.struct("rank", "doc_id")).alias("last"), F.max("reached").alias("reached"))
+    )
+    cut = last_bin.join(filled, same, "left").select("of", "last_bin", "last", F.coalesce("reached", "before").alias("reached"))
+    at_last = F.coalesce(F.struct("rank", "doc_id") <= F.col("last"), F.lit(False))
+    inside = (F.col("bin") < F.col("last_bin")) | ((F.col("bin") == F.col("last_bin")) & at_last)
+    return ranked.join(per_source(cut), same).select(*ranked.columns, inside.alias("inside"), (F.col("to_fill") - F.col("reached")).alias("gap"))
+
+
 def plan_mix(docs: DataFrame, weights: DataFrame, max_repeats: float = 3.0, seed: int = 17) -> DataFrame:
     """How often each document goes into the mix.
 
@@ -98,41 +126,18 @@ def plan_mix(docs: DataFrame, weights: DataFrame, max_repeats: float = 3.0, seed
     ranked = joined.where("to_fill > 0 AND size > 0").select(
         "source", "doc_id", "size", "to_fill", rank.alias("rank"), F.floor(F.lit(RANK_BINS) * rank / (1 + rank)).alias("bin")
     )
-    # Words up to each bin; the first bin that reaches the target is filled document by document.
-    up_to = Window.partitionBy("source").orderBy("bin")
-    last_bin = (
-        ranked.groupBy("source", "bin").agg(F.sum("size").alias("in_bin"), F.first("to_fill").alias("to_fill"))
-        .withColumn("before", F.sum("in_bin").over(up_to) - F.col("in_bin"))
-        .where("before <= to_fill AND to_fill < before + in_bin")
-        .select(F.col("source").alias("of"), F.col("bin").alias("last_bin"), "before")
-    )
-    placed = ranked.join(per_source(last_bin), same, "left").drop("of")
-    by_rank = Window.partitionBy("source").orderBy("rank", "doc_id")
-    filled = (
-        placed.where("bin = last_bin")
-        .withColumn("reached", F.col("before") + F.sum("size").over(by_rank))
-        .where("reached <= to_fill")
-        .groupBy("source").agg(F.max(F.struct("rank", "doc_id")).alias("last"), F.max("reached").alias("reached"))
-    )
-    cut = per_source(
-        last_bin.join(filled, F.col("of").eqNullSafe(F.col("source")), "left")
-        .select("of", "last_bin", "last", F.coalesce("reached", "before").alias("reached"))
-    )
-    # The document that best fits the gap left by the last one in order closes it.
-    inside = F.when(F.col("last_bin").isNull() | (F.col("bin") < F.col("last_bin")), True).otherwise(
-        (F.col("bin") == F.col("last_bin")) & F.coalesce(F.struct("rank", "doc_id") <= F.col("last"), F.lit(False))
-    )
-    chosen = write_table(
-        ranked.join(cut, same, "left").withColumn("inside", inside)
-        .select("source", "doc_id", "size", "inside", (F.col("to_fill") - F.col("reached")).alias("gap")),
-        f"{folder}/chosen",
-    )
+    # A document too large for the words left stops the order, so the smaller ones behind it get a second turn.
+    first = write_table(take_in_order(ranked, per_source), f"{folder}/first")
+    behind = first.where("NOT inside AND size <= gap").withColumn("to_fill", F.col("gap")).select(ranked.columns)
+    second = write_table(take_in_order(behind, per_source), f"{folder}/second")
+    # The document that best fits the gap that is left closes it.
     miss = F.abs(F.col("size") - F.col("gap"))
     closing = (
-        chosen.where(~F.col("inside") & (miss < F.col("gap"))).groupBy("source")
+        second.where(~F.col("inside") & (miss < F.col("gap"))).groupBy("source")
         .agg(F.min(F.struct(miss, "doc_id"))["doc_id"].alias("doc_id"))
     )
-    extra = chosen.where("inside").select("doc_id").unionByName(closing.select("doc_id")).withColumnRenamed("doc_id", "extra")
+    inside = first.where("inside").select("doc_id").unionByName(second.where("inside").select("doc_id"))
+    extra = inside.unionByName(closing.select("doc_id")).withColumnRenamed("doc_id", "extra")
     return joined.join(extra, F.col("doc_id").eqNullSafe(F.col("extra")), "left").select(
         "doc_id", "source", "size", "source_size", "target",
         (F.col("certain") + F.when(F.col("extra").isNotNull(), 1).otherwise(0)).cast("int").alias("copies"),
@@ -159,6 +164,6 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 
 def repeat_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mixed documents: every row of ``docs`` as often as ``plan`` (``doc_id``, ``copies``) says."""
-    copies = plan.where("copies > 0").select(F.col("doc_id").alias("planned"), "copies")
-    joined = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("planned")))
-    return joined.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    copies = plan.where("copies > 0").select(F.col("doc_id").alias("_planned"), F.col("copies").alias("_copies"))
+    joined = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_planned")))
+    return joined.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)

@@ -97,7 +97,7 @@ def derive_records(pages: DataFrame) -> DataFrame:
     read = source.withColumn("source_digest", labelled_digest(F.col("html"))).mapInArrow(
         run, "page_id long, url string, response_id string, date string, http_headers string, source_digest string, fields string, plain string"
     )
-    source_lines = F.coalesce(F.regexp_replace(F.trim("http_headers"), r"(?m)^(.+?)\r?$\n?", "http-header: $1\r\n"), F.lit(""))
+    source_lines = F.coalesce(F.regexp_replace(F.trim("http_headers"), r"([^\r\n]+)[\r\n]*", "http-header: $1\r\n"), F.lit(""))
     kinds = F.array(
         F.struct(F.lit("metadata").alias("warc_type"), F.lit("application/warc-fields").alias("kind"), F.concat(source_lines, "fields").alias("block")),
         F.struct(F.lit("conversion").alias("warc_type"), F.lit("text/plain; charset=utf-8").alias("kind"), F.col("plain").alias("block")),
