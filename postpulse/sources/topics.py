@@ -68,6 +68,8 @@ class KafkaTopic:
     """Publish to a Kafka topic without key. Spark's Kafka sink is at-least-once across
     a micro-batch replay; the idempotent producer removes retry duplicates within one."""
 
+    keeps_offsets = False
+
     def __init__(self, servers: str, topic: str):
         self.servers, self.topic = servers, topic
 
@@ -80,6 +82,8 @@ class KafkaTopic:
 class TopicFolder:
     """A folder standing in for a topic; publishing a batch id twice replaces it."""
 
+    keeps_offsets = True
+
     def __init__(self, path: str):
         self.path = path
 

@@ -103,12 +103,23 @@ def running_counts(scored: DataFrame) -> DataFrame:
     return R.count_by_subject_and_class(scored)
 
 
-def first_core_posts(feed: DataFrame) -> DataFrame:
-    """Update-mode aggregate of core posts per ``id`` (see :func:`state.first_records`)."""
+def first_scored_posts(feed: DataFrame, rules: Ruleset, scorer) -> DataFrame:
+    """Update-mode aggregate of core posts per ``id`` (see :func:`state.first_records`).
+
+    Posts are scored first, so state holds a label and a class for each id, not its text.
+    """
     fields = M.core_fields(feed, *POSITION, "log_ts")
     posts = fields.where(F.col("id").isNotNull() & F.col("text").isNotNull()).select(
-        "id", "part_no", "msg_offset", "log_ts", "text")
-    return first_records(posts, "id", ORDER)
+        "id", *POSITION, "log_ts", "text")
+    scored = scored_stream(posts, rules, scorer, POSITION)
+    return first_records(scored.select("id", *ORDER, "key_word", "sentiment"), "id", ORDER)
+
+
+def first_scored_exports(feed: DataFrame, rules: Ruleset, scorer) -> DataFrame:
+    """As :func:`first_engagement_posts`, with the export's label and class in place of the text."""
+    posts = M.parse_engagement(feed, "log_ts", dedup=False).withColumn("tweet", clean_csv(F.col("text")))
+    scored = with_message_sentiment(tag_subject(posts, "tweet", rules), "tweet", scorer, POSITION)
+    return first_records(scored.select("id_str", *ORDER, "key_word", "sentiment"), "id_str", ORDER)
 
 
 def first_engagement_posts(feed: DataFrame) -> DataFrame:

@@ -1,17 +1,19 @@
-"""Streaming jobs run over a landed feed, each a function of ``(spark, tables_dir)``.
+"""Streaming jobs, each a function of ``(spark, tables_dir, **options)``.
 
-The feed folder is read as a file stream from its start (every Parquet file
-named ``feed_messages*.parquet``; ``files_per_batch`` bounds a micro-batch)
-and processed with
+By default the feed folder is read as a file stream from its start (every
+Parquet file named ``feed_messages*.parquet``) and processed with
 ``trigger(availableNow=True)``: the job consumes everything that has landed,
 in as many micro-batches as the source gives, and stops. Starting it again
 on the same checkpoint resumes after the last committed batch. Each function
 returns the job's final result as a batch DataFrame read from what the job
 wrote, so the result is exactly what a downstream reader would see.
 
-On a cluster the same transforms run on a Kafka stream
-(:func:`postpulse.sources.topics.read_kafka_stream`) with a long-running
-trigger; only the source and sink differ.
+Options of every job (see :class:`Run`): ``root`` resumes an earlier run,
+``files_per_batch`` bounds a micro-batch of landed files, ``feed`` is another
+source with the landed-record columns, such as
+:func:`postpulse.sources.topics.read_kafka_stream`, and ``trigger`` another
+trigger, such as ``{"processingTime": "10 seconds"}``. With a trigger that
+never ends, a job runs until it is stopped.
 """
 
 from __future__ import annotations
@@ -29,33 +31,51 @@ from ..sources.tables import read_feed_stream, read_table
 from ..sources.topics import TopicFolder
 from ..storage import run_folder
 from . import jobs as J
-from .state import RunningTotals, new_first_records
+from .state import FirstRecordLog, RunningTotals, new_first_records
 
-TO_END = {"availableNow": True}
+GROUPS = ["key_word", "sentiment"]
 
 
 class Run:
-    """Folders of one run: checkpoints, outputs and topic folders live under one root."""
+    """Source, trigger and folders of one run: checkpoints, outputs and topic folders live under one root."""
 
-    def __init__(self, spark: SparkSession, job: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, job: str, root: str | None = None,
+                 files_per_batch: int | None = None, feed: DataFrame | None = None, trigger: dict | None = None):
+        self.spark, self.tables_dir = spark, tables_dir
         self.root = root or run_folder(spark, job)
+        self.feed = read_feed_stream(spark, tables_dir, files_per_batch) if feed is None else feed
+        self.trigger = trigger or {"availableNow": True}
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
+    def rules_and_scorer(self):
+        return default_rules(self.spark, self.tables_dir), scorer_for(self.spark, self.tables_dir)
 
-def _wait(*queries) -> None:
-    for q in queries:
-        q.awaitTermination()
+    def scored(self) -> DataFrame:
+        return J.scored_record_stream(self.feed, *self.rules_and_scorer())
 
+    def each_batch(self, stream: DataFrame, write, mode: str = "append") -> None:
+        """Hand every micro-batch to ``write(batch, batch_id)`` until the trigger ends."""
+        (stream.writeStream.outputMode(mode).option("checkpointLocation", self.path("checkpoint"))
+         .foreachBatch(write).trigger(**self.trigger).start().awaitTermination())
 
-def stream_parse_core(spark: SparkSession, tables_dir: str,
-                 root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    def counts(self, counts: DataFrame, print_updates: bool = False, publish=None) -> DataFrame:
+        log = self.path("updates")
+        J.start_update_log(counts, log, self.path("checkpoint"), self.trigger, print_updates, publish).awaitTermination()
+        return J.latest_from_log(self.spark.read.parquet(log), GROUPS)
+
+
+def stream_parse_core(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Typed posts and quarantined records, appended once each; returns the typed table."""
-    run = Run(spark, "stream_parse_core", root)
-    feed = read_feed_stream(spark, tables_dir, files_per_batch)
-    fields = M.core_fields(feed, *M.POSITION, "log_ts")
-    fields = fields.withColumn("reason", M.quarantine_reason(fields)).dropDuplicates(M.POSITION)
+    run = Run(spark, tables_dir, "stream_parse_core", **options)
+    fields = M.core_fields(run.feed, *M.POSITION, "log_ts")
+    fields = fields.withColumn("reason", M.quarantine_reason(fields))
+    # Only quarantined records keep their payload, so no text crosses the shuffle twice.
+    payload = F.when(F.col("reason").isNotNull(), F.col("text_value"))
+    text = F.when(F.col("reason").isNull(), F.col("text"))
+    records = fields.select(*M.POSITION, "log_ts", "created_at", "id", text.alias("text"), payload.alias("value"),
+                            "reason").dropDuplicates(M.POSITION)
     typed_dir, bad_dir = run.path("typed_posts"), run.path("quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -64,233 +84,180 @@ def stream_parse_core(spark: SparkSession, tables_dir: str,
          .select("part_no", "msg_offset", "created_at", "id", "text")
          .write.mode("overwrite").parquet(J.batch_folder(typed_dir, batch_id)))
         (batch.where(F.col("reason").isNotNull())
-         .select("part_no", "msg_offset", "log_ts", F.col("text_value").alias("value"), "reason")
+         .select("part_no", "msg_offset", "log_ts", "value", "reason")
          .write.mode("overwrite").parquet(J.batch_folder(bad_dir, batch_id)))
         batch.unpersist()
 
-    q = (fields.writeStream.option("checkpointLocation", run.path("checkpoint"))
-         .foreachBatch(write).trigger(**TO_END).start())
-    _wait(q)
+    run.each_batch(records, write)
     return spark.read.parquet(typed_dir).drop("batch")
 
 
-def stream_scored_records(spark: SparkSession, tables_dir: str,
-                 root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    run = Run(spark, "stream_scored_records", root)
-    feed = read_feed_stream(spark, tables_dir, files_per_batch)
-    stream = J.scored_record_stream(feed, default_rules(spark, tables_dir), scorer_for(spark, tables_dir))
-    _wait(J.start_file_sink(stream, "parquet", run.path("scored"), run.path("checkpoint"), TO_END))
+def stream_scored_records(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """Scored records appended to a table."""
+    run = Run(spark, tables_dir, "stream_scored_records", **options)
+    J.start_file_sink(run.scored(), "parquet", run.path("scored"), run.path("checkpoint"), run.trigger).awaitTermination()
     return spark.read.parquet(run.path("scored"))
 
 
-def _counts_run(spark: SparkSession, tables_dir: str, run: Run, counts: DataFrame, print_updates: bool = False,
-                publish=None) -> DataFrame:
-    log = run.path("updates")
-    _wait(J.start_update_log(counts, log, run.path("checkpoint"), TO_END, print_updates, publish))
-    return J.latest_from_log(spark.read.parquet(log), ["key_word", "sentiment"])
-
-
-def live_sentiment_counts(spark: SparkSession, tables_dir: str,
-                 root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def live_sentiment_counts(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Running counts per subject and class, changed groups printed each micro-batch."""
-    run = Run(spark, "live_sentiment_counts", root)
-    feed = read_feed_stream(spark, tables_dir, files_per_batch)
-    scored = J.scored_record_stream(feed, default_rules(spark, tables_dir), scorer_for(spark, tables_dir))
-    return _counts_run(spark, tables_dir, run, J.running_counts(scored), print_updates=True)
+    run = Run(spark, tables_dir, "live_sentiment_counts", **options)
+    return run.counts(J.running_counts(run.scored()), print_updates=True)
 
 
-def live_counts_to_topic(spark: SparkSession, tables_dir: str,
-                 root: str | None = None, files_per_batch: int | None = None,
-                         topic=None) -> DataFrame:
+def live_counts_to_topic(spark: SparkSession, tables_dir: str, topic=None, **options) -> DataFrame:
     """Running counts published as ``key_word,sentiment,count`` updates to a topic.
 
     ``topic`` is a :class:`~postpulse.sources.topics.KafkaTopic` or a
     :class:`~postpulse.sources.topics.TopicFolder`; by default a folder named
     after the result topic in the run folder.
     """
-    run = Run(spark, "live_counts_to_topic", root)
+    run = Run(spark, tables_dir, "live_counts_to_topic", **options)
     topic = topic or TopicFolder(run.path("sentiment-analysis-result"))
-    feed = read_feed_stream(spark, tables_dir, files_per_batch)
-    scored = J.scored_record_stream(feed, default_rules(spark, tables_dir), scorer_for(spark, tables_dir))
-    counts = J.running_counts(scored).withColumn(
+    counts = J.running_counts(run.scored()).withColumn(
         "value", R.encode_count_update(F.col("key_word"), F.col("sentiment"), F.col("count")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         topic.publish(batch.select("value"), batch_id)
 
-    latest = _counts_run(spark, tables_dir, run, counts, publish=publish)
-    return latest.select("key_word", "sentiment", "count", "value")
+    return run.counts(counts, publish=publish).select("key_word", "sentiment", "count", "value")
 
 
-def latest_counts_from_updates(spark: SparkSession, tables_dir: str,
-                 root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def latest_counts_from_updates(spark: SparkSession, tables_dir: str, root: str | None = None, **options) -> DataFrame:
     """Consume the result topic's update log and keep the largest count per group."""
-    run = Run(spark, "latest_counts_from_updates", root)
-    topic = TopicFolder(run.path("sentiment-analysis-result"))
-    live_counts_to_topic(spark, tables_dir, run.path("producer"), files_per_batch, topic)
+    root = root or run_folder(spark, "latest_counts_from_updates")
+    topic = TopicFolder(os.path.join(root, "sentiment-analysis-result"))
+    live_counts_to_topic(spark, tables_dir, topic, root=os.path.join(root, "producer"), **options)
     return J.latest_counts(J.parse_count_updates(topic.read(spark)))
 
 
-def _start_first_records(agg: DataFrame, run: Run, handle) -> None:
-    """Run an update-mode first-records aggregate; ``handle(new_rows, batch_id)`` gets new keys only."""
-    key = agg.columns[0]
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        new = new_first_records(batch, key).persist()
-        handle(new, batch_id)
-        new.unpersist()
-
-    q = (agg.writeStream.outputMode("update").option("checkpointLocation", run.path("checkpoint"))
-         .foreachBatch(write).trigger(**TO_END).start())
-    _wait(q)
-
-
-def stream_counts_with_dedup(spark: SparkSession, tables_dir: str,
-                             root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Running counts where each post id counts once (its first record).
+def stream_counts_with_dedup(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """Running counts where each post id counts once, as its first record is classed.
 
     Each micro-batch emits the changed groups with their cumulative counts
-    to an update log; the result is the latest count of every group.
+    to an update log; the result is the latest count of every group. When an
+    earlier record of an id arrives late, the counts are corrected.
     """
-    run = Run(spark, "stream_counts_with_dedup", root)
-    rules, scorer = default_rules(spark, tables_dir), scorer_for(spark, tables_dir)
-    totals = RunningTotals(spark, run.path("totals"), ["key_word", "sentiment"])
+    run = Run(spark, tables_dir, "stream_counts_with_dedup", **options)
+    totals = RunningTotals(spark, run.path("totals"), GROUPS)
+    first = FirstRecordLog(spark, run.path("first"), "id", GROUPS)
     log = run.path("updates")
 
-    def handle(first: DataFrame, batch_id: int) -> None:
-        scored = J.scored_stream(first, rules, scorer, ["id"])
-        changed = totals.advance(J.running_counts(scored), batch_id)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changed = totals.advance(first.changes(batch, batch_id), batch_id)
         changed.write.mode("overwrite").parquet(J.batch_folder(log, batch_id))
 
-    _start_first_records(J.first_core_posts(read_feed_stream(spark, tables_dir, files_per_batch)), run, handle)
-    return J.latest_from_log(spark.read.parquet(log), ["key_word", "sentiment"])
+    run.each_batch(J.first_scored_posts(run.feed, *run.rules_and_scorer()), write, "update")
+    return J.latest_from_log(spark.read.parquet(log), GROUPS).where("count > 0")
 
 
-def stream_dedup_by_id(spark: SparkSession, tables_dir: str,
-                       root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_polarity_report(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """The whole per-subject report after every micro-batch, corrected for late first records; returns the last one."""
+    run = Run(spark, tables_dir, "stream_polarity_report", **options)
+    labels = default_labels(spark, tables_dir)
+    totals = RunningTotals(spark, run.path("totals"), GROUPS)
+    first = FirstRecordLog(spark, run.path("first"), "id_str", GROUPS)
+    reports = run.path("reports")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        totals.advance(first.changes(batch, batch_id), batch_id)
+        report = R.polarity_summary(totals.snapshot(batch_id), labels, weight=F.col("count"))
+        report.write.mode("overwrite").parquet(J.batch_folder(reports, batch_id))
+
+    run.each_batch(J.first_scored_exports(run.feed, *run.rules_and_scorer()), write, "update")
+    all_reports = spark.read.parquet(reports)
+    last = all_reports.agg(F.max("batch")).first()[0]
+    return all_reports.where(F.col("batch") == last).drop("batch")
+
+
+def stream_dedup_by_id(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Append each post id's first record once to a table, across micro-batches and restarts."""
-    run = Run(spark, "stream_dedup_by_id", root)
+    run = Run(spark, tables_dir, "stream_dedup_by_id", **options)
     table = run.path("first_records")
 
-    def handle(first: DataFrame, batch_id: int) -> None:
-        (first.select("id_str", "text", "favorite_count", "retweet_count", "part_no", "msg_offset")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (new_first_records(batch, "id_str")
+         .select("id_str", "text", "favorite_count", "retweet_count", "part_no", "msg_offset")
          .write.mode("overwrite").parquet(J.batch_folder(table, batch_id)))
 
-    _start_first_records(J.first_engagement_posts(read_feed_stream(spark, tables_dir, files_per_batch)), run, handle)
+    run.each_batch(J.first_engagement_posts(run.feed), write, "update")
     return spark.read.parquet(table).drop("batch")
 
 
-def _export_run(spark: SparkSession, tables_dir: str, run: Run, scorer, files_per_batch: int | None) -> DataFrame:
-    rules = default_rules(spark, tables_dir)
-    out = run.path("export")
+def _export(run: Run, scorer) -> DataFrame:
+    rules, out = default_rules(run.spark, run.tables_dir), run.path("export")
 
-    def handle(first: DataFrame, batch_id: int) -> None:
-        write_export(J.export_rows(first, rules, scorer), J.batch_folder(out, batch_id), mode="overwrite")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = J.export_rows(new_first_records(batch, "id_str"), rules, scorer)
+        write_export(rows, J.batch_folder(out, batch_id), mode="overwrite")
 
-    _start_first_records(J.first_engagement_posts(read_feed_stream(spark, tables_dir, files_per_batch)), run, handle)
-    return read_export(spark, out)
+    run.each_batch(J.first_engagement_posts(run.feed), write, "update")
+    return read_export(run.spark, out)
 
 
-def deduplicated_scored_export(spark: SparkSession, tables_dir: str,
-                               root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def deduplicated_scored_export(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Append the deduplicated scored export as CSV part files; returns the rows read back.
 
     Each micro-batch's rows go to ``export/batch=<id>/`` as CSV with a
     header; a replayed batch replaces its own files.
     """
-    run = Run(spark, "deduplicated_scored_export", root)
-    return _export_run(spark, tables_dir, run, scorer_for(spark, tables_dir), files_per_batch)
-
+    return _export(Run(spark, tables_dir, "deduplicated_scored_export", **options), scorer_for(spark, tables_dir))
 
-def stream_polarity_report(spark: SparkSession, tables_dir: str,
-                           root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """The whole per-subject report after every micro-batch; returns the last one."""
-    run = Run(spark, "stream_polarity_report", root)
-    rules, scorer = default_rules(spark, tables_dir), scorer_for(spark, tables_dir)
-    labels = default_labels(spark, tables_dir)
-    totals = RunningTotals(spark, run.path("totals"), ["key_word", "sentiment"])
-    reports = run.path("reports")
 
-    def handle(first: DataFrame, batch_id: int) -> None:
-        rows = J.export_rows(first, rules, scorer)
-        totals.advance(J.running_counts(rows), batch_id)
-        snapshot = totals.snapshot(batch_id)
-        report = R.polarity_summary(snapshot, labels, weight=F.col("count"))
-        report.write.mode("overwrite").parquet(J.batch_folder(reports, batch_id))
+def model_scored_export(spark: SparkSession, tables_dir: str, model_dir: str | None = None, **options) -> DataFrame:
+    """The streaming deduplicated export scored by the trained model instead of the lexicon.
 
-    _start_first_records(J.first_engagement_posts(read_feed_stream(spark, tables_dir, files_per_batch)), run, handle)
-    all_reports = spark.read.parquet(reports)
-    last = all_reports.agg(F.max("batch")).first()[0]
-    return all_reports.where(F.col("batch") == last).drop("batch")
+    The model saved in ``model_dir`` is loaded once for the stream; without
+    one, the model trained on these ratings is, and it is trained if there is none.
+    """
+    from ..plans.model import trained_scorer
+    return _export(Run(spark, tables_dir, "model_scored_export", **options), trained_scorer(spark, tables_dir, model_dir))
 
 
-def approx_stream_distinct_counts(spark: SparkSession, tables_dir: str,
-                 root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    run = Run(spark, "approx_stream_distinct_counts", root)
-    feed = read_feed_stream(spark, tables_dir, files_per_batch)
-    sketches = J.approx_distinct_stream(feed, default_rules(spark, tables_dir), scorer_for(spark, tables_dir))
-    return _counts_run(spark, tables_dir, run, sketches)
+def approx_stream_distinct_counts(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """Estimated distinct post ids per subject and class, one sketch of state for each group."""
+    run = Run(spark, tables_dir, "approx_stream_distinct_counts", **options)
+    return run.counts(J.approx_distinct_stream(run.feed, *run.rules_and_scorer()))
 
 
-def filtered_ingest(spark: SparkSession, tables_dir: str,
-                 root: str | None = None, files_per_batch: int | None = None, topic=None) -> DataFrame:
+def filtered_ingest(spark: SparkSession, tables_dir: str, topic=None, **options) -> DataFrame:
     """Publish payloads of records that mention a tracked term, unchanged and without key."""
-    run = Run(spark, "filtered_ingest", root)
+    run = Run(spark, tables_dir, "filtered_ingest", **options)
     topic = topic or TopicFolder(run.path("input-topic"))
     terms = M.tracked_terms_list(read_table(spark, tables_dir, "tracked_terms"))
-    kept = J.tracked_feed_stream(read_feed_stream(spark, tables_dir, files_per_batch), terms)
     log = run.path("published")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        topic.publish(batch.select("value"), batch_id)
-        batch.select("part_no", "msg_offset", "value").write.mode("overwrite").parquet(J.batch_folder(log, batch_id))
-        batch.unpersist()
+        path = J.batch_folder(log, batch_id)
+        batch.select("part_no", "msg_offset", "value").write.mode("overwrite").parquet(path)
+        topic.publish(spark.read.parquet(path).select("value"), batch_id)
 
-    q = (kept.writeStream.option("checkpointLocation", run.path("checkpoint"))
-         .foreachBatch(write).trigger(**TO_END).start())
-    _wait(q)
+    run.each_batch(J.tracked_feed_stream(run.feed, terms), write)
     return spark.read.parquet(log).drop("batch")
 
 
-def topic_replay(spark: SparkSession, tables_dir: str,
-                 root: str | None = None, files_per_batch: int | None = None, topic=None) -> DataFrame:
+def topic_replay(spark: SparkSession, tables_dir: str, topic=None, **options) -> DataFrame:
     """Republish every landed record once, in offset order within each source partition.
 
-    Each micro-batch is grouped by source partition and sorted by offset
-    before publishing; one source partition is published by one task, which
-    is what keeps its order. A hot source partition cannot be split without
-    breaking that order, so its load per task is bounded by the micro-batch
-    size instead (``files_per_batch`` here, ``maxOffsetsPerTrigger`` on Kafka).
+    A topic folder keeps offsets, so each task publishes a stretch of offsets
+    and a hot source partition is spread over many tasks. A Kafka topic has
+    only the order of writing, so there one task publishes a source partition;
+    bound its load with ``maxOffsetsPerTrigger`` or ``files_per_batch``.
     """
-    run = Run(spark, "topic_replay", root)
+    run = Run(spark, tables_dir, "topic_replay", **options)
     topic = topic or TopicFolder(run.path("replay-topic"))
-    feed = read_feed_stream(spark, tables_dir, files_per_batch).select("topic", "part_no", "msg_offset", "value")
-    records = feed.dropDuplicates(M.POSITION)
+    records = run.feed.select(*M.POSITION, "value").dropDuplicates(M.POSITION)
+    dealt_by = ["part_no", "msg_offset"] if topic.keeps_offsets else ["part_no"]
     log = run.path("published")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ordered = (batch.repartition("part_no").sortWithinPartitions("part_no", "msg_offset")
-                   .select(F.col("part_no").alias("partition"), "part_no", "msg_offset", "value"))
-        ordered = ordered.persist()
-        topic.publish(ordered.select("partition", "value"), batch_id)
-        ordered.select("part_no", "msg_offset", "value").write.mode("overwrite").parquet(J.batch_folder(log, batch_id))
-        ordered.unpersist()
-
-    q = (records.writeStream.option("checkpointLocation", run.path("checkpoint"))
-         .foreachBatch(write).trigger(**TO_END).start())
-    _wait(q)
+        path = J.batch_folder(log, batch_id)
+        (batch.select("part_no", "msg_offset", "value").repartitionByRange(*dealt_by)
+         .sortWithinPartitions("part_no", "msg_offset").write.mode("overwrite").parquet(path))
+        written = spark.read.parquet(path).withColumn("partition", F.col("part_no"))
+        if not topic.keeps_offsets:
+            written = written.repartition("part_no").sortWithinPartitions("part_no", "msg_offset")
+        topic.publish(written.select("partition", "msg_offset", "value"), batch_id)
+
+    run.each_batch(records, write)
     return spark.read.parquet(log).drop("batch")
-
-
-def model_scored_export(spark: SparkSession, tables_dir: str,
-                        root: str | None = None, files_per_batch: int | None = None,
-                        model_dir: str | None = None) -> DataFrame:
-    """The streaming deduplicated export scored by the trained model instead of the lexicon.
-
-    The model saved in ``model_dir`` is loaded once for the stream; without
-    one it is trained and saved first.
-    """
-    from ..plans.model import trained_scorer
-    run = Run(spark, "model_scored_export", root)
-    return _export_run(spark, tables_dir, run, trained_scorer(spark, tables_dir, model_dir), files_per_batch)

@@ -193,3 +193,29 @@ def test_feed_written_as_a_folder_streams_too(spark, data_dir, scratch):
     got = runs.live_sentiment_counts(spark, folder)
     want = feed.sentiment_counts(spark, folder)
     assert as_counter(got, ["key_word", "sentiment", "count"]) == as_counter(want, ["key_word", "sentiment", "count"])
+
+
+def test_totals_follow_a_first_record_that_lands_late(spark, data_dir, scratch):
+    """Files land in reverse log order and the copies of a post differ in text (made up for the test)."""
+    folder = os.path.join(scratch, "landing")
+    for name in ("subject_rules", "lexicon_terms"):
+        copy_table(os.path.join(data_dir, "sf0.001"), folder, name)
+    write_feed(folder, feed_rows([post(1, "tessaly is bad."), post(2, "quorvel is good.")], part_no=1, minute=9),
+               "feed_messages_1.parquet")
+    write_feed(folder, feed_rows([post(1, "quorvel is good.")], part_no=0, minute=5), "feed_messages_2.parquet")
+    write_feed(folder, feed_rows([post(1, "quorvel is here."), post(3, "quorvel is good.")], part_no=2, minute=1),
+               "feed_messages_3.parquet")
+    counts = runs.stream_counts_with_dedup(spark, folder, files_per_batch=1)
+    first = feed.score_posts(feed.dedup_by_id(spark, folder), feed.default_rules(spark, folder),
+                             feed.scorer_for(spark, folder), ["id_str"])
+    want = as_counter(first.groupBy("key_word", "sentiment").count(), ["key_word", "sentiment", "count"])
+    assert as_counter(counts, ["key_word", "sentiment", "count"]) == want
+    report, batch = runs.stream_polarity_report(spark, folder, files_per_batch=1), exports.feed_polarity_report(spark, folder)
+    assert as_counter(report, batch.columns) == as_counter(batch, batch.columns)
+
+
+def test_jobs_take_another_source_and_trigger(spark, landing):
+    stream = spark.readStream.schema(spark.read.parquet(os.path.join(landing, "feed_messages_1.parquet")).schema).parquet(
+        os.path.join(landing, "feed_messages_1*"))
+    counts = runs.live_counts_to_topic(spark, landing, feed=stream, trigger={"once": True})
+    assert sum(r["count"] for r in counts.collect()) == 3
