@@ -21,11 +21,11 @@ from ..storage import run_folder, write_table
 from .feed import default_labels, default_rules, score_posts, scored_posts, scorer_for
 
 
-def export_rows_from(posts: DataFrame, rules, scorer) -> DataFrame:
-    """Export rows from first-per-id engagement posts (columns of :func:`messages.dedup_by_id`)."""
+def export_rows_from(posts: DataFrame, rules, scorer, *keep: str) -> DataFrame:
+    """Export rows from engagement posts (columns of :func:`messages.dedup_by_id`), after the columns to ``keep``."""
     cleaned = posts.withColumn("tweet", clean_csv(F.col("text")))
     scored = score_posts(cleaned, rules, scorer, ["id_str"], text_col="tweet")
-    return scored.select("key_word", "tweet", F.col("favorite_count").alias("likes"),
+    return scored.select(*keep, "key_word", "tweet", F.col("favorite_count").alias("likes"),
                          F.col("retweet_count").alias("RTs"), "sentiment")
 
 
@@ -58,12 +58,24 @@ def feed_polarity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.polarity_summary(rows, subjects.labels)
 
 
+def deduplicated_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The export rows without their texts.
+
+    Records are scored before the first one of each id is chosen, so the
+    shuffle by id carries a label, a class and two counters instead of a text.
+    """
+    posts = M.parse_engagement(read_feed(spark, tables_dir), "log_ts", dedup=False)
+    rows = export_rows_from(posts, default_rules(spark, tables_dir), scorer_for(spark, tables_dir),
+                            "id_str", *M.DELIVERY_ORDER).drop("tweet")
+    return M.first_per_key(rows, "id_str", M.DELIVERY_ORDER)
+
+
 def engagement_by_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.engagement_by_class(deduplicated_export_rows(spark, tables_dir))
+    return R.engagement_by_class(deduplicated_engagement(spark, tables_dir))
 
 
 def approx_engagement_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.approx_like_quantiles(deduplicated_export_rows(spark, tables_dir))
+    return R.approx_like_quantiles(deduplicated_engagement(spark, tables_dir))
 
 
 def approx_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -225,10 +225,11 @@ def top_senders_by_subject(spark: SparkSession, tables_dir: str, k: int = 10) ->
     tagged = tag_subject(posts.withColumn("text", clean_stream(F.col("text"))), "text",
                          default_rules(spark, tables_dir))
     records = M.drop_copies(tagged.select(*M.POSITION, "key_word", "user_id"))
-    per_user = (records.where(F.col("user_id").isNotNull())
-                .groupBy("key_word", "user_id").agg(F.count(F.lit(1)).alias("posts")))
-    totals = records.groupBy("key_word").agg(F.count(F.lit(1)).alias("_total"))
-    top = R.top_per_group(per_user, "key_word", "user_id", "posts", k)
+    # Written once, so that the ranking and the totals share one pass over the feed.
+    per_user = write_table(records.groupBy("key_word", "user_id").agg(F.count(F.lit(1)).alias("posts")),
+                           run_folder(spark, "posts_by_sender"))
+    totals = per_user.groupBy("key_word").agg(F.sum("posts").alias("_total"))
+    top = R.top_per_group(per_user.where(F.col("user_id").isNotNull()), "key_word", "user_id", "posts", k)
     return (top.join(totals, "key_word")
             .select("key_word", F.col("rank").cast("int").alias("rank"), "user_id", "posts",
                     (F.col("posts") / F.col("_total")).alias("share")))
