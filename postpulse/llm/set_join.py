@@ -43,6 +43,8 @@ GROUP_SETS = 1024
 #: Larger sets look for shared n-grams in this part of the hash range only.
 SHARE = 0.4
 WHOLE_SETS = 128
+#: Up to so many ids of candidates (8 MB) go to every task; beyond that their texts are shuffled to the ids.
+SENT_IDS = 1_000_000
 
 
 def sets_of(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -121,6 +123,8 @@ def link_similar(docs: DataFrame, n: int = 5, threshold: int = 80) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(digests), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))], ["doc_id", "digest", "grams"])
 
     candidates = found.where("candidate AND n_shingles > 0").select("doc_id").distinct()
+    if candidates.count() <= SENT_IDS:
+        candidates = F.broadcast(candidates)
     sets = write_table(texts.join(candidates, "doc_id").mapInArrow(to_sets, "doc_id long, digest binary, grams array<long>"), f"{folder}/sets")
     classes = write_table(sets.groupBy("digest").agg(F.min("doc_id").alias("first_id")), f"{folder}/classes")
     single = write_table(sets.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "grams").dropDuplicates(["doc_id"]), f"{folder}/single")
