@@ -72,6 +72,8 @@ def find_repeats(docs: DataFrame, make: Callable[[pa.RecordBatch], tuple[np.ndar
             for k, (a, b) in enumerate(zip(edges, np.append(edges[1:], len(key)), strict=True)):
                 if b > a:
                     out.append((k, name, None, pack(key=key[a:b], doc=ids[a:b], place=place[a:b])))
+            del key, row, place, order, known, open_, ids, found
+            give_back_memory()
             for row_ in out:
                 yield pa.RecordBatch.from_arrays([pa.array([row_[0]]), pa.array([row_[1]]), pa.array([row_[2]], pa.binary()), pa.array([row_[3]])], ["meets", "block", "sheet", "body"])
 
@@ -85,6 +87,8 @@ def find_repeats(docs: DataFrame, make: Callable[[pa.RecordBatch], tuple[np.ndar
         counts = np.zeros(len(keys), bool)
         counts[order] = settle(keys[order], ids[order])[0]
         packed = split_by(sender, counts, ids, place, len(bodies))
+        del keys, order
+        give_back_memory()
         return pa.table({"block": table.column("block"), "sheet": pa.nulls(len(bodies), pa.binary()), "body": pa.array(packed, pa.binary())})
 
     def gather(table: pa.Table) -> pa.Table:

@@ -160,7 +160,8 @@ def link_similar(docs: DataFrame, n: int = 5, threshold: int = 80) -> DataFrame:
         linked = labels != np.arange(len(ids))
         return pa.table({"a": ids[linked], "b": ids[labels[linked]]})
 
-    links = meets.join(single, "doc_id").groupBy("group", "low", "high").applyInArrow(compare, "a long, b long")
+    # Written, so that no task needs Python workers for the comparison and the components at once.
+    links = write_table(meets.join(single, "doc_id").groupBy("group", "low", "high").applyInArrow(compare, "a long, b long"), f"{folder}/links")
     joined = components(links).withColumnRenamed("id", "first_id")
     placed = (
         sets.select("doc_id", "digest").join(classes, "digest").join(joined, "first_id", "left")
