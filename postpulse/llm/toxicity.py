@@ -89,18 +89,27 @@ def fit_machine(texts: pa.Array, labels: np.ndarray, steps: int = 3000, batch: i
     if len(np.unique(labels)) < 2:
         return None
     pieces = [terms(texts.slice(k, 500)) for k in range(0, len(texts), 500)]
-    found = np.concatenate([x[0] for x in pieces])
-    counts = np.concatenate([np.diff(x[1]) for x in pieces])
-    known, code = np.unique(found, return_inverse=True)
-    times, toxic = np.bincount(code), np.bincount(code, weights=np.repeat(labels, counts))
-    expected = times * labels.mean()
-    lean = np.abs(toxic - expected) / np.sqrt(expected * (1 - labels.mean()))
-    known = known[(times >= LEAST_TEXTS) & (lean >= LEAST_LEAN)]
+    of_toxic = [np.repeat(labels[k : k + 500] == 1, np.diff(x[1])) for k, x in zip(range(0, len(texts), 500), pieces, strict=True)]
+    share, chosen_terms = labels.mean(), []
+    # Terms are counted in eighths of the hash range, which bounds the memory for sorting.
+    for eighth in range(8):
+        inside = [x[0] >> np.uint64(61) == eighth for x in pieces]
+        found = np.concatenate([x[0][i] for x, i in zip(pieces, inside, strict=True)])
+        term, times = np.unique(found, return_counts=True)
+        toxic_term, toxic_times = np.unique(found[np.concatenate([x[i] for x, i in zip(of_toxic, inside, strict=True)])], return_counts=True)
+        toxic, expected = np.zeros(len(term)), times * share
+        toxic[np.searchsorted(term, toxic_term)] = toxic_times
+        lean = np.abs(toxic - expected) / np.sqrt(expected * (1 - share))
+        chosen_terms.append(term[(times >= LEAST_TEXTS) & (lean >= LEAST_LEAN)])
+    known = np.concatenate(chosen_terms)
     if not len(known):
         return None
     random = np.random.default_rng(seed)
     model = FactorizationMachine(known, float(np.log(labels.mean() / (1 - labels.mean()))), np.zeros(len(known)), random.normal(0, 0.01, (len(known), FACTORS)))
-    at, edges = model.look_up(found, np.concatenate([[0], np.cumsum(counts)]))
+    looked_up = [model.look_up(*x) for x in pieces]
+    at = np.concatenate([x[0] for x in looked_up])
+    edges = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(x[1]) for x in looked_up]))])
+    del pieces, of_toxic, inside, found
     seen_w, seen_v, seen_b = np.full(len(known), 1e-2), np.full((len(known), FACTORS), 1e-2), 1e-2
     for _ in range(max(8, steps * batch // len(labels))):
         order = random.permutation(len(labels))
@@ -132,7 +141,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_TEXTS
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))
     sample = docs.where(drawn).select("doc_id", "text").join(usable.where(drawn), "doc_id").orderBy("doc_id").select("text", "label").toArrow()
     texts = pa.concat_arrays([pa.array([], pa.large_binary()), *[x.cast(pa.large_binary()) for x in sample.column("text").chunks]])
-    return fit_machine(texts, sample.column("label").to_numpy().astype(float))
+    marks = sample.column("label").to_numpy().astype(float)
+    del sample
+    return fit_machine(texts, marks)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine | None) -> DataFrame:
