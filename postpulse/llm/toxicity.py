@@ -4,7 +4,7 @@ A text's terms are its lower-cased words, cut at anything but letters and
 digits, and the first four and six bytes of longer words, which catch inflected
 forms. Each term known to the model has a weight and a short vector; the score
 adds the weights and the products of all pairs of vectors, so a pair of terms
-can count for more than its two words do.
+can count for more than its two words do, also where each word alone says nothing.
 
 The model is fitted where the job starts, on a sample of at most
 ``TRAINING_TEXTS`` labelled texts (about; chosen by a hash of ``doc_id``), which
@@ -26,12 +26,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.quality import in_fold
+from postpulse.llm.repeats import runs
 from postpulse.llm.words import BASE, LOWER_KEYS, Words, mix, slices
 
 TRAINING_TEXTS = 20_000
-#: Terms found in fewer training texts, or as often among toxic texts as chance explains (in standard deviations), carry no weight.
+#: Terms found in fewer training texts carry no weight.
 LEAST_TEXTS = 3
-LEAST_LEAN = 4.0
+#: What chance explains, in standard deviations.
+NOISE = 4.0
+#: Times that the fit goes over all texts, at least, and texts in each of its steps.
+ROUNDS = 8
+BATCH = 64
 FACTORS = 4
 STEMS = (4, 6)
 
@@ -84,13 +89,73 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(self.raw(*self.look_up(*terms(texts)))[0], -30, 30)))
 
 
-def fit_machine(texts: pa.Array, labels: np.ndarray, steps: int = 3000, batch: int = 64, rate: float = 0.1, decay: float = 1e-4, seed: int = 6) -> FactorizationMachine | None:
-    """Fit by logistic loss and AdaGrad; None unless both labels occur."""
+def batches_of(model: FactorizationMachine, at: np.ndarray, edges: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, float]]:
+    """Go over all texts in batches.
+
+    Gives the terms of each batch, the slopes of the logistic loss by their vectors
+    and weights, the sums of squares of what single texts add to these, and the
+    slope by the bias.
+    """
+    order = random.permutation(len(labels))
+    for start in range(0, len(order), BATCH):
+        chosen = order[start : start + BATCH]
+        lengths = edges[chosen + 1] - edges[chosen]
+        local = np.concatenate([[0], np.cumsum(lengths)])
+        used = at[np.arange(local[-1]) + np.repeat(edges[chosen] - local[:-1], lengths)]
+        raw, total = model.raw(used, local)
+        error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - labels[chosen]) / len(chosen)
+        each = np.repeat(error, lengths)
+        columns = np.column_stack([each[:, None] * (np.repeat(total, lengths, axis=0) - model.vectors[used]), each])
+        if not len(used):
+            yield used, columns, columns, error.sum()
+            continue
+        # The terms of each text are in order, which a stable sort makes use of.
+        by_term = np.argsort(used, kind="stable")
+        used, columns = used[by_term], columns[by_term]
+        starts = runs(used)
+        yield used[starts], np.add.reduceat(columns, starts), np.add.reduceat(columns**2, starts), error.sum()
+
+
+def fit_leaning(model: FactorizationMachine, at: np.ndarray, edges: np.ndarray, labels: np.ndarray, rounds: int, random: np.random.Generator, rate: float = 0.1, decay: float = 1e-4) -> None:
+    """Fit the given terms by AdaGrad."""
+    seen_w, seen_v, seen_b = np.full(len(model.known), 1e-2), np.full((len(model.known), FACTORS), 1e-2), 1e-2
+    for _ in range(rounds):
+        for term, slope, _, slope_b in batches_of(model, at, edges, labels, random):
+            slope_v, slope_w = slope[:, :-1] + decay * model.vectors[term], slope[:, -1] + decay * model.weights[term]
+            seen_w[term] += slope_w**2
+            seen_v[term] += slope_v**2
+            model.weights[term] -= rate * slope_w / np.sqrt(seen_w[term])
+            model.vectors[term] -= rate * slope_v / np.sqrt(seen_v[term])
+            seen_b += slope_b**2
+            model.bias -= rate * slope_b / np.sqrt(seen_b)
+
+
+def fit_all(model: FactorizationMachine, at: np.ndarray, edges: np.ndarray, labels: np.ndarray, rounds: int, random: np.random.Generator, rate: float = 0.3) -> np.ndarray:
+    """Go on with all terms by dual averaging; returns which terms moved.
+
+    A value moves from its start as far as the sum of its slopes stands out from
+    their noise. Otherwise the many rare terms would learn single texts by heart.
+    """
+    start = np.column_stack([model.vectors, model.weights])
+    total, squares = np.zeros(start.shape), np.full(start.shape, 1e-12)
+    for k in range(rounds):
+        for term, slope, square, _ in batches_of(model, at, edges, labels, random):
+            total[term] += slope
+            squares[term] += square
+            # Each round shows the same texts again, which adds to the sum but is no new evidence.
+            beyond = np.maximum(0, np.abs(total[term]) / np.sqrt(squares[term]) - NOISE * np.sqrt(k + 1))
+            moved = start[term] - rate * np.sign(total[term]) * beyond
+            model.vectors[term], model.weights[term] = moved[:, :-1], moved[:, -1]
+    return (np.column_stack([model.vectors, model.weights]) != start).any(1)
+
+
+def fit_machine(texts: pa.Array, labels: np.ndarray, steps: int = 3000, seed: int = 6) -> FactorizationMachine | None:
+    """Fit terms that lean to one label by themselves first, then all terms on what is left; None unless both labels occur."""
     if len(np.unique(labels)) < 2:
         return None
     pieces = [terms(texts.slice(k, 500)) for k in range(0, len(texts), 500)]
     of_toxic = [np.repeat(labels[k : k + 500] == 1, np.diff(x[1])) for k, x in zip(range(0, len(texts), 500), pieces, strict=True)]
-    share, chosen_terms = labels.mean(), []
+    share, chosen_terms, leans = labels.mean(), [], []
     # Terms are counted in eighths of the hash range, which bounds the memory for sorting.
     for eighth in range(8):
         inside = [x[0] >> np.uint64(61) == eighth for x in pieces]
@@ -100,38 +165,27 @@ def fit_machine(texts: pa.Array, labels: np.ndarray, steps: int = 3000, batch: i
         toxic, expected = np.zeros(len(term)), times * share
         toxic[np.searchsorted(term, toxic_term)] = toxic_times
         lean = np.abs(toxic - expected) / np.sqrt(expected * (1 - share))
-        chosen_terms.append(term[(times >= LEAST_TEXTS) & (lean >= LEAST_LEAN)])
-    known = np.concatenate(chosen_terms)
+        chosen_terms.append(term[times >= LEAST_TEXTS])
+        leans.append(lean[times >= LEAST_TEXTS] >= NOISE)
+    del of_toxic, inside, found
+    known, leaning = np.concatenate(chosen_terms), np.concatenate(leans)
     if not len(known):
         return None
     random = np.random.default_rng(seed)
-    model = FactorizationMachine(known, float(np.log(labels.mean() / (1 - labels.mean()))), np.zeros(len(known)), random.normal(0, 0.01, (len(known), FACTORS)))
-    looked_up = [model.look_up(*x) for x in pieces]
-    at = np.concatenate([x[0] for x in looked_up])
-    edges = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(x[1]) for x in looked_up]))])
-    del pieces, of_toxic, inside, found
-    seen_w, seen_v, seen_b = np.full(len(known), 1e-2), np.full((len(known), FACTORS), 1e-2), 1e-2
-    for _ in range(max(8, steps * batch // len(labels))):
-        order = random.permutation(len(labels))
-        for start in range(0, len(order), batch):
-            chosen = order[start : start + batch]
-            lengths = edges[chosen + 1] - edges[chosen]
-            local = np.concatenate([[0], np.cumsum(lengths)])
-            used = at[np.arange(local[-1]) + np.repeat(edges[chosen] - local[:-1], lengths)]
-            raw, total = model.raw(used, local)
-            error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - labels[chosen]) / len(chosen)
-            each = np.repeat(error, lengths)
-            columns = np.column_stack([each[:, None] * (np.repeat(total, lengths, axis=0) - model.vectors[used]), each])
-            term, back = np.unique(used, return_inverse=True)
-            slope = np.column_stack([np.bincount(back, weights=c, minlength=len(term)) for c in columns.T])
-            slope_v, slope_w = slope[:, :-1] + decay * model.vectors[term], slope[:, -1] + decay * model.weights[term]
-            seen_w[term] += slope_w**2
-            seen_v[term] += slope_v**2
-            model.weights[term] -= rate * slope_w / np.sqrt(seen_w[term])
-            model.vectors[term] -= rate * slope_v / np.sqrt(seen_v[term])
-            seen_b += error.sum() ** 2
-            model.bias -= rate * error.sum() / np.sqrt(seen_b)
-    return model
+    model = FactorizationMachine(known, float(np.log(share / (1 - share))), np.zeros(len(known)), random.normal(0, 0.01, (len(known), FACTORS)))
+    at, counts = [], []
+    while pieces:
+        numbers, edges = model.look_up(*pieces.pop(0))
+        at.append(numbers.astype(np.int32))
+        counts.append(np.diff(edges))
+    at, edges = np.concatenate(at), np.concatenate([[0], np.cumsum(np.concatenate(counts))])
+    first = leaning[at]
+    fit_leaning(model, at[first], np.concatenate([[0], np.cumsum(first)])[edges], labels, max(ROUNDS, steps * BATCH // len(labels)), random)
+    # A term that never moved has no weight, and its vector is still the random start.
+    fitted = fit_all(model, at, edges, labels, min(ROUNDS, max(2, ROUNDS * steps // len(labels))), random) | leaning
+    if not fitted.any():
+        return None
+    return FactorizationMachine(known[fitted], model.bias, model.weights[fitted], model.vectors[fitted])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_TEXTS) -> FactorizationMachine | None:

@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -159,6 +160,21 @@ def test_held_out_accuracy(spark, data_dir):
         assert np.mean([r["predicted"] == r[column] for r in rows]) >= least
 
 
+def test_toxic_only_by_pairs_of_neutral_words():
+    draw = random.Random(4)
+    rows = []
+    for i in range(3000):
+        # Made up for the test: each of the four words is as frequent in toxic as in clean texts.
+        who, what = i % 2, i // 2 % 2
+        words = [f"w{draw.randrange(300)}" for _ in range(12)] + [("north", "south")[who], ("rain", "snow")[what]]
+        draw.shuffle(words)
+        rows.append((" ".join(words).encode(), float(who == what)))
+    texts, labels = pa.array([r[0] for r in rows], pa.large_binary()), np.array([r[1] for r in rows])
+    model = toxicity.fit_machine(texts[:2400], labels[:2400])
+    assert model is not None
+    assert np.mean((model.score(texts[2400:]) >= 0.5) == labels[2400:]) >= 0.98
+
+
 def test_derived_records():
     fields, text = warc.read_page("http://a.example/b/", '<html lang="en"><title>T &amp; t</title><script>x<y</script><p class="a>b">One<br>two <a href="c?d=1">three</a> 1 < 2<!-- no')
     assert fields == "title: T & t\r\nlanguage: en\r\noutlink: http://a.example/b/c?d=1\r\n"
