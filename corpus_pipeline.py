@@ -28,9 +28,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group linked by five-word shingles with a similarity of 0.8 or more."""
-    groups = set_join.link_similar(docs, n=5, threshold=80)
-    dropped = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    # Ids may be null or repeated, so rows are linked by numbers of their own; written, so that a row keeps its number.
+    rows = write_table(docs.withColumn("_row", F.monotonically_increasing_id()), f"{run_folder(spark, 'near-copies')}/rows")
+    groups = set_join.link_similar(rows.select(F.col("_row").alias("doc_id"), "text"), n=5, threshold=80).withColumnRenamed("doc_id", "_row")
+    # The smallest id stays; a row without id only if no other has one.
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"), "_row")
+    stays = groups.join(rows.select("_row", order.alias("order")), "_row").groupBy("component_id").agg(F.min("order")["_row"].alias("_row"))
+    dropped = groups.join(stays, "_row", "left_anti").select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from postpulse.llm import exact_dedup, mixing, near_vectors, passages, quality, set_join, token_files, tokens, toxicity, warc
 from postpulse.llm.links import components
 
@@ -106,6 +107,19 @@ def test_similar_sets(spark, docs, group, monkeypatch):
     assert got == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_near_copies_without_ids(spark):
+    draw = random.Random(5)
+    base = [[f"w{draw.randrange(10**6)}" for _ in range(200)] for _ in range(3)]
+    near = [" ".join([*words[:-1], "end"]) for words in base]
+    base = [" ".join(words) for words in base]
+    rows = [(None, base[0]), (4, near[0]), (3, base[0] + " more"), (None, base[1]), (None, near[1]), (7, base[2]), (7, "other text"), (8, near[2]), (None, None)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert len(kept) == 5
+    left = {tuple(r) for r in kept}
+    assert {(3, base[0] + " more"), (7, base[2]), (7, "other text"), (None, None)} < left
+    assert len(left & {(None, base[1]), (None, near[1])}) == 1
+
+
 def test_near_vectors(spark, monkeypatch):
     draw = np.random.default_rng(2)
     centers = draw.normal(size=(12, 8))
