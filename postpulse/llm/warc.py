@@ -25,11 +25,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][a-zA-Z0-9]*+)([^>]*+)>|<[!?][^>]*+>""")
-HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|$)", re.I | re.S)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)(?:</title\s*>|$)", re.I | re.S)
-LANGUAGE = re.compile(r"<html\b[^>]*?\slang\s*=\s*[\"']?([^\s\"'>]+)", re.I)
-LINK = re.compile(r"<a\b[^>]*?\shref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: What follows an element's name; other characters belong to the name, as in <title-bar>.
+END = r"(?=[\s/>])"
+#: A quote opens a value only after an equals sign; elsewhere it is a stray one.
+VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)"""
+TAG = re.compile(rf"</?([a-zA-Z][^\s/>]*+)(?:[^>=]++|{VALUE}|=)*+>|</?([a-zA-Z][^\s/>]*+)[^>]*+>|<[!?][^>]*+>")
+HIDDEN = re.compile(rf"<!--.*?(?:-->|$)|<(script|style|template|noscript){END}.*?(?:</\1{END}[^>]*+>|$)", re.I | re.S)
+TITLE = re.compile(rf"<title{END}[^>]*>(.*?)(?:</title{END}[^>]*+>|$)", re.I | re.S)
+LANGUAGE = re.compile(rf"<html{END}[^>]*?\slang\s*=\s*[\"']?([^\s\"'>]+)", re.I)
+LINK = re.compile(rf"<a{END}[^>]*?\shref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements that stand on lines of their own.
 BLOCKS = set("address article aside blockquote br dd div dl dt figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section table td th tr ul".split())
 BLANKS = re.compile(r"[^\S\n]+")
@@ -38,7 +42,7 @@ LINES = re.compile(r" ?\n[ \n]*")
 
 def clean_text(markup: str) -> str:
     """Markup as text: tags removed, entities resolved, one line for each block."""
-    text = TAG.sub(lambda tag: "\n" if (tag[2] or tag[5] or "").lower() in BLOCKS else "", markup.replace("\n", " "))
+    text = TAG.sub(lambda tag: "\n" if (tag[1] or tag[2] or "").lower() in BLOCKS else "", markup.replace("\n", " "))
     return LINES.sub("\n", BLANKS.sub(" ", html.unescape(text))).strip()
 
 

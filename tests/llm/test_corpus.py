@@ -195,6 +195,14 @@ def test_derived_records():
     assert text == "One\ntwo three 1 < 2"
 
 
+def test_stray_quotes_and_custom_elements():
+    # Markup made up for the test, malformed on purpose.
+    assert warc.read_page("", '<a href="x"">one</a> 5" <b>two</b>')[1] == 'one 5" two'
+    assert warc.read_page("", "<i title='a>b' c=d'>it</i> isn't <i>lost</i>")[1] == "it isn't lost"
+    assert warc.read_page("", "<template-card>one</template-card> <style-guide>two</style-guide><style>no</style > three")[1] == "one two three"
+    assert warc.read_page("", "<title-bar>bar</title-bar> <title>T</title>text") == ("title: T\r\n", "bar text")
+
+
 def test_records_refer_to_their_response(spark):
     pages = spark.createDataFrame([(1, "http://a.example", "<p>x", "HTTP/1.1 200 OK\r\nServer: s"), (2, None, None, None)], "page_id long, url string, html string, http_headers string")
     rows = warc.derive_records(pages).collect()
