@@ -130,10 +130,12 @@ def plan_mix(docs: DataFrame, weights: DataFrame, max_repeats: float = 3.0, seed
     first = write_table(take_in_order(ranked, per_source), f"{folder}/first")
     behind = first.where("NOT inside AND size <= gap").withColumn("to_fill", F.col("gap")).select(ranked.columns)
     second = write_table(take_in_order(behind, per_source), f"{folder}/second")
-    # The document that best fits the gap that is left closes it.
+    # Of all documents not yet taken, also those larger than the gap that is left, the one that fits it best closes it.
+    left = second.groupBy(F.col("source").alias("of")).agg(F.min("gap").alias("left"))
+    larger = first.where("NOT inside AND size > gap").join(per_source(left), same, "left").withColumn("gap", F.coalesce("left", "gap"))
     miss = F.abs(F.col("size") - F.col("gap"))
     closing = (
-        second.where(~F.col("inside") & (miss < F.col("gap"))).groupBy("source")
+        second.where(~F.col("inside")).unionByName(larger.select(second.columns)).where(miss < F.col("gap")).groupBy("source")
         .agg(F.min(F.struct(miss, "doc_id"))["doc_id"].alias("doc_id"))
     )
     inside = first.where("inside").select("doc_id").unionByName(second.where("inside").select("doc_id"))

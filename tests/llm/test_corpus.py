@@ -72,6 +72,13 @@ def test_mix_reaches_targets(spark, docs):
     assert repeated.count() == sum(r["copies"] for r in rows)
 
 
+def test_mix_repeats_a_single_document(spark):
+    docs = spark.createDataFrame([(0, "long", 100)] + [(i, "short", 100) for i in range(1, 10)], "doc_id long, source string, size long")
+    plan = mixing.plan_mix(docs, spark.createDataFrame([("long", 19), ("short", 81)], "source string, weight int")).collect()
+    assert next((r["target"], r["copies"]) for r in plan if r["source"] == "long") == (pytest.approx(190), 2)
+    assert sum(r["copies"] for r in plan if r["source"] == "short") == 8
+
+
 def test_token_ids_equal_the_library(spark, docs):
     library = Tokenizer.from_file(tokens.default_tokenizer())
     ids = {i: library.encode(t, add_special_tokens=False).ids for i, t in texts(docs).items()}
