@@ -1,13 +1,13 @@
-"""Remove passages that repeat an earlier document: seed and extend.
+"""Remove passages that repeat an earlier document, found by shared anchors.
 
 1. Seeds: of every ``LENGTH`` consecutive words the five-word run with the
    smallest hash is an anchor (winnowing), so two documents that share a passage
    of that length share an anchor in it. Anchors found in one document only are dropped.
-2. Extension: around each shared anchor the text is compared in both directions,
-   as far as a passage of ``LENGTH`` words that contains the anchor can reach.
-   Matches that overlap or touch run together into maximal repeats.
-3. Words inside a repeat are removed if the passage also starts in a document
-   with a smaller ``doc_id``. Passages are judged on the input.
+2. Look-up: every passage of ``LENGTH`` words that contains a shared anchor is
+   hashed, and the hashes of all documents are compared.
+3. A passage's words are removed if a document with a smaller ``doc_id`` has the
+   passage too. Together these passages cover every longer repeat. They are
+   judged on the input.
 
 Words are compared by 64-bit hashes. A null text has no words. Rows that share
 ``doc_id`` are one document; a null ``doc_id`` comes before all others.
