@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.llm import exact_dedup, mixing, near_vectors, passages, quality, set_join, token_files, tokens, toxicity, warc
+from postpulse.llm import exact_dedup, mixing, near_vectors, passages, quality, ranked_search, set_join, token_counts, token_files, tokens, toxicity, warc
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def derived_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metadata and plain-text records of all pages."""
     return warc.derive_records(read(spark, tables_dir, "pages"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 best documents for each benchmark item by a lexical score."""
+    return ranked_search.rank_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), k=50)
+
+
+def token_counts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document."""
+    return token_counts.count_tokens(read(spark, tables_dir, "documents"))

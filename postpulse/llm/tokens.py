@@ -77,8 +77,10 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         return pa.array([], pa.binary()), np.zeros(len(texts), np.int64)
     blanks = np.flatnonzero(SPACE[data])
     blanks = blanks[blanks > 0]
-    opens = offsets[:-1][offsets[:-1] < len(data)]
-    starts = np.union1d(opens, blanks[surely_letter(data, blanks)])
+    opens = np.zeros(len(data), bool)
+    opens[blanks[surely_letter(data, blanks)]] = True
+    opens[offsets[:-1][offsets[:-1] < len(data)]] = True
+    starts = np.flatnonzero(opens)
     edges = np.append(starts, len(data))
     pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)])
     return pieces, np.diff(np.searchsorted(starts, offsets))
