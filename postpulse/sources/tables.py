@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 FEED_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -111,3 +112,30 @@ def read_feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger
     """
     reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
     return reader.parquet(os.path.join(tables_dir, FEED_FILES))
+
+
+def start_record_slices(spark: SparkSession, tables_dir: str, folder: str, records: int, trigger: dict, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Cut the landed feed into files of at most ``records`` records, in delivery order.
+
+    A file source counts files, not records. Read with :func:`read_slices`, one
+    of these files is one micro-batch, so a stream takes a bounded number of
+    records at a time however large the landed files are. The cutting stream has
+    its own checkpoint beside the slices and replaces a batch that it repeats.
+
+    Slices are written one after the other, because the stream takes them in the
+    order of their modification times. That is one task, which still cuts far more
+    records than a stream of such small micro-batches can take.
+    """
+    def cut(batch: DataFrame, batch_id: int) -> None:
+        ordered = batch.repartitionByRange(1, "log_ts", "part_no", "msg_offset").sortWithinPartitions("log_ts", "part_no", "msg_offset")
+        (ordered.write.mode("overwrite").option("maxRecordsPerFile", records)
+         .parquet(os.path.join(folder, "slices", f"cut-{batch_id:012d}")))
+
+    return (read_feed_stream(spark, tables_dir, max_files_per_trigger).writeStream
+            .option("checkpointLocation", os.path.join(folder, "checkpoint")).foreachBatch(cut).trigger(**trigger).start())
+
+
+def read_slices(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream over the slices in ``folder``, one at a time."""
+    return (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1)
+            .parquet(os.path.join(folder, "slices", "cut-*")))

@@ -129,6 +129,29 @@ def first_engagement_posts(feed: DataFrame) -> DataFrame:
     return first_records(posts, "id_str", ORDER)
 
 
+def post_changes(feed: DataFrame) -> DataFrame:
+    """What each record says about a post: ``id_str``, ``at`` (its place in delivery order), ``row`` and ``deleted``.
+
+    A post gives its text and counters, a delete notice no row. A record that is
+    both changes two posts.
+    """
+    from ..functions import payloads as P
+    parsed = M.with_document(feed, *ORDER)
+    doc, obj = F.col("doc"), F.col("is_object")
+    fields = M.extract(parsed, ORDER, {
+        "posted": F.when(obj & P.text_field(doc, "text").isNotNull(), P.text_field(doc, "id_str")),
+        "text": F.when(obj, P.text_field(doc, "text")),
+        "likes": F.when(obj, P.counter_field(doc, "favorite_count")),
+        "RTs": F.when(obj, P.counter_field(doc, "retweet_count")),
+        "removed": F.when(obj, P.string_field(doc, "delete.status.id_str")),
+    })
+    row = F.struct("text", "likes", "RTs")
+    post = F.struct(F.col("posted").alias("id_str"), row.alias("row"), F.lit(False).alias("deleted"))
+    notice = F.struct(F.col("removed").alias("id_str"), F.when(F.lit(False), row).alias("row"), F.lit(True).alias("deleted"))
+    changes = fields.select(F.struct(*ORDER).alias("at"), F.inline(F.array(post, notice)))
+    return changes.where(F.col("id_str").isNotNull())
+
+
 def export_rows(first: DataFrame, rules: Ruleset, scorer) -> DataFrame:
     """Scored export rows ``key_word, tweet, likes, RTs, sentiment`` from first engagement records."""
     cleaned = first.withColumn("tweet", clean_csv(F.col("text")))

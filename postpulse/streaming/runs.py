@@ -9,7 +9,8 @@ returns the job's final result as a batch DataFrame read from what the job
 wrote, so the result is exactly what a downstream reader would see.
 
 Options of every job (see :class:`Run`): ``root`` resumes an earlier run,
-``files_per_batch`` bounds a micro-batch of landed files, ``feed`` is another
+``files_per_batch`` bounds a micro-batch by landed files and
+``records_per_batch`` by records, ``feed`` is another
 source with the landed-record columns, such as
 :func:`postpulse.sources.topics.read_kafka_stream`, and ``trigger`` another
 trigger, such as ``{"processingTime": "10 seconds"}``. With a trigger that
@@ -23,28 +24,48 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.sentiment import split_sentences
+from ..functions.text import clean_csv
 from ..operators import messages as M
 from ..operators import reports as R
+from ..operators.scoring import with_message_sentiment
+from ..operators.subjects import tag_subject
 from ..plans.feed import default_labels, default_rules, scorer_for
 from ..sources.csv_exports import read_export, write_export
-from ..sources.tables import read_feed_stream, read_table
+from ..sources.tables import read_feed_stream, read_slices, read_table, start_record_slices
 from ..sources.topics import TopicFolder
 from ..storage import run_folder
 from . import jobs as J
+from .keyed import KeyedTable
 from .state import FirstRecordLog, RunningTotals, new_first_records
 
 GROUPS = ["key_word", "sentiment"]
 
+#: Records that the scored export takes at a time unless a run says otherwise.
+EXPORT_RECORDS = 100
+#: Micro-batches bounded below this need no more than one partition of state.
+RECORDS_PER_PARTITION = 10_000
+
 
 class Run:
     """Source, trigger and folders of one run: checkpoints, outputs and topic folders live under one root."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, job: str, root: str | None = None,
-                 files_per_batch: int | None = None, feed: DataFrame | None = None, trigger: dict | None = None):
+                 files_per_batch: int | None = None, records_per_batch: int | None = None,
+                 feed: DataFrame | None = None, trigger: dict | None = None):
         self.spark, self.tables_dir = spark, tables_dir
         self.root = root or run_folder(spark, job)
-        self.feed = read_feed_stream(spark, tables_dir, files_per_batch) if feed is None else feed
         self.trigger = trigger or {"availableNow": True}
+        if feed is None and records_per_batch:
+            folder = self.path("source")
+            slicing = start_record_slices(spark, tables_dir, folder, records_per_batch, self.trigger, files_per_batch)
+            if "availableNow" in self.trigger:
+                slicing.awaitTermination()
+            feed = read_slices(spark, folder)
+        self.feed = read_feed_stream(spark, tables_dir, files_per_batch) if feed is None else feed
+        self.partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if records_per_batch:
+            self.partitions = min(self.partitions, 1 + records_per_batch // RECORDS_PER_PARTITION)
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -57,8 +78,16 @@ class Run:
 
     def each_batch(self, stream: DataFrame, write, mode: str = "append") -> None:
         """Hand every micro-batch to ``write(batch, batch_id)`` until the trigger ends."""
-        (stream.writeStream.outputMode(mode).option("checkpointLocation", self.path("checkpoint"))
-         .foreachBatch(write).trigger(**self.trigger).start().awaitTermination())
+        conf, name = self.spark.conf, "spark.sql.shuffle.partitions"
+        before = conf.get(name)
+        # A query keeps the settings that it starts with.
+        conf.set(name, str(self.partitions))
+        try:
+            query = (stream.writeStream.outputMode(mode).option("checkpointLocation", self.path("checkpoint"))
+                     .foreachBatch(write).trigger(**self.trigger).start())
+        finally:
+            conf.set(name, before)
+        query.awaitTermination()
 
     def counts(self, counts: DataFrame, print_updates: bool = False, publish=None) -> DataFrame:
         log = self.path("updates")
@@ -195,13 +224,18 @@ def _export(run: Run, scorer) -> DataFrame:
     return read_export(run.spark, out)
 
 
-def deduplicated_scored_export(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+def deduplicated_scored_export(spark: SparkSession, tables_dir: str, records_per_batch: int | None = EXPORT_RECORDS, **options) -> DataFrame:
     """Append the deduplicated scored export as CSV part files; returns the rows read back.
 
+    A micro-batch takes ``records_per_batch`` records at most, so that exported
+    rows appear soon and little is repeated after a failure; a backlog is worked
+    off faster with a higher bound, or None for whole landed files.
+
     Each micro-batch's rows go to ``export/batch=<id>/`` as CSV with a
     header; a replayed batch replaces its own files.
     """
-    return _export(Run(spark, tables_dir, "deduplicated_scored_export", **options), scorer_for(spark, tables_dir))
+    run = Run(spark, tables_dir, "deduplicated_scored_export", records_per_batch=records_per_batch, **options)
+    return _export(run, scorer_for(spark, tables_dir))
 
 
 def model_scored_export(spark: SparkSession, tables_dir: str, model_dir: str | None = None, **options) -> DataFrame:
@@ -214,6 +248,40 @@ def model_scored_export(spark: SparkSession, tables_dir: str, model_dir: str | N
     return _export(Run(spark, tables_dir, "model_scored_export", **options), trained_scorer(spark, tables_dir, model_dir))
 
 
+def current_scored_posts(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """The live table of scored posts: each post as its newest record has it, without deleted posts.
+
+    The result is the same for any arrival order; a post that arrives after its
+    delete notice stays deleted. Posts are scored when a micro-batch writes them.
+    """
+    run = Run(spark, tables_dir, "current_scored_posts", **options)
+    rules, scorer = run.rules_and_scorer()
+    table = KeyedTable(spark, run.path("posts"), "id_str", "at")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        newest = table.newest(batch).select("id_str", "at", "deleted", "row.*")
+        cleaned = newest.withColumn("tweet", clean_csv(F.col("text")))
+        scored = with_message_sentiment(tag_subject(cleaned, "tweet", rules), "tweet", scorer, ["id_str"])
+        row = F.when(F.col("text").isNotNull(), F.struct("key_word", "tweet", "likes", "RTs", "sentiment"))
+        table.append(scored.select("id_str", "at", "deleted", row.alias("row")), batch_id)
+
+    run.each_batch(J.post_changes(run.feed), write)
+    return table.current().select("id_str", "key_word", "tweet", "likes", "RTs", "sentiment", F.col("at.log_ts").alias("updated_at"))
+
+
+def top_posts_by_subject(spark: SparkSession, tables_dir: str, k: int = 10, **options) -> DataFrame:
+    """Per subject, the ``k`` negative and the ``k`` positive posts with the most likes and retweets.
+
+    Taken from the live table, so deleted posts are gone and counters are the
+    newest. A post without a sentence has no opinion and is left out.
+    """
+    posts = current_scored_posts(spark, tables_dir, **options).where(F.size(split_sentences(F.col("tweet"))) > 0)
+    side = F.when(F.col("sentiment") < 2, "negative").when(F.col("sentiment") > 2, "positive")
+    engagement = F.coalesce(F.col("likes").cast("bigint"), F.lit(0)) + F.coalesce(F.col("RTs").cast("bigint"), F.lit(0))
+    sides = posts.where(side.isNotNull()).select(F.struct("key_word", side.alias("side")).alias("list"), "id_str", "tweet", engagement.alias("engagement"))
+    return R.top_per_group(sides, "list", "id_str", "engagement", k).select("list.*", F.col("rank").cast("int").alias("rank"), "id_str", "tweet", "engagement")
+
+
 def approx_stream_distinct_counts(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Estimated distinct post ids per subject and class, one sketch of state for each group."""
     run = Run(spark, tables_dir, "approx_stream_distinct_counts", **options)

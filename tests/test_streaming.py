@@ -4,6 +4,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from postpulse.plans import exports, feed
 from postpulse.streaming import runs
@@ -78,6 +79,22 @@ def test_scored_export_stream_equals_backfill(spark, landing, scratch):
             assert fh.readline().rstrip("\n") == "key_word,tweet,likes,RTs,sentiment"
 
 
+def test_export_takes_a_bounded_number_of_records_at_a_time(spark, landing, scratch):
+    # Posts made up for the test: one large file, then a second one after a restart that repeats some ids.
+    root, cols = os.path.join(scratch, "run"), ["key_word", "tweet", "likes", "RTs", "sentiment"]
+    for start, name in ((100, "feed_messages_4.parquet"), (330, "feed_messages_5.parquet")):
+        posts = [post(k, f"quorvel number {k} is good.", favorite_count=start) for k in range(start, start + 250)]
+        write_feed(landing, feed_rows(posts, part_no=5, start_offset=start * 10, minute=start), name)
+        got = runs.deduplicated_scored_export(spark, landing, root=root)
+        assert as_counter(got, cols) == as_counter(exports.scored_export_backfill(spark, landing), cols)
+    slices = spark.read.parquet(os.path.join(root, "source", "slices", "cut-*"))
+    sizes = [r["count"] for r in slices.groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) == 100 and sum(sizes) == 506
+    progress = spark.read.text(os.path.join(root, "checkpoint", "commits"))
+    batches = {r[0] for r in progress.select(F.input_file_name()).distinct().collect()}
+    assert len(batches) == len(sizes)
+
+
 def test_scored_records_and_parse_streams_have_no_loss_or_repeat(spark, landing, scratch):
     root_a, root_b = os.path.join(scratch, "a"), os.path.join(scratch, "b")
     runs.stream_scored_records(spark, landing, root=root_a, files_per_batch=1)
