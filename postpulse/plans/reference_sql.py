@@ -525,6 +525,101 @@ SELECT r.key_word, CAST(r.rank AS INTEGER) AS rank, r.user_id, r.posts, r.posts
 FROM ranked r JOIN totals t ON t.key_word = r.key_word WHERE r.rank <= 10"""
 
 
+# The first record of each post id with its account and day of writing.
+_OPINIONS = [RECORDS, CORE, r"""
+opinions AS (
+  SELECT part_no, msg_offset, account, regexp_replace(text, '""" + _LINK + r"""', ' ', 'g') AS text,
+    CAST(timezone('UTC', try_strptime(substr(created_at, 5), '%b %d %H:%M:%S %z %Y')) AS DATE) AS day
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY log_ts, part_no, msg_offset) AS rn,
+      CASE WHEN json_type(v, '$.user.id') IN ('UBIGINT', 'BIGINT')
+           THEN TRY_CAST(json_extract_string(v, '$.user.id') AS BIGINT) END AS account
+    FROM core_fields WHERE id IS NOT NULL AND text IS NOT NULL
+  ) WHERE rn = 1
+)""", RULES, LEXICON, _tag_by_position("opinions", "tagged"), *message_classes("tagged", POST), r"""
+subjects AS (SELECT DISTINCT label AS key_word FROM rules WHERE ruleset = 'default')"""]
+
+NEGATIVE_SURGE_WATCH = _with(*_OPINIONS, r"""
+calendar AS (
+  SELECT key_word, CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM (SELECT CAST(min(day) AS TIMESTAMP) AS first, CAST(max(day) AS TIMESTAMP) AS last FROM m_scored), subjects
+  WHERE first IS NOT NULL
+),
+daily AS (
+  SELECT c.key_word, c.day, count(m.part_no) AS negative
+  FROM calendar c LEFT JOIN m_scored m ON m.key_word = c.key_word AND m.day = c.day AND m.sentiment < 2 GROUP BY ALL
+),
+means AS (
+  SELECT d.key_word, d.day, d.negative, CASE WHEN count(b.day) = 7 THEN sum(b.negative) / 7 END AS baseline
+  FROM daily d LEFT JOIN daily b ON b.key_word = d.key_word AND b.day < d.day AND b.day >= d.day - 7 GROUP BY ALL
+)""") + "SELECT *, coalesce(negative > 2 * baseline, false) AS surge FROM means"
+
+ACCOUNT_POLARITY_REPORT = _with(*_OPINIONS, r"""
+votes AS (
+  SELECT key_word, account, sign(count(*) FILTER (sentiment > 2) - count(*) FILTER (sentiment < 2)) AS side
+  FROM m_scored WHERE account IS NOT NULL GROUP BY ALL
+)""") + r"""
+SELECT s.key_word, count(account) AS accounts, count(*) FILTER (side < 0) AS negative, count(*) FILTER (side > 0) AS positive
+FROM subjects s LEFT JOIN votes v ON v.key_word = s.key_word GROUP BY ALL"""
+
+SUBJECT_ISSUE_WORDS = _with(*_OPINIONS, r"""
+words AS (
+  SELECT DISTINCT key_word, account, sentiment < 2 AS is_negative,
+         unnest(regexp_extract_all(lower(text), '[\p{L}\']+')) AS word
+  FROM m_scored WHERE account IS NOT NULL AND sentiment <> 2
+),
+sides AS (
+  SELECT key_word, count(DISTINCT account) FILTER (sentiment < 2) AS n, count(DISTINCT account) FILTER (sentiment > 2) AS p
+  FROM m_scored WHERE account IS NOT NULL GROUP BY ALL
+),
+counts AS (
+  SELECT key_word, word, count(*) FILTER (is_negative) AS negative, count(*) FILTER (NOT is_negative) AS positive
+  FROM words WHERE word NOT IN (SELECT term FROM lexicon) GROUP BY ALL
+),
+leads AS (SELECT *, negative * greatest(p, 1) - positive * greatest(n, 1) AS lead FROM counts JOIN sides USING (key_word)),
+ranked AS (
+  SELECT *, CASE WHEN lead > 0 THEN 'negative' ELSE 'positive' END AS side,
+    row_number() OVER (PARTITION BY key_word, lead > 0 ORDER BY abs(lead) DESC, word) AS rank
+  FROM leads WHERE lead <> 0
+)""".replace(r"\'", "''")) + "SELECT key_word, side, CAST(rank AS INTEGER) AS rank, word, negative, positive FROM ranked WHERE rank <= 20"
+
+ACCOUNT_OPINION_SHIFTS = _with(*_OPINIONS, r"""
+monthly AS (
+  SELECT key_word, account, CAST(date_trunc('month', day) AS DATE) AS month,
+    CASE sign(count(*) FILTER (sentiment > 2) - count(*) FILTER (sentiment < 2)) WHEN -1 THEN 'negative' WHEN 1 THEN 'positive' ELSE 'even' END AS leaning
+  FROM m_scored WHERE account IS NOT NULL AND day IS NOT NULL GROUP BY ALL
+),
+months AS (
+  SELECT CAST(unnest(generate_series(first + INTERVAL 1 MONTH, last, INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM (SELECT CAST(min(month) AS TIMESTAMP) AS first, CAST(max(month) AS TIMESTAMP) AS last FROM monthly)
+),
+people AS (SELECT DISTINCT key_word, account FROM monthly),
+shifts AS (
+  SELECT p.key_word, m.month, coalesce(b.leaning, 'silent') AS before, coalesce(a.leaning, 'silent') AS after
+  FROM people p CROSS JOIN months m
+  LEFT JOIN monthly a ON a.key_word = p.key_word AND a.account = p.account AND a.month = m.month
+  LEFT JOIN monthly b ON b.key_word = p.key_word AND b.account = p.account AND b.month = m.month - INTERVAL 1 MONTH
+)""") + "SELECT key_word, month, before, after, count(*) AS accounts FROM shifts WHERE before <> 'silent' OR after <> 'silent' GROUP BY ALL"
+
+NAMED_SUBJECT_SENTIMENT = _with(RECORDS, CORE, STREAM_POSTS, LEXICON, RULES, sentences("stream_posts", POST),
+                                sentence_classes("sentences", [*POST, "pos"])) + r"""
+SELECT key_word, sentiment, count(*) AS sentences, count(DISTINCT (part_no, msg_offset)) AS posts
+FROM (
+  SELECT DISTINCT s.part_no, s.msg_offset, s.pos, s.class AS sentiment, r.label AS key_word
+  FROM sentence_classes s JOIN rules r ON r.ruleset = 'regional' AND r.term IS NOT NULL AND contains(lower(s.sentence), r.term)
+) GROUP BY ALL"""
+
+REPEATED_TEXTS = _with(RECORDS, ENGAGEMENT, CSV_POSTS, r"""
+prepared AS (
+  SELECT lower(regexp_replace(c.text, '^[ \t\n\x{0B}\f\r]+|[ \t\n\x{0B}\f\r]+$', '', 'g')) AS text, f.log_ts,
+    CASE WHEN json_type(decode(f.value), '$.user.id') IN ('UBIGINT', 'BIGINT')
+         THEN TRY_CAST(json_extract_string(decode(f.value), '$.user.id') AS BIGINT) END AS account
+  FROM csv_posts c JOIN first_posts f ON f.id_str = c.id_str
+)""") + r"""
+SELECT text, count(*) AS posts, count(DISTINCT account) AS accounts, min(log_ts) AS first_ts, max(log_ts) AS last_ts
+FROM prepared WHERE text <> '' GROUP BY text HAVING count(*) > 1"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL, for the batch jobs whose result is fixed."""
     return {
@@ -564,6 +659,12 @@ def reference_sql() -> dict[str, str]:
         "export_validation": EXPORT_VALIDATION,
         "hourly_sentiment_counts": HOURLY_SENTIMENT_COUNTS,
         "top_senders_by_subject": TOP_SENDERS_BY_SUBJECT,
+        "negative_surge_watch": NEGATIVE_SURGE_WATCH,
+        "account_polarity_report": ACCOUNT_POLARITY_REPORT,
+        "account_opinion_shifts": ACCOUNT_OPINION_SHIFTS,
+        "subject_issue_words": SUBJECT_ISSUE_WORDS,
+        "named_subject_sentiment": NAMED_SUBJECT_SENTIMENT,
+        "repeated_texts": REPEATED_TEXTS,
         # Streaming jobs whose final result equals a batch job's.
         "live_sentiment_counts": SENTIMENT_COUNTS,
         "stream_parse_core": PARSE_CORE_TWEETS,

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from postpulse.plans import exports, feed
+from postpulse.plans import exports, feed, opinions
 from postpulse.plans.reference_sql import reference_sql
 from postpulse.streaming import runs
 from postpulse.testing.compare import diff, duckdb_for, rows_of_spark, rows_of_sql
@@ -46,6 +46,12 @@ JOBS = {
     "export_validation": exports.export_validation,
     "hourly_sentiment_counts": feed.hourly_sentiment_counts,
     "top_senders_by_subject": feed.top_senders_by_subject,
+    "negative_surge_watch": opinions.negative_surge_watch,
+    "account_polarity_report": opinions.account_polarity_report,
+    "account_opinion_shifts": opinions.account_opinion_shifts,
+    "subject_issue_words": opinions.subject_issue_words,
+    "named_subject_sentiment": opinions.named_subject_sentiment,
+    "repeated_texts": opinions.repeated_texts,
 }
 STREAM_JOBS = {
     "live_sentiment_counts": runs.live_sentiment_counts,
