@@ -38,14 +38,32 @@ def is_single_document(text: Column) -> Column:
     return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
 
 
+#: Top-level fields that jobs read.
+FIELDS = ["created_at", "id", "id_str", "text", "favorite_count", "retweet_count", "user", "delete", "limit"]
+_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
+
+
 def parse_document(text: Column) -> Column:
     """VARIANT of the text when it is exactly one JSON document, else null.
 
     The text is parsed as a member of an object: there a closing bracket too
     many is an error, which the array of :func:`is_single_document` would take as its own end.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
-    return F.when(is_single_document(text), F.variant_get(wrapped, "$.d", "variant"))
+    wrapped = F.concat(F.lit('{"d":'), text, F.lit("}"))
+    parsed = F.variant_get(F.try_parse_json(wrapped), "$.d", "variant")
+    return F.when(is_single_document(text), F.coalesce(parsed, with_repeated_keys(text, wrapped)))
+
+
+def with_repeated_keys(text: Column, wrapped: Column) -> Column:
+    """VARIANT with the top-level :data:`FIELDS` of a document in which an object repeats a key; the last value counts.
+
+    VARIANT itself refuses such documents. ``wrapped`` is the text as a member of
+    an object; the result is null if that is no JSON.
+    """
+    valid = F.json_object_keys(wrapped).isNotNull() & F.from_json(wrapped, "broken string", _STRICT)["broken"].isNull()
+    found = F.from_json(text, ", ".join(f"`{name}` variant" for name in FIELDS), _STRICT)
+    entries = F.filter(F.array(*[F.struct(F.lit(name), found[name].alias("value")) for name in FIELDS]), lambda x: x["value"].isNotNull())
+    return F.when(valid, F.to_variant_object(F.map_from_entries(entries)))
 
 
 def is_object(text: Column, doc: Column) -> Column:
@@ -86,10 +104,21 @@ def string_field(doc: Column, name: str) -> Column:
     return F.when(json_type(doc, name) == "STRING", F.variant_get(doc, f"$.{name}", "string"))
 
 
-def text_field(doc: Column, name: str) -> Column:
-    """A JSON string, or the literal text of a JSON number (``7`` gives ``'7'``); null otherwise."""
-    kind = json_type(doc, name)
-    return F.when((kind == "STRING") | is_number_type(kind), F.variant_get(doc, f"$.{name}", "string"))
+def text_field(doc: Column, name: str, payload: Column) -> Column:
+    """A JSON string, or a JSON number as the payload writes it (``7.50`` gives ``'7.50'``); null otherwise."""
+    kind, value = json_type(doc, name), F.variant_get(doc, f"$.{name}", "string")
+    return F.when(kind == "STRING", value).when(is_number_type(kind), number_literal(payload, name, value))
+
+
+def number_literal(payload: Column, name: str, value: Column) -> Column:
+    """The characters of a number in the payload.
+
+    VARIANT keeps a number's value only. Of all numbers under the name, also in
+    nested objects, the last with that value is taken.
+    """
+    written = F.regexp_extract_all(payload, F.lit(rf'"{name}"[ \t\n\r]*:[ \t\n\r]*(-?[0-9][0-9.eE+-]*)'), 1)
+    equal = F.filter(written, lambda x: x.try_cast("double") == value.try_cast("double"))
+    return F.coalesce(F.try_element_at(equal, F.lit(-1)), value)
 
 
 def counter_field(doc: Column, name: str) -> Column:

@@ -104,7 +104,7 @@ def core_fields(feed: DataFrame, *keep: str) -> DataFrame:
         "is_notice": F.when(obj, P.has_key(doc, "delete") | P.has_key(doc, "limit")),
         "created_at": F.when(obj, P.string_field(doc, "created_at")),
         "id": F.when(obj, P.integer_field(doc, "id")),
-        "text": F.when(obj, P.text_field(doc, "text")),
+        "text": F.when(obj, P.text_field(doc, "text", F.col("text_value"))),
         "is_json": doc.isNotNull(),
     })
 
@@ -163,8 +163,8 @@ def parse_engagement(feed: DataFrame, *extra: str, dedup: bool = True) -> DataFr
     parsed = with_document(feed, *keep)
     doc, obj = F.col("doc"), F.col("is_object")
     posts = extract(parsed, keep, {
-        "id_str": F.when(obj, P.text_field(doc, "id_str")),
-        "text": F.when(obj, P.text_field(doc, "text")),
+        "id_str": F.when(obj, P.text_field(doc, "id_str", F.col("text_value"))),
+        "text": F.when(obj, P.text_field(doc, "text", F.col("text_value"))),
         "favorite_count": F.when(obj, P.counter_field(doc, "favorite_count")),
         "retweet_count": F.when(obj, P.counter_field(doc, "retweet_count")),
     }).where(F.col("id_str").isNotNull() & F.col("text").isNotNull())
@@ -183,8 +183,8 @@ def parse_core_and_engagement(feed: DataFrame, dedup: bool = True) -> DataFrame:
     doc, obj = F.col("doc"), F.col("is_object")
     posts = extract(parsed, POSITION, {
         "id": F.when(obj, P.integer_field(doc, "id")),
-        "id_str": F.when(obj, P.text_field(doc, "id_str")),
-        "text": F.when(obj, P.text_field(doc, "text")),
+        "id_str": F.when(obj, P.text_field(doc, "id_str", F.col("text_value"))),
+        "text": F.when(obj, P.text_field(doc, "text", F.col("text_value"))),
     }).where(F.col("id").isNotNull() & F.col("id_str").isNotNull() & F.col("text").isNotNull())
     if not dedup:
         return posts

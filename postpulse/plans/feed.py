@@ -219,7 +219,7 @@ def top_senders_by_subject(spark: SparkSession, tables_dir: str, k: int = 10) ->
     doc, obj = F.col("doc"), F.col("is_object")
     posts = M.extract(parsed, M.POSITION, {
         "id": F.when(obj, P.integer_field(doc, "id")),
-        "text": F.when(obj, P.text_field(doc, "text")),
+        "text": F.when(obj, P.text_field(doc, "text", F.col("text_value"))),
         "user_id": F.when(obj, P.integer_field(doc, "user.id")),
     }).where(F.col("id").isNotNull() & F.col("text").isNotNull())
     tagged = tag_subject(posts.withColumn("text", clean_stream(F.col("text"))), "text",

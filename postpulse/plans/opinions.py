@@ -34,7 +34,7 @@ def first_posts(spark: SparkSession, tables_dir: str, **derived: Column) -> Data
     doc, obj = F.col("doc"), F.col("is_object")
     posts = M.extract(parsed, M.DELIVERY_ORDER, {
         "id": F.when(obj, P.integer_field(doc, "id")),
-        "text": F.when(obj, P.text_field(doc, "text")),
+        "text": F.when(obj, P.text_field(doc, "text", F.col("text_value"))),
         "account": F.when(obj, P.integer_field(doc, "user.id")),
         "created_at": F.when(obj, P.string_field(doc, "created_at")),
     }).where(F.col("id").isNotNull() & F.col("text").isNotNull())
@@ -169,8 +169,8 @@ def repeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = M.with_document(read_feed(spark, tables_dir), *M.DELIVERY_ORDER)
     doc, obj = F.col("doc"), F.col("is_object")
     posts = M.extract(parsed, M.DELIVERY_ORDER, {
-        "id_str": F.when(obj, P.text_field(doc, "id_str")),
-        "text": F.when(obj, P.text_field(doc, "text")),
+        "id_str": F.when(obj, P.text_field(doc, "id_str", F.col("text_value"))),
+        "text": F.when(obj, P.text_field(doc, "text", F.col("text_value"))),
         "account": F.when(obj, P.integer_field(doc, "user.id")),
     }).where(F.col("id_str").isNotNull() & F.col("text").isNotNull())
     text = F.lower(strip_outer_whitespace(clean_csv(F.col("text"))))

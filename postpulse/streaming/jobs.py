@@ -139,8 +139,8 @@ def post_changes(feed: DataFrame) -> DataFrame:
     parsed = M.with_document(feed, *ORDER)
     doc, obj = F.col("doc"), F.col("is_object")
     fields = M.extract(parsed, ORDER, {
-        "posted": F.when(obj & P.text_field(doc, "text").isNotNull(), P.text_field(doc, "id_str")),
-        "text": F.when(obj, P.text_field(doc, "text")),
+        "posted": F.when(obj & P.text_field(doc, "text", F.col("text_value")).isNotNull(), P.text_field(doc, "id_str", F.col("text_value"))),
+        "text": F.when(obj, P.text_field(doc, "text", F.col("text_value"))),
         "likes": F.when(obj, P.counter_field(doc, "favorite_count")),
         "RTs": F.when(obj, P.counter_field(doc, "retweet_count")),
         "removed": F.when(obj, P.string_field(doc, "delete.status.id_str")),
@@ -174,7 +174,7 @@ def tracked_feed_stream(feed: DataFrame, terms: list[str]) -> DataFrame:
     """Records whose post text has a token equal to a tracked term; payload unchanged."""
     from ..functions import payloads as P
     parsed = M.with_document(feed, *POSITION, "value")
-    text = F.when(F.col("is_object"), P.text_field(F.col("doc"), "text"))
+    text = F.when(F.col("is_object"), P.text_field(F.col("doc"), "text", F.col("text_value")))
     posts = M.extract(parsed, [*POSITION, "value"], {"text": text})
     kept = posts.where(M.mentions_any(F.col("text"), terms))
     return kept.select(*POSITION, "value").dropDuplicates(POSITION)

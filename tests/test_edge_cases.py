@@ -254,3 +254,18 @@ def test_offset_ranges_and_trend(spark, scratch, data_dir):
     ids = M.parse_core(read_feed(spark, data_dir + "/sf0.001")).select("id").distinct().count()
     assert sum(r["posts"] for r in trend) == ids
     assert all(0 <= r["negative_share"] + r["positive_share"] <= 1 for r in trend)
+
+
+def test_numbers_keep_their_characters_and_keys_may_repeat(spark, scratch):
+    # Payloads made up for the test.
+    payloads = ['{"id":1,"id_str":7.50,"text":1e2}', '{"id":2,"id_str":"2","text" : -0,"entities":{"text":1}}', '{"id":3,"id_str":"3","text":"a","text":"b"}',
+                '{"id":4,"id_str":"4","text":"c","entities":{"x":1,"x":2}}', '{"delete":{"a":1},"delete":null}', '[{"a":1,"a":2}]', "{'id':5,'text':'d'}",
+                '{"id":6,"text":"e","id":7} x', '{"id":8,"id":8,"text":"f"}] x', '{"text":"g","text":"g"}', '{"id":1.0,"text":12345678901234567890123}']
+    write_feed(scratch, feed_rows(payloads))
+    landed = read_feed(spark, scratch)
+    assert {r["id"]: r["text"] for r in M.parse_core(landed).collect()} == {1: "1e2", 2: "-0", 3: "b", 4: "c"}
+    assert {r["id_str"]: r["text"] for r in M.parse_engagement(landed).collect()} == {"7.50": "1e2", "2": "-0", "3": "b", "4": "c"}
+    bad = {r["msg_offset"]: r["reason"] for r in M.quarantine(landed).collect()}
+    assert bad == {4: "notice", 5: "not_object", 6: "invalid_json", 7: "invalid_json", 8: "invalid_json", 9: "no_id", 10: "no_id"}
+    kinds = {r["kind"]: r["records"] for r in M.message_kind_census(landed).collect()}
+    assert kinds == {"post": 5, "delete": 1, "other": 2, "invalid": 3}
