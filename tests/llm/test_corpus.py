@@ -1,8 +1,10 @@
 """Corpus operators against brute-force versions, on small rows that the tests make up."""
 
+import datetime
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -210,6 +212,37 @@ def test_stray_quotes_and_custom_elements():
     assert warc.read_page("", "<title-bar>bar</title-bar> <title>T</title>text") == ("title: T\r\n", "bar text")
 
 
+@pytest.mark.parametrize("unit", ["<a ", "<html ", '<a x="', "<title", "<!-", "<script ", "<a ='y>'", '<i ="y>"', "</style", "&lt", "<b> \n"])
+def test_broken_markup_is_read_in_one_pass(unit):
+    # A megabyte of markup made up for the test, malformed on purpose.
+    page, start = unit * (1_000_000 // len(unit)), time.perf_counter()
+    warc.read_page("http://a.example", page)
+    warc.read_page("http://a.example", page + ">")
+    assert time.perf_counter() - start < 5
+
+
+def test_hidden_parts_and_what_is_no_tag():
+    assert warc.read_page("", "a<!-- <p>b --> c <SCRIPT>d</script >e<!doctype html>f <3 g <") == ("", "a c ef <3 g <")
+    assert warc.read_page("", "<title>one</title>two<title>three</title><p>four<title>five") == ("title: one\r\n", "two\nfour")
+    assert warc.read_page("", "a <!-- never closed") == ("", "a")
+
+
+def test_headers_are_valid_and_reruns_agree(spark):
+    # URLs with control characters made up for the test.
+    rows = [(1, "http://a\nWARC-Type: x", "<a href='b\r\nc'>", datetime.datetime(2026, 7, 1, 12, 0, 5, tzinfo=datetime.timezone.utc)), (2, "http://b", "", None)]
+    pages, zone = spark.createDataFrame(rows, "page_id long, url string, html string, captured_at timestamp"), spark.conf.get("spark.sql.session.timeZone")
+    found = []
+    for name in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", name)
+        found.append(sorted(map(tuple, warc.derive_records(pages).collect())))
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found[0] == found[1]
+    for page, *_, header, _ in found[0]:
+        lines = header.split("\r\n")
+        assert sum(line.startswith("WARC-Type:") for line in lines) == 1 and all(": " in line for line in lines[1:-2])
+        assert ("WARC-Date: 2026-07-01T12:00:05Z" in lines) == (page == 1)
+
+
 def test_records_refer_to_their_response(spark):
     pages = spark.createDataFrame([(1, "http://a.example", "<p>x", "HTTP/1.1 200 OK\r\nServer: s"), (2, None, None, None)], "page_id long, url string, html string, http_headers string")
     rows = warc.derive_records(pages).collect()
