@@ -78,13 +78,16 @@ def validate_lines(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "line", "problem"))
 
 
-def scan_scored_lines(lines: DataFrame, subjects: ReportSubjects = ReportSubjects()) -> DataFrame:
+def scan_scored_lines(lines: DataFrame, subjects: ReportSubjects = ReportSubjects(), stored_once: bool = False) -> DataFrame:
     """Typed data lines ``file_name, line_no, raw_key, key_word, sentiment``.
 
+    Lines that may be stored twice are reduced to one each, which shuffles them;
+    ``stored_once`` says that there are no such copies, as in files just written.
+
     Header lines are skipped. A short line or a bad class fails the job with
     an error naming the file and line, as the report requires.
     """
-    data = dedup_lines(lines).where(F.col("line_no") > 1)
+    data = (lines if stored_once else dedup_lines(lines)).where(F.col("line_no") > 1)
     fields = _fields(F.col("line"))
     where = F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
     short = field_count(F.col("line")) < 5

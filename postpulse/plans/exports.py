@@ -54,7 +54,7 @@ def feed_polarity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_folder(spark, "scored_export")
     write_export(deduplicated_export_rows(spark, tables_dir), path, mode="overwrite")
     subjects = E.ReportSubjects.from_ruleset(default_rules(spark, tables_dir))
-    rows = E.scan_scored_lines(read_export_lines(spark, path), subjects)
+    rows = E.scan_scored_lines(read_export_lines(spark, path), subjects, stored_once=True)
     return R.polarity_summary(rows, subjects.labels)
 
 

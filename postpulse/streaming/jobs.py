@@ -44,26 +44,6 @@ ALL_ROWS = 2**31 - 2
 
 # ---------------------------------------------------------------- stream transforms
 
-def core_post_stream(feed: DataFrame, dedup_positions: bool = True, position_horizon: str | None = None) -> DataFrame:
-    """Typed core posts ``topic, part_no, msg_offset, created_at, id, text``.
-
-    Stored-twice copies are removed with a state of every position seen,
-    which grows with the feed. ``position_horizon`` (such as ``"2 hours"``)
-    bounds that state instead: copies share their log time, so they are
-    caught as long as they land within the horizon of the stream's event
-    time; records later than the horizon are dropped by the watermark, so
-    use it only where the source delivers in log-time order.
-    """
-    if position_horizon:
-        fields = M.core_fields(feed, *POSITION, "log_ts")
-        posts = fields.where(F.col("id").isNotNull() & F.col("text").isNotNull()).select(
-            *POSITION, "log_ts", "created_at", "id", "text")
-        return (posts.withWatermark("log_ts", position_horizon)
-                .dropDuplicatesWithinWatermark(POSITION).drop("log_ts"))
-    posts = M.parse_core(feed, dedup=False)
-    return posts.dropDuplicates(POSITION) if dedup_positions else posts
-
-
 def scored_stream(posts: DataFrame, rules: Ruleset, scorer, key: list[str]) -> DataFrame:
     """Stream-profile text, subject label and class for each post."""
     cleaned = posts.withColumn("text", clean_stream(F.col("text")))
@@ -71,8 +51,23 @@ def scored_stream(posts: DataFrame, rules: Ruleset, scorer, key: list[str]) -> D
 
 
 def scored_record_stream(feed: DataFrame, rules: Ruleset, scorer, position_horizon: str | None = None) -> DataFrame:
-    scored = scored_stream(core_post_stream(feed, position_horizon=position_horizon), rules, scorer, POSITION)
-    return scored.select("part_no", "msg_offset", "id", "key_word", "sentiment")
+    """Label and class of every core post, ``part_no, msg_offset, id, key_word, sentiment``.
+
+    Posts are scored before stored-twice copies are removed, so no text is
+    shuffled. The removal keeps a state of every position seen, which grows with
+    the feed. ``position_horizon`` (such as ``"2 hours"``) bounds that state
+    instead: copies share their log time, so they are caught as long as they land
+    within the horizon of the stream's event time; records later than the horizon
+    are dropped by the watermark, so use it only where the source delivers in
+    log-time order.
+    """
+    fields = M.core_fields(feed, *POSITION, "log_ts").where(F.col("id").isNotNull() & F.col("text").isNotNull())
+    scored = scored_stream(fields.select(*POSITION, "log_ts", "id", "text"), rules, scorer, POSITION).drop("text")
+    if position_horizon:
+        once = scored.withWatermark("log_ts", position_horizon).dropDuplicatesWithinWatermark(POSITION)
+    else:
+        once = scored.dropDuplicates(POSITION)
+    return once.select("part_no", "msg_offset", "id", "key_word", "sentiment")
 
 
 def hourly_counts_stream(feed: DataFrame, rules: Ruleset, scorer, lateness: str = "48 hours") -> DataFrame:
@@ -166,7 +161,7 @@ def approx_distinct_stream(feed: DataFrame, rules: Ruleset, scorer, relative_err
 
     Stored-twice rows need no removal here: a copy repeats an id the sketch has seen.
     """
-    scored = scored_stream(core_post_stream(feed, dedup_positions=False), rules, scorer, POSITION)
+    scored = scored_stream(M.parse_core(feed, dedup=False), rules, scorer, POSITION)
     return R.approx_distinct_ids(scored, "id", relative_error)
 
 

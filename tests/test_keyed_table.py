@@ -60,6 +60,18 @@ def test_merged_segments_keep_rows_and_deletions(spark, data_dir, scratch, monke
     assert any(name.endswith("-000000000007") and name.startswith("000000000000-") for name in os.listdir(os.path.join(root, "posts", "segments")))
 
 
+def test_keys_are_found_in_merged_segments_of_earlier_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed, "FAN", 2)
+    monkeypatch.setattr(keyed.segments, "__defaults__", (2,))
+    table = keyed.KeyedTable(spark, scratch, "k", "at", buckets=4)
+    schema = "k string, at int, row struct<v:int>, deleted boolean"
+    for batch_id, keys in enumerate(["", "", "abc", "a", "bd", "a"]):
+        table.append(spark.createDataFrame([(k, batch_id, (batch_id,), False) for k in keys], schema), batch_id)
+    asked = spark.createDataFrame([("a",), ("b",), ("z",)], "k string")
+    assert [{(r.k, r.row.v) for r in table.rows_before(n, asked).collect()} for n in (0, 2, 3, 5, 6)] == [
+        set(), set(), {("a", 2), ("b", 2)}, {("a", 3), ("b", 4)}, {("a", 5), ("b", 4)}]
+
+
 def test_repeated_batch_changes_nothing(spark, scratch):
     table = keyed.KeyedTable(spark, scratch, "k", "at")
     schema = "k string, at int, row struct<v:int>, deleted boolean"
