@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 FEED_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -108,10 +109,17 @@ def read_feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger
     named like the feed table. New ones are picked up as new micro-batches of at
     most ``max_files_per_trigger`` files, in the order of their modification
     times; jobs that keep the first record of an id rely on files landing in
-    log-time order, as a landing process writes them.
+    log-time order, as a landing process writes them. Where the landed files have
+    fewer parts than there are cores, records are spread as in :func:`spread_small_scan`.
     """
+    path, cores = os.path.join(tables_dir, FEED_FILES), spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
-    return reader.parquet(os.path.join(tables_dir, FEED_FILES))
+    stream = reader.parquet(path)
+    try:
+        parts = spark.read.schema(FEED_SCHEMA).parquet(path).rdd.getNumPartitions()
+    except AnalysisException:  # nothing has landed yet
+        return stream
+    return stream.repartition(cores) if parts < cores else stream
 
 
 def start_record_slices(spark: SparkSession, tables_dir: str, folder: str, records: int, trigger: dict, max_files_per_trigger: int | None = None) -> StreamingQuery:

@@ -245,6 +245,11 @@ def test_stream_reads_folders_files_and_uris_alike(spark, scratch):
         assert spark.table(name).count() == read_feed(spark, folder).count() == 6
 
 
+def test_stream_starts_before_anything_has_landed(spark, scratch):
+    read_feed_stream(spark, scratch).writeStream.format("memory").queryName("nothing_yet").trigger(availableNow=True).start().awaitTermination()
+    assert spark.table("nothing_yet").count() == 0
+
+
 def test_offset_ranges_and_trend(spark, scratch, data_dir):
     rows = feed_rows([post(i, "x") for i in range(5)]) + feed_rows([None, post(9, "y")], start_offset=8)
     write_feed(scratch, rows + rows[:1])
