@@ -620,6 +620,19 @@ SELECT text, count(*) AS posts, count(DISTINCT account) AS accounts, min(log_ts)
 FROM prepared WHERE text <> '' GROUP BY text HAVING count(*) > 1"""
 
 
+# The newest record of each post that no notice deletes.
+_NEWEST_POSTS = CSV_POSTS.replace("ORDER BY log_ts, part_no, msg_offset", "ORDER BY log_ts DESC, part_no DESC, msg_offset DESC")
+
+CURRENT_SCORED_POSTS = _with(RECORDS, ENGAGEMENT, _NEWEST_POSTS, RULES, LEXICON, tagged("csv_posts", "id_str", "csv_tagged"),
+                             *message_classes("csv_tagged", ["id_str"], "e"), r"""
+deleted AS (
+  SELECT json_extract_string(v, '$.delete.status.id_str') AS id_str FROM objects
+  WHERE is_object AND json_type(v, '$.delete.status.id_str') = 'VARCHAR'
+)""") + r"""
+SELECT e.id_str, key_word, e.text AS tweet, e.favorite_count AS likes, e.retweet_count AS RTs, sentiment, f.log_ts AS updated_at
+FROM e_scored e JOIN first_posts f ON f.id_str = e.id_str WHERE e.id_str NOT IN (SELECT id_str FROM deleted)"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL, for the batch jobs whose result is fixed."""
     return {
@@ -677,4 +690,5 @@ def reference_sql() -> dict[str, str]:
         "live_counts_to_topic": LIVE_COUNTS_TO_TOPIC,
         "filtered_ingest": FILTERED_INGEST,
         "topic_replay": TOPIC_REPLAY,
+        "current_scored_posts": CURRENT_SCORED_POSTS,
     }
