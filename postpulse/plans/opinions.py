@@ -15,6 +15,7 @@ from ..functions.sentiment import strip_outer_whitespace, word_tokens
 from ..functions.text import clean_csv, clean_stream
 from ..operators import messages as M
 from ..operators import reports as R
+from ..operators.groups import connected_groups, link_by_shared_items
 from ..operators.lexicon import effective_lexicon
 from ..operators.subjects import load_rulesets
 from ..sources.tables import read_feed, read_table
@@ -160,12 +161,8 @@ def named_subject_sentiment(spark: SparkSession, tables_dir: str, rules: str = "
     return records.groupBy("key_word", "sentiment").agg(F.sum("sentences").alias("sentences"), F.count(F.lit(1)).alias("posts"))
 
 
-def repeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Texts posted under two or more ids, alike apart from links and case, with their posts and accounts.
-
-    Posts are counted by a digest of their text, first per account, so neither a
-    text nor an account with millions of posts meets in one task. Texts are joined to the counts of repeated ones only.
-    """
+def comparable_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records with an ``id_str`` and a text, its links removed and in lower case: ``text``, its ``digest`` and ``account`` (may be null)."""
     parsed = M.with_document(read_feed(spark, tables_dir), *M.DELIVERY_ORDER)
     doc, obj = F.col("doc"), F.col("is_object")
     posts = M.extract(parsed, M.DELIVERY_ORDER, {
@@ -174,11 +171,38 @@ def repeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "account": F.when(obj, P.integer_field(doc, "user.id")),
     }).where(F.col("id_str").isNotNull() & F.col("text").isNotNull())
     text = F.lower(strip_outer_whitespace(clean_csv(F.col("text"))))
+    return posts.withColumn("text", text).withColumn("digest", F.unhex(F.sha2("text", 256)))
+
+
+def repeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts posted under two or more ids, alike apart from links and case, with their posts and accounts.
+
+    Posts are counted by a digest of their text, first per account, so neither a
+    text nor an account with millions of posts meets in one task. Texts are joined to the counts of repeated ones only.
+    """
     folder = run_folder(spark, "repeated_texts")
-    prepared = write_table(posts.withColumn("text", text).withColumn("digest", F.unhex(F.sha2("text", 256))), f"{folder}/posts")
+    prepared = write_table(comparable_posts(spark, tables_dir), f"{folder}/posts")
     first = M.first_per_key(prepared.select("id_str", *M.DELIVERY_ORDER, "account", "digest"), "id_str", M.DELIVERY_ORDER)
     by_account = first.groupBy("digest", "account").agg(F.count(F.lit(1)).alias("posts"), F.min("log_ts").alias("first_ts"), F.max("log_ts").alias("last_ts"))
     repeated = by_account.groupBy("digest").agg(
         F.sum("posts").alias("posts"), F.count("account").alias("accounts"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")).where("posts > 1")
     texts = prepared.where("text <> ''").groupBy("digest").agg(F.first("text").alias("text"))
     return texts.join(repeated, "digest").select("text", "posts", "accounts", "first_ts", "last_ts")
+
+
+def coordinated_accounts(spark: SparkSession, tables_dir: str, shared: int = 2) -> DataFrame:
+    """Accounts that posted at least ``shared`` of the same texts as another one, with the group such links join them to.
+
+    Texts are alike apart from links and case; empty ones and retweets are left out.
+    A text that very many accounts post costs each of them a few rows, not one for each pair.
+    """
+    posts = comparable_posts(spark, tables_dir)
+    own_words = (F.col("text") != "") & ~F.startswith("text", F.lit("rt @"))
+    first = M.first_per_key(posts.select("id_str", *M.DELIVERY_ORDER, "account", F.when(own_words, F.col("digest")).alias("digest")), "id_str", M.DELIVERY_ORDER)
+    folder = run_folder(spark, "coordinated_accounts")
+    posted = write_table(first.where("account IS NOT NULL AND digest IS NOT NULL").select("account", "digest").distinct(), f"{folder}/posted")
+    # Short numbers for the texts; written, so that they stay the same.
+    texts = posted.groupBy("digest").agg(F.count(F.lit(1)).alias("accounts")).where("accounts > 1")
+    numbered = write_table(texts.select("digest", F.monotonically_increasing_id().alias("item")), f"{folder}/texts")
+    groups = connected_groups(link_by_shared_items(posted.join(numbered, "digest").select(F.col("account").alias("owner"), "item"), shared))
+    return groups.select(F.col("id").alias("account"), "group_id", F.col("members").alias("accounts"))

@@ -609,16 +609,61 @@ FROM (
   FROM sentence_classes s JOIN rules r ON r.ruleset = 'regional' AND r.term IS NOT NULL AND contains(lower(s.sentence), r.term)
 ) GROUP BY ALL"""
 
-REPEATED_TEXTS = _with(RECORDS, ENGAGEMENT, CSV_POSTS, r"""
+_RATED = r"""
+rated AS (
+  SELECT rating_id AS part_no, 0 AS msg_offset, rating, post_text,
+         regexp_replace(post_text, '""" + _LINK + r"""', ' ', 'g') AS text
+  FROM (SELECT DISTINCT ON (rating_id) * FROM rated_posts) WHERE rating BETWEEN 0 AND 4
+)"""
+
+LEXICON_GAPS = _with(LEXICON, _RATED, *message_classes("rated", POST), r"""
+words AS (
+  SELECT DISTINCT m.part_no, m.post_text, m.rating - m.sentiment AS gap, unnest(regexp_extract_all(lower(l.sentence), '[\p{L}'']+')) AS word
+  FROM m_scored m JOIN m_longest l ON l.part_no = m.part_no
+)""") + r"""
+SELECT word, CAST(any_value(x.weight) AS INTEGER) AS weight, count(DISTINCT post_text) AS texts, count(*) AS ratings, avg(gap) AS mean_gap
+FROM words LEFT JOIN lexicon x ON x.term = word AND x.kind = 'word' GROUP BY word"""
+
+HUMAN_CORRECTED_COUNTS = _with(RECORDS, CORE, _FIRST_CORE, RULES, LEXICON, _RATED,
+                               _tag_by_position("first_stream_posts", "tagged"), *message_classes("tagged", POST),
+                               _tag_by_position("rated", "rated_tagged"), *message_classes("rated_tagged", POST, "r"), r"""
+counts AS (SELECT key_word, sentiment AS predicted, count(*) AS posts FROM m_scored GROUP BY ALL),
+classes AS (
+  SELECT label AS key_word, c.sentiment FROM (SELECT DISTINCT label FROM rules WHERE ruleset = 'default')
+  CROSS JOIN (SELECT CAST(unnest(range(5)) AS INTEGER) AS sentiment) c
+)""") + r"""
+SELECT k.key_word, k.sentiment, coalesce(sum(posts) FILTER (c.predicted = k.sentiment), 0)::BIGINT AS counted,
+  coalesce(sum(posts * CASE
+    WHEN EXISTS (SELECT 1 FROM r_scored r WHERE r.key_word = c.key_word AND r.sentiment = c.predicted)
+    THEN (SELECT avg(CAST(r.rating = k.sentiment AS INTEGER)) FROM r_scored r WHERE r.key_word = c.key_word AND r.sentiment = c.predicted)
+    ELSE CAST(c.predicted = k.sentiment AS INTEGER) END), 0)::DOUBLE AS corrected
+FROM classes k LEFT JOIN counts c ON c.key_word = k.key_word GROUP BY ALL"""
+
+_PREPARED_TEXTS = r"""
 prepared AS (
   SELECT lower(regexp_replace(c.text, '^[ \t\n\x{0B}\f\r]+|[ \t\n\x{0B}\f\r]+$', '', 'g')) AS text, f.log_ts,
     CASE WHEN json_type(decode(f.value), '$.user.id') IN ('UBIGINT', 'BIGINT')
          THEN TRY_CAST(json_extract_string(decode(f.value), '$.user.id') AS BIGINT) END AS account
   FROM csv_posts c JOIN first_posts f ON f.id_str = c.id_str
-)""") + r"""
+)"""
+
+REPEATED_TEXTS = _with(RECORDS, ENGAGEMENT, CSV_POSTS, _PREPARED_TEXTS) + r"""
 SELECT text, count(*) AS posts, count(DISTINCT account) AS accounts, min(log_ts) AS first_ts, max(log_ts) AS last_ts
 FROM prepared WHERE text <> '' GROUP BY text HAVING count(*) > 1"""
 
+COORDINATED_ACCOUNTS = _with(RECORDS, ENGAGEMENT, CSV_POSTS, _PREPARED_TEXTS, r"""
+posted AS (SELECT DISTINCT account, text FROM prepared WHERE account IS NOT NULL AND text <> '' AND NOT starts_with(text, 'rt @')),
+links AS MATERIALIZED (
+  SELECT x.account AS a, y.account AS b FROM posted x JOIN posted y ON y.text = x.text AND y.account <> x.account
+  GROUP BY ALL HAVING count(*) >= 2
+)""").replace("WITH ", "WITH RECURSIVE ", 1).rstrip() + r""",
+reached AS (
+  SELECT DISTINCT a AS account, a AS other FROM links
+  UNION
+  SELECT r.account, l.b FROM reached r JOIN links l ON l.a = r.other
+)
+SELECT account, min(other) AS group_id, count(*) AS accounts FROM reached GROUP BY account"""
+
 
 # The newest record of each post that no notice deletes.
 _NEWEST_POSTS = CSV_POSTS.replace("ORDER BY log_ts, part_no, msg_offset", "ORDER BY log_ts DESC, part_no DESC, msg_offset DESC")
@@ -678,6 +723,9 @@ def reference_sql() -> dict[str, str]:
         "subject_issue_words": SUBJECT_ISSUE_WORDS,
         "named_subject_sentiment": NAMED_SUBJECT_SENTIMENT,
         "repeated_texts": REPEATED_TEXTS,
+        "coordinated_accounts": COORDINATED_ACCOUNTS,
+        "lexicon_gaps": LEXICON_GAPS,
+        "human_corrected_counts": HUMAN_CORRECTED_COUNTS,
         # Streaming jobs whose final result equals a batch job's.
         "live_sentiment_counts": SENTIMENT_COUNTS,
         "stream_parse_core": PARSE_CORE_TWEETS,

@@ -2,9 +2,11 @@
 
 import datetime
 import os
+import random
 
 import pytest
 
+from postpulse.operators.groups import connected_groups, link_by_shared_items
 from postpulse.plans import opinions
 from tests.helpers import copy_table, feed_rows, post, write_feed
 
@@ -85,3 +87,29 @@ def test_texts_repeat_apart_from_links_and_case(spark, landing):
     write_feed(landing, feed_rows(posts))
     got = [(r.text, r.posts, r.accounts, (r.last_ts - r.first_ts).seconds) for r in opinions.repeated_texts(spark, landing).collect()]
     assert got == [("vote now", 4, 2, 7)]
+
+
+def test_accounts_are_grouped_by_texts_they_share(spark, landing):
+    # Accounts 1 and 2 share two texts, 2 and 3 two others; 4 shares one with each, 5 and 6 share a text and a retweet.
+    texts = {1: "ab", 2: "abcd", 3: "cde", 4: "ae", 5: ["f", "RT @x: g"], 6: ["f", "rt @x: g", "", "https://a.b"], 7: "ffff"}
+    posts = [said(10 * account + k, f"{text} https://t.co/{account}", account) for account, mine in texts.items() for k, text in enumerate(mine)]
+    write_feed(landing, feed_rows([*posts, said(11, "e", 4)]))
+    got = {tuple(r) for r in opinions.coordinated_accounts(spark, landing).collect()}
+    assert got == {(1, 1, 3), (2, 1, 3), (3, 1, 3)}
+
+
+@pytest.mark.parametrize("shared", [1, 2, 3])
+@pytest.mark.parametrize("budget", [1, 1000])
+def test_links_by_shared_items_join_the_same_owners_as_all_pairs(spark, shared, budget):
+    draw = random.Random(shared)
+    owned = {owner: {item for item in range(30) if draw.random() < draw.choice([0.02, 0.1, 0.3])} | ({99} if owner % 3 else set()) for owner in range(40)}
+    group = {owner: owner for owner in owned}
+    tied = {(a, b) for a in owned for b in owned if a < b and len(owned[a] & owned[b]) >= shared}
+    for _ in owned:
+        for a, b in tied:
+            group[a] = group[b] = min(group[a], group[b])
+    ends = {x for pair in tied for x in pair}
+    rows = spark.createDataFrame([(owner, item) for owner, items in owned.items() for item in items], "owner long, item long")
+    got = connected_groups(link_by_shared_items(rows, shared, budget)).collect()
+    assert {(r.id, r.group_id) for r in got} == {(x, group[x]) for x in ends}
+    assert all(r.members == sum(group[x] == r.group_id for x in ends) for r in got)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from postpulse.plans import exports, feed, opinions
+from postpulse.plans import exports, feed, opinions, ratings
 from postpulse.plans.reference_sql import reference_sql
 from postpulse.streaming import runs
 from postpulse.testing.compare import diff, duckdb_for, rows_of_spark, rows_of_sql
@@ -52,6 +52,9 @@ JOBS = {
     "subject_issue_words": opinions.subject_issue_words,
     "named_subject_sentiment": opinions.named_subject_sentiment,
     "repeated_texts": opinions.repeated_texts,
+    "coordinated_accounts": opinions.coordinated_accounts,
+    "lexicon_gaps": ratings.lexicon_gaps,
+    "human_corrected_counts": ratings.human_corrected_counts,
 }
 STREAM_JOBS = {
     "live_sentiment_counts": runs.live_sentiment_counts,
