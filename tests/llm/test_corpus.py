@@ -173,6 +173,19 @@ def test_repeated_passages(spark, docs):
         assert r["kept_text"] == " ".join(w for k, w in enumerate(own) if k not in gone)
 
 
+def test_proposed_matches_are_decided_by_their_words():
+    # Every match proposed here has a wrong word somewhere; only runs of 13 equal words may go.
+    later = passages.Words(pa.array(["a b c d e f g h i j k l m n", "n m l k j i h g f e d c b a"]))
+    kind = pa.struct([(name, pa.int64()) for name in ("shift", "source", "version", "number")] + [("words", pa.binary())])
+
+    def removed(*earlier):
+        rows = [[{"shift": shift, "source": 1, "version": 5, "number": 0, "words": words}] for shift, words in earlier]
+        return passages.repeated_words(later, pa.array(rows, pa.list_(kind))).tolist()
+
+    assert removed((0, b"a b c d e f X h i j k l m n"), (0, b"n m l k j i h g f e d c b X")) == [False] * 14 + [True] * 13 + [False]
+    assert removed((1, b"b c d e f g h i j k l m n o p"), (-9, b"n m l k j i h g f e d c b a")) == [False] + [True] * 13 + [False] * 14
+
+
 def test_held_out_accuracy(spark, data_dir):
     def read(name):
         return spark.read.parquet(f"{data_dir}/sf0.1/{name}.parquet")
