@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans import exports, feed, model
+from .plans import exports, feed, model, opinions, ratings, trends
 from .streaming import runs
 
 JOBS = {
@@ -28,6 +28,11 @@ JOBS = {
         "hourly_sentiment_counts", "top_senders_by_subject"]},
     "tag_subject": feed.tag_subject_job,
     "effective_lexicon": feed.effective_lexicon_job,
+    **{name: getattr(opinions, name) for name in [
+        "negative_surge_watch", "account_polarity_report", "account_opinion_shifts", "subject_issue_words",
+        "named_subject_sentiment", "repeated_texts", "coordinated_accounts"]},
+    **{name: getattr(ratings, name) for name in ["lexicon_gaps", "human_corrected_counts"]},
+    **{name: getattr(trends, name) for name in ["subject_sentiment_trend", "landed_offset_ranges"]},
     **{name: getattr(exports, name) for name in [
         "scored_export_backfill", "feed_polarity_report", "engagement_by_sentiment",
         "approx_engagement_quantiles", "approx_distinct_counts", "scored_csv_scan", "sentiment_histogram",
@@ -38,7 +43,8 @@ JOBS = {
         "stream_parse_core", "stream_scored_records", "live_sentiment_counts", "live_counts_to_topic",
         "latest_counts_from_updates", "stream_counts_with_dedup", "stream_dedup_by_id",
         "deduplicated_scored_export", "stream_polarity_report", "approx_stream_distinct_counts",
-        "filtered_ingest", "topic_replay", "model_scored_export"]},
+        "filtered_ingest", "topic_replay", "model_scored_export", "current_scored_posts", "top_posts_by_subject",
+        "stream_counts_with_dedup", "stream_dedup_by_id", "stream_polarity_report"]},
 }
 
 
