@@ -72,22 +72,20 @@ def line_problem(line_no: Column, line: Column) -> Column:
 
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Faulty lines with their first problem: ``file_name, line_no, line, problem``."""
-    one = dedup_lines(lines)
-    return (one.withColumn("problem", line_problem(F.col("line_no"), F.col("line")))
-            .where(F.col("problem").isNotNull())
-            .select("file_name", "line_no", "line", "problem"))
+    faulty = lines.withColumn("problem", line_problem(F.col("line_no"), F.col("line"))).where(F.col("problem").isNotNull())
+    return dedup_lines(faulty.select("file_name", "line_no", "line", "problem"))
 
 
 def scan_scored_lines(lines: DataFrame, subjects: ReportSubjects = ReportSubjects(), stored_once: bool = False) -> DataFrame:
     """Typed data lines ``file_name, line_no, raw_key, key_word, sentiment``.
 
-    Lines that may be stored twice are reduced to one each, which shuffles them;
+    Lines that may be stored twice are reduced to one each after parsing, so no text is shuffled;
     ``stored_once`` says that there are no such copies, as in files just written.
 
     Header lines are skipped. A short line or a bad class fails the job with
     an error naming the file and line, as the report requires.
     """
-    data = (lines if stored_once else dedup_lines(lines)).where(F.col("line_no") > 1)
+    data = lines.where(F.col("line_no") > 1)
     fields = _fields(F.col("line"))
     where = F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
     short = field_count(F.col("line")) < 5
@@ -96,6 +94,7 @@ def scan_scored_lines(lines: DataFrame, subjects: ReportSubjects = ReportSubject
                .when(cls.isNull(), F.raise_error(F.concat(F.lit("bad sentiment class at "), where)))
                .otherwise(cls))
     raw_key = F.element_at(fields, 1)
-    return data.select(
+    parsed = data.select(
         "file_name", "line_no", raw_key.alias("raw_key"),
         subjects.fold(raw_key).alias("key_word"), checked.cast("int").alias("sentiment"))
+    return parsed if stored_once else dedup_lines(parsed)
