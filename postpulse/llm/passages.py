@@ -10,7 +10,9 @@
    and compared both ways from the match. Maximal repeats of ``LENGTH`` words or more are removed.
 
 Hashes only propose matches; no word is removed unless the words themselves are
-equal. Repeats are judged on the input. A null text has no words. Rows that share
+equal. Two passages with one 64-bit hash can hide a match; it is still found by
+extending the matches beside it, unless the repeat is exactly ``LENGTH`` words long.
+Repeats are judged on the input. A null text has no words. Rows that share
 ``doc_id`` do not repeat each other; a null ``doc_id`` comes before all others.
 """
 
