@@ -18,7 +18,7 @@ from ..operators import messages as M
 from ..operators import reports as R
 from ..operators.model import ModelScorer, train
 from ..operators.scoring import with_message_sentiment
-from ..sources.tables import read_feed, read_table
+from ..sources.tables import read_feed, read_table, spread_records
 from ..storage import run_folder
 from .feed import default_rules, score_posts, valid_ratings
 from .exports import export_rows_from
@@ -67,7 +67,7 @@ def model_confusion(spark: SparkSession, tables_dir: str, model_dir: str | None
 
 
 def _model_scored_posts(spark: SparkSession, tables_dir: str, scorer: ModelScorer) -> DataFrame:
-    posts = M.parse_core(read_feed(spark, tables_dir), dedup=False).withColumn("text", clean_stream(F.col("text")))
+    posts = M.parse_core(spread_records(read_feed(spark, tables_dir)), dedup=False).withColumn("text", clean_stream(F.col("text")))
     scored = score_posts(posts, default_rules(spark, tables_dir), scorer, M.POSITION)
     return M.drop_copies(scored.select(*M.POSITION, "id", "key_word", "sentiment")).drop("topic")
 
