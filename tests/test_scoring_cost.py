@@ -1,10 +1,36 @@
 """Each text is cleaned, split and scored once, by tasks with equal shares of the records."""
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from postpulse.functions.sentiment import SENTENCE_BREAK
+from postpulse.operators.model import INPUT_COL, PREDICTION_COL, ModelScorer, train
+from postpulse.operators.scoring import with_message_sentiment
 from postpulse.sources.tables import read_feed, spread_records
 from tests.helpers import feed_rows, post, write_feed
 
+# Ratings made up for the tests.
+RATED = [("awful awful thing", 0), ("bad thing", 1), ("a thing", 2), ("good thing", 3), ("excellent thing indeed", 4)]
+
+
+def plan(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_model_scorer_agrees_with_the_pipeline_and_splits_once(spark, capsys):
+    fitted = train(spark.createDataFrame(RATED, "text string, rating int"), "text", "rating")
+    texts = [t for t, _ in RATED] + ["unknown words", "!", "", None]
+    posts = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, text string")
+    scored = ModelScorer(fitted).add_class(posts, "text", "found", ["id"])
+    expected = fitted.transform(posts.where("text is not null").withColumn(INPUT_COL, F.col("text")))
+    classes = {r["id"]: int(r[PREDICTION_COL]) for r in expected.collect()} | {len(texts) - 1: None}
+    assert {r["id"]: r["found"] for r in scored.collect()} == classes
+    assert scored.columns == ["id", "text", "found"]
+    whole = with_message_sentiment(posts, "text", ModelScorer(fitted), ["id"]).select("id", "sentiment")
+    assert plan(whole, capsys).count(SENTENCE_BREAK) == 1
+
 
 def test_records_of_large_row_groups_are_dealt_evenly(spark, scratch):
     path = write_feed(scratch, feed_rows([post(i, f"text {i}") for i in range(4000)]))
