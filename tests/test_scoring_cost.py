@@ -4,10 +4,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from postpulse.functions.sentiment import SENTENCE_BREAK
+from postpulse.functions.text import LINK_PATTERN
 from postpulse.operators.model import INPUT_COL, PREDICTION_COL, ModelScorer, train
 from postpulse.operators.scoring import with_message_sentiment
+from postpulse.plans import feed
 from postpulse.sources.tables import read_feed, spread_records
-from tests.helpers import feed_rows, post, write_feed
+from tests.helpers import copy_table, feed_rows, post, write_feed
 
 # Ratings made up for the tests.
 RATED = [("awful awful thing", 0), ("bad thing", 1), ("a thing", 2), ("good thing", 3), ("excellent thing indeed", 4)]
@@ -19,6 +21,15 @@ def plan(df, capsys) -> str:
     return capsys.readouterr().out
 
 
+def test_profiles_are_compared_without_repeating_the_work(spark, data_dir, scratch, capsys):
+    for name in ("subject_rules", "lexicon_terms"):
+        copy_table(data_dir, scratch, name)
+    write_feed(scratch, feed_rows([post(1, "Quor#vel is fine"), post(2, "Quorvel is fine")]))
+    found = feed.profile_disagreements(spark, scratch)
+    assert plan(found, capsys).count(LINK_PATTERN) == 2  # once for each profile
+    assert [(r["id_str"], r["stream_key_word"], r["csv_key_word"]) for r in found.collect()] == [("1", "Tessaly", "Quorvel")]
+
+
 def test_model_scorer_agrees_with_the_pipeline_and_splits_once(spark, capsys):
     fitted = train(spark.createDataFrame(RATED, "text string, rating int"), "text", "rating")
     texts = [t for t, _ in RATED] + ["unknown words", "!", "", None]
