@@ -9,7 +9,8 @@ from postpulse.operators.model import INPUT_COL, PREDICTION_COL, ModelScorer, tr
 from postpulse.operators.scoring import with_message_sentiment
 from postpulse.plans import feed
 from postpulse.sources.tables import read_feed, spread_records
-from tests.helpers import copy_table, feed_rows, post, write_feed
+from tests.helpers import feed_rows, post, write_feed
+from tests.test_edge_cases import lexicon_df, rules_df
 
 # Ratings made up for the tests.
 RATED = [("awful awful thing", 0), ("bad thing", 1), ("a thing", 2), ("good thing", 3), ("excellent thing indeed", 4)]
@@ -21,9 +22,9 @@ def plan(df, capsys) -> str:
     return capsys.readouterr().out
 
 
-def test_profiles_are_compared_without_repeating_the_work(spark, data_dir, scratch, capsys):
-    for name in ("subject_rules", "lexicon_terms"):
-        copy_table(data_dir, scratch, name)
+def test_profiles_are_compared_without_repeating_the_work(spark, scratch, capsys):
+    rules_df(spark).write.parquet(f"{scratch}/subject_rules.parquet")
+    lexicon_df(spark).write.parquet(f"{scratch}/lexicon_terms.parquet")
     write_feed(scratch, feed_rows([post(1, "Quor#vel is fine"), post(2, "Quorvel is fine")]))
     found = feed.profile_disagreements(spark, scratch)
     assert plan(found, capsys).count(LINK_PATTERN) == 2  # once for each profile
