@@ -95,6 +95,13 @@ def test_export_takes_a_bounded_number_of_records_at_a_time(spark, landing, scra
     assert len(batches) == len(sizes)
 
 
+def test_export_plans_its_scoring_once_for_all_micro_batches(spark, landing, monkeypatch):
+    planned, export_rows = [], runs.J.export_rows
+    monkeypatch.setattr(runs.J, "export_rows", lambda *args: planned.append(1) or export_rows(*args))
+    got = runs.deduplicated_scored_export(spark, landing, records_per_batch=2)
+    assert got.count() == 3 and len(planned) == 1
+
+
 def test_scored_records_and_parse_streams_have_no_loss_or_repeat(spark, landing, scratch):
     root_a, root_b = os.path.join(scratch, "a"), os.path.join(scratch, "b")
     runs.stream_scored_records(spark, landing, root=root_a, files_per_batch=1)
