@@ -8,7 +8,7 @@ from postpulse.functions.text import LINK_PATTERN
 from postpulse.operators.model import INPUT_COL, PREDICTION_COL, ModelScorer, train
 from postpulse.operators.scoring import with_message_sentiment
 from postpulse.plans import feed
-from postpulse.sources.tables import read_feed, spread_records
+from postpulse.sources.tables import read_feed, read_feed_stream, spread_records
 from tests.helpers import feed_rows, post, write_feed
 from tests.test_edge_cases import lexicon_df, rules_df
 
@@ -55,3 +55,18 @@ def test_records_of_large_row_groups_are_dealt_evenly(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sum(sizes) == 4000 and max(sizes) <= 2 * 4000 / len(sizes) + 10
+
+
+def test_streamed_records_of_large_row_groups_are_dealt_evenly(spark, scratch):
+    path = write_feed(f"{scratch}/landing", feed_rows([post(i, f"text {i}") for i in range(4000)]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    pq.write_table(pq.read_table(path), path, row_group_size=4000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        dealt = read_feed_stream(spark, f"{scratch}/landing").select(F.spark_partition_id().alias("task"))
+        (dealt.writeStream.format("parquet").option("path", f"{scratch}/dealt").option("checkpointLocation", f"{scratch}/checkpoint")
+         .trigger(availableNow=True).start().awaitTermination())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    sizes = [r["count"] for r in spark.read.parquet(f"{scratch}/dealt").groupBy("task").count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) <= 2 * 4000 / len(sizes) + 10 and len(sizes) > 1
